@@ -158,3 +158,21 @@ def weekly_quote_report(merged: DataFrame) -> DataFrame:
         whole_with_commas(avg("sum_day_volume")).alias("avg_day_volume"))
 
 
+
+
+# ---------------------------------------------------------------- keyed upsert of serving rows
+
+def upsert_rows(current: DataFrame, updates: DataFrame, key: str, measures: list[str]) -> DataFrame:
+    """Apply ``updates`` to ``current`` by ``key``.
+
+    A key with an update takes each non-NULL updated measure, keeps its current value otherwise, and
+    stops being pending; keys without an update keep every value and their pending flag.
+    """
+    c = current.select(key, F.col("pending").alias("c_pending"), *[F.col(m).alias(f"c_{m}") for m in measures])
+    u = updates.select(key, F.lit(True).alias("_updated"), *[F.col(m).cast("double").alias(f"u_{m}") for m in measures])
+    j = null_safe_join(c, u, [key], "full")
+    upd = F.coalesce(F.col("_updated"), F.lit(False))
+    return j.select(
+        key, F.when(upd, F.lit(False)).otherwise(F.col("c_pending")).alias("pending"),
+        *[F.when(upd, F.coalesce(F.col(f"u_{m}"), F.col(f"c_{m}"))).otherwise(F.col(f"c_{m}")).alias(m)
+          for m in measures])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, sentiment as S, serving as V, speed as SP
-from tickerlens.schemas import POST_WIRE, QUOTE_WIRE
+from tickerlens.schemas import POST_WIRE, QUOTE_MEASURES, QUOTE_WIRE
 from tickerlens.session import new_run_folder
 from tickerlens.sources import messages as M, payloads as L, serving as SV, topics
 from tickerlens.sources.tables import KeyedTable, read_table
@@ -297,3 +297,14 @@ def list_tracked_tickers(spark, tables_dir):
 def seed_pending(spark, tables_dir):
     return R.seed_pending(_t(spark, tables_dir, "tracked_users"), _t(spark, tables_dir, "tracked_tickers"),
                           _t(spark, tables_dir, "serving_cells"))
+
+
+def upsert_speed_quotes(spark, tables_dir, store: str | None = None):
+    """Apply the latest live quotes to the stored speed quote rows; written as a new complete snapshot."""
+    current = V.serving_rows(SV.read_serving(_t(spark, tables_dir, "serving_cells")), "speed_quotes")
+    current = current.withColumnRenamed("key", "ticker")
+    updates = SP.speed_quotes(_t(spark, tables_dir, "live_quotes"))
+    merged = V.upsert_rows(current, updates, "ticker", QUOTE_MEASURES)
+    table = KeyedTable(spark, store or new_run_folder(spark, "speed_quotes"))
+    table.write_version(merged, table.next_version())
+    return table.latest(merged.schema)

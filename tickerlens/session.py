@@ -7,6 +7,7 @@ can reach, so a lost executor or a restarted driver finds checkpoints and commit
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,12 +39,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables: the session's ``spark.checkpoint.dir``."""
+    """The shared folder for checkpoints and written tables: the session's ``spark.checkpoint.dir``.
+
+    On a cluster the setting must name a shared folder (HDFS, S3, ...). Only a local-mode session
+    without the setting gets a fresh folder of its own in the machine's temporary space.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) that "
-            "all executors can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
+                               "that all executors can reach")
+        root = tempfile.mkdtemp(prefix="tickerlens-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
