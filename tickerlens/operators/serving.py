@@ -30,8 +30,9 @@ def add_sides(a: Column, b: Column) -> Column:
 # ---------------------------------------------------------------- batch serving rows
 
 def serving_posts(weekly: DataFrame, weekly_sent: DataFrame) -> DataFrame:
-    """Weekly engagement per author with the week's total sentiment (NULL when unscored)."""
-    return (null_safe_join(weekly, weekly_sent, ["user_id"], "left")
+    """Weekly engagement per author with the week's total sentiment; NULL when the author is unscored
+    and for the NULL author, which matches no sentiment row."""
+    return (weekly.join(weekly_sent, "user_id", "left")
             .select("user_id", "count_tweets", "sum_retweets", "sum_favorited", "sum_sentiment"))
 
 
