@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Link scheme and link body used by passes 7 to 10: "htt", "http" or "https", then URL characters.
 _SCHEME = "(?:https?|http?)"
@@ -29,6 +29,9 @@ CLEANING_PASSES: tuple[str, ...] = (
     _SCHEME + "//" + _URL_BODY,
 )
 
+# A literal every match of the pass must contain; rows without it skip that pass's regex scan.
+PASS_TRIGGERS: tuple[str, ...] = ("\n", "rt", "@", "@", "#", "#", "htt", "htt", "htt", "htt")
+
 # A sentence: a run of characters other than . ! ? followed by any closing punctuation.
 SENTENCE = r"[^.!?]+[.!?]*"
 
@@ -41,6 +44,22 @@ def clean_text(text: Column, passes: Sequence[str] = CLEANING_PASSES) -> Column:
     return out
 
 
+def with_cleaned_text(df: DataFrame, text_col: str = "text", out_col: str = "cleaned") -> DataFrame:
+    """Add ``out_col``: ``text_col`` after the deletion passes, as ``clean_text`` computes it.
+
+    Each pass runs only on rows containing its trigger literal, and each pass is its own projection:
+    a pass reads the previous result three times, and separate projections (which Catalyst keeps
+    apart because they would duplicate a regex) stop the expression from growing with each pass.
+    Whole-stage codegen still fuses the projections into one stage.
+    """
+    out = df.withColumn(out_col, F.col(text_col))
+    for pattern, trigger in zip(CLEANING_PASSES, PASS_TRIGGERS):
+        prev = F.col(out_col)
+        out = out.withColumn(out_col, F.when(prev.contains(trigger), F.regexp_replace(prev, F.lit(pattern), F.lit("")))
+                             .otherwise(prev))
+    return out
+
+
 def split_sentences(cleaned: Column) -> Column:
     """The trimmed, non-empty sentences of a text, in order (an empty array for NULL or blank text)."""
     raw = F.regexp_extract_all(F.coalesce(cleaned, F.lit("")), F.lit(SENTENCE), F.lit(0))

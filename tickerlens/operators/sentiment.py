@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickerlens.functions.dates import trailing_week
 from tickerlens.functions.scoring import Scorer, class_label, class_score, lexicon_class
-from tickerlens.functions.text import clean_text, longest_sentence, split_sentences
+from tickerlens.functions.text import longest_sentence, split_sentences, with_cleaned_text
 from tickerlens.operators.posts import normalize_posts
 
 
 def clean_posts(posts: DataFrame) -> DataFrame:
     """``tweet_id`` and the cleaned text of every master row."""
-    return posts.select("tweet_id", clean_text(F.col("text")).alias("cleaned"))
+    return with_cleaned_text(posts.select("tweet_id", "text")).select("tweet_id", "cleaned")
 
 
 def sentence_sentiments(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
     """One row per sentence of each cleaned post: position, sentence, class 0..4 and label."""
-    sentences = posts.select("tweet_id", split_sentences(clean_text(F.col("text"))).alias("sentences"))
+    sentences = clean_posts(posts).select("tweet_id", split_sentences(F.col("cleaned")).alias("sentences"))
     exploded = sentences.select("tweet_id", F.posexplode("sentences").alias("pos", "sentence"))
     cls = scorer(F.col("sentence"))
     return exploded.select("tweet_id", "pos", "sentence", cls.alias("cls"), class_label(cls).alias("label"))
@@ -34,7 +34,7 @@ def sentence_sentiments(posts: DataFrame, scorer: Scorer = lexicon_class) -> Dat
 
 def main_sentiment(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
     """Each post row with its longest sentence and that sentence's class (NULL when there is none)."""
-    longest = posts.select("tweet_id", longest_sentence(split_sentences(clean_text(F.col("text")))).alias("sentence"))
+    longest = clean_posts(posts).select("tweet_id", longest_sentence(split_sentences(F.col("cleaned"))).alias("sentence"))
     return longest.select("tweet_id", "sentence", scorer(F.col("sentence")).alias("cls"))
 
 
@@ -43,7 +43,7 @@ def score_posts(posts: DataFrame, scorer: Scorer = lexicon_class, distinct_texts
     if not distinct_texts:
         scored = main_sentiment(posts, scorer)
         return scored.select("tweet_id", class_score(F.col("cls")).alias("sentiment"))
-    cleaned = posts.select("tweet_id", clean_text(F.col("text")).alias("cleaned"))
+    cleaned = clean_posts(posts)
     texts = cleaned.select("cleaned").distinct()
     classes = texts.select("cleaned", scorer(longest_sentence(split_sentences(F.col("cleaned")))).alias("cls"))
     joined = cleaned.join(classes, cleaned["cleaned"].eqNullSafe(classes["cleaned"]), "left")

@@ -2,7 +2,8 @@
 
 Deduplicated posts and quotes are stored first and every other view is built from the stored copies,
 which cuts the lineage and avoids recomputing the dedup for each view. The deduplicated posts are
-partitioned by day, so the weekly views read only the seven days they need.
+partitioned by day, so the weekly views read only the seven days they need; the ``rebalance`` hint
+lets adaptive execution write few, evenly sized files per day even when one day is much larger.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ def refresh_views(posts: DataFrame, quotes: DataFrame, as_of: str | dt.date, roo
     spark = posts.sparkSession
     views: dict[str, DataFrame] = {}
 
-    P.normalize_posts(posts).write.mode("overwrite").partitionBy("tweet_date").parquet(f"{root}/posts_normalized")
+    (P.normalize_posts(posts).hint("rebalance", "tweet_date")
+     .write.mode("overwrite").partitionBy("tweet_date").parquet(f"{root}/posts_normalized"))
     norm_posts = spark.read.parquet(f"{root}/posts_normalized")
     views["posts_normalized"] = norm_posts
     views["posts_alltime"] = materialize_view(P.engagement_per_author(norm_posts), f"{root}/posts_alltime")

@@ -23,9 +23,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def write_master(df: DataFrame, path: str, day_col: str, reset: bool = False, fmt: str = "parquet") -> None:
     """Append rows to a master table partitioned by day; ``reset`` empties it first.
 
-    Repeated deliveries are kept: the master is history, deduplication happens in the views.
+    Repeated deliveries are kept: the master is history, deduplication happens in the views. The
+    ``rebalance`` hint gives each day a few evenly sized files instead of one file per task and day.
     """
-    df.write.mode("overwrite" if reset else "append").partitionBy(day_col).format(fmt).save(path)
+    out = df.hint("rebalance", day_col)
+    out.write.mode("overwrite" if reset else "append").partitionBy(day_col).format(fmt).save(path)
 
 
 def materialize_view(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

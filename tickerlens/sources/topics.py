@@ -7,7 +7,7 @@ tests and single-machine runs use; readers see them through ``spark.read.text``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerlens.sources.messages import post_wire_struct
 
@@ -30,16 +30,14 @@ def export_json(posts: DataFrame, path: str) -> DataFrame:
     """Write posts as JSON Lines, one folder per author, and return ``(user_id, records)`` per folder.
 
     Only the folders of authors present in ``posts`` are replaced (dynamic partition overwrite);
-    rows with a NULL author share the default-partition folder. The write needs no shuffle: each
-    task appends its own file per author, so a prolific author does not serialise the job.
+    rows with a NULL author share the default-partition folder. The ``rebalance`` hint lets adaptive
+    execution spread the write over tasks by author, splitting a prolific author's rows over several
+    files and packing small authors together, so the job is neither one task nor a flood of files.
+    Each input row becomes one line, so the per-folder line counts are counted from the input (one
+    pruned column) instead of listing and re-reading everything that was written.
     """
     lines = posts.select(F.to_json(post_wire_struct(posts), {"ignoreNullFields": "false"}).alias("value"),
                          F.col("user_id").alias("author"))
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (lines.hint("rebalance", "author").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("author").text(path))
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("author", T.StringType())])
-    written = posts.sparkSession.read.schema(schema).text(path)
-    authors = posts.select(F.col("user_id").alias("author")).distinct()
-    counted = written.groupBy("author").agg(F.count(F.lit(1)).alias("records"))
-    present = counted.join(authors, counted["author"].eqNullSafe(authors["author"]), "left_semi")
-    return present.select(F.col("author").alias("user_id"), "records")
+    return posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("records"))
