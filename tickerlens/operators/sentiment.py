@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickerlens.functions.dates import trailing_week
 from tickerlens.functions.scoring import Scorer, class_label, class_score, lexicon_class
-from tickerlens.functions.text import longest_sentence, split_sentences, with_cleaned_text
+from tickerlens.functions.text import clean_text, longest_sentence, split_sentences, with_cleaned_text
 from tickerlens.operators.posts import normalize_posts
 
 
@@ -26,10 +26,10 @@ def clean_posts(posts: DataFrame) -> DataFrame:
 
 def sentence_sentiments(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
     """One row per sentence of each cleaned post: position, sentence, class 0..4 and label."""
-    sentences = clean_posts(posts).select("tweet_id", split_sentences(F.col("cleaned")).alias("sentences"))
+    sentences = posts.select("tweet_id", split_sentences(clean_text(F.col("text"))).alias("sentences"))
     exploded = sentences.select("tweet_id", F.posexplode("sentences").alias("pos", "sentence"))
-    cls = scorer(F.col("sentence"))
-    return exploded.select("tweet_id", "pos", "sentence", cls.alias("cls"), class_label(cls).alias("label"))
+    classed = exploded.select("tweet_id", "pos", "sentence", scorer(F.col("sentence")).alias("cls"))
+    return classed.withColumn("label", class_label(F.col("cls")))
 
 
 def main_sentiment(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
