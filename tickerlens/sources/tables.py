@@ -41,40 +41,77 @@ def materialize_view(df: DataFrame, path: str, fmt: str = "parquet") -> DataFram
 
 
 class KeyedTable:
-    """A table of committed versions under ``path``; see the module docstring."""
+    """A table of committed versions under ``path``; see the module docstring.
+
+    Streams write one version per micro-batch. ``compact`` folds every committed version into one
+    snapshot (``compacted=N`` covers versions up to N), after which readers open that snapshot plus
+    the versions written since, so a long-running stream's table stays cheap to read.
+    """
 
     VERSION = "version"
+    _COMMIT = T.StructType([T.StructField("version", T.LongType()), T.StructField("kind", T.StringType())])
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.commits = f"{self.path}/_commits"
 
-    def committed_versions(self) -> list[int]:
-        """The committed version numbers (a handful of metadata rows, never table data)."""
+    def _commit_rows(self) -> list[tuple[int, str]]:
+        """The commit log (a handful of metadata rows, never table data); empty before the first commit."""
         try:
-            rows = self.spark.read.parquet(self.commits).select(self.VERSION).distinct().collect()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            rows = self.spark.read.schema(self._COMMIT).parquet(self.commits).distinct().collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted(r[0] for r in rows)
+        return [(r.version, r.kind) for r in rows]
+
+    def _commit(self, version: int, kind: str) -> None:
+        self.spark.createDataFrame([(version, kind)], self._COMMIT).write.mode("append").parquet(self.commits)
+
+    def committed_versions(self) -> list[int]:
+        return sorted({v for v, kind in self._commit_rows() if kind == "version"})
+
+    def compacted_up_to(self) -> int | None:
+        covers = [v for v, kind in self._commit_rows() if kind == "compacted"]
+        return max(covers) if covers else None
 
     def write_version(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as version ``version`` and commit it; rewriting the same version is idempotent."""
         df.write.mode("overwrite").parquet(f"{self.path}/{self.VERSION}={version}")
-        marker = self.spark.createDataFrame([(version,)], T.StructType([T.StructField(self.VERSION, T.LongType())]))
-        marker.write.mode("append").parquet(self.commits)
+        self._commit(version, "version")
 
     def read_versions(self, schema: T.StructType, versions: Sequence[int] | None = None) -> DataFrame:
-        """All rows of the committed versions, with their ``version`` column."""
-        versions = list(self.committed_versions() if versions is None else versions)
+        """Rows of the given committed versions (default: the compacted snapshot and all later
+        versions), with a ``version`` column; snapshot rows carry the version they cover."""
         full = T.StructType(list(schema.fields) + [T.StructField(self.VERSION, T.LongType())])
-        if not versions:
+        base = None if versions is not None else self.compacted_up_to()
+        if versions is None:
+            versions = [v for v in self.committed_versions() if base is None or v > base]
+        parts = []
+        if versions:
+            parts.append(self.spark.read.schema(full).option("basePath", self.path).parquet(
+                *[f"{self.path}/{self.VERSION}={v}" for v in versions]))
+        if base is not None:
+            snapshot = self.spark.read.schema(schema).parquet(f"{self.path}/compacted={base}")
+            parts.append(snapshot.withColumn(self.VERSION, F.lit(base).cast("long")))
+        if not parts:
             return self.spark.createDataFrame([], full)
-        df = self.spark.read.schema(full).option("basePath", self.path).parquet(
-            *[f"{self.path}/{self.VERSION}={v}" for v in versions])
-        return df.select(*[f.name for f in full.fields])
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra)
+        return out.select(*[f.name for f in full.fields])
+
+    def compact(self, schema: T.StructType, fold) -> None:
+        """Replace everything committed so far by ``fold(rows)``, a frame of the same schema that
+        readers treat exactly as the versions it replaces (e.g. the latest rows per key)."""
+        versions = self.committed_versions()
+        if not versions:
+            return
+        covers = versions[-1]
+        rows = self.read_versions(schema)
+        fold(rows).select(*schema.names).write.mode("overwrite").parquet(f"{self.path}/compacted={covers}")
+        self._commit(covers, "compacted")
 
     def latest(self, schema: T.StructType) -> DataFrame:
         """The newest committed version as a complete snapshot."""

@@ -48,6 +48,20 @@ def read_normalized_posts(table: KeyedTable) -> DataFrame:
     return table.latest_per_key(NORMALIZED_POSTS, POST_KEY)
 
 
+def read_normalized_posts_rows(rows: DataFrame) -> DataFrame:
+    """The newest row per post among versioned rows; the fold used to compact the posts table."""
+    w = Window.partitionBy(*[F.col(k) for k in POST_KEY]).orderBy(F.col(KeyedTable.VERSION).desc())
+    return rows.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r")
+
+
+def compact_normalized_posts(table: KeyedTable) -> None:
+    table.compact(NORMALIZED_POSTS, read_normalized_posts_rows)
+
+
+def compact_normalized_quotes(table: KeyedTable) -> None:
+    table.compact(NORMALIZED_QUOTES, lambda rows: read_quote_rows(rows))
+
+
 def maintain_normalized_quotes(quotes: DataFrame, table: KeyedTable, checkpoint: str,
                                trigger_seconds: float | None = 30) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -56,7 +70,11 @@ def maintain_normalized_quotes(quotes: DataFrame, table: KeyedTable, checkpoint:
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
 
 
-def read_normalized_quotes(table: KeyedTable) -> DataFrame:
-    rows = table.read_versions(NORMALIZED_QUOTES)
+def read_quote_rows(rows: DataFrame) -> DataFrame:
+    """Per bar, the rows with the greatest ``received`` among versioned rows, ties kept."""
     w = Window.partitionBy(*BAR_KEY).orderBy(F.col("received").desc())
-    return rows.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r", KeyedTable.VERSION)
+    return rows.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r")
+
+
+def read_normalized_quotes(table: KeyedTable) -> DataFrame:
+    return read_quote_rows(table.read_versions(NORMALIZED_QUOTES)).drop(KeyedTable.VERSION)
