@@ -17,6 +17,7 @@ def d(s):
     return dt.date.fromisoformat("2024-" + s)
 
 
+# The post and quote rows below are made up for these tests.
 @pytest.fixture(scope="module")
 def posts(spark):
     rows = [("t", d("01-22"), "1", "x", 1, 1, "u1"), ("t", d("01-23"), "2", "x", 5, 2, "u1"),
