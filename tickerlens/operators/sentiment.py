@@ -5,6 +5,10 @@ no Python round trip with the default scorer. A post takes the class of its long
 only that sentence is scored. With an expensive scorer (a model behind a ``pandas_udf``), pass
 ``distinct_texts=True`` to ``score_posts``: each distinct cleaned text is then scored once and joined
 back, which pays off when deliveries repeat the same text.
+
+A post's mean score spans all its deliveries, whatever their day, so weekly roll-ups still score
+every delivery. Scoring happens map-side and only ``(tweet_id, partial mean)`` is shuffled;
+restricting the scan to a week's post ids first would instead shuffle the text of every post.
 """
 
 from __future__ import annotations
