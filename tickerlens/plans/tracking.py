@@ -1,7 +1,13 @@
-"""Tracking requests: admit new tickers and authors, record them, and seed placeholder rows.
+"""Tracking requests: admit new tickers and authors, seed placeholder rows, record them.
 
-The accepted rows are written once and read back, because three writers use them (the registry
-append, the placeholder seeds and the returned result) and the ids must not be assigned twice.
+The steps are ordered so that a run interrupted at any point can simply be run again:
+
+1. the accepted rows are computed and stored once under the run folder (ids must not be assigned
+   twice, and three writers use them);
+2. placeholders are appended for every tracked or accepted key that still has no cell in a store
+   it belongs to - an anti join against the store, so a repeated run adds nothing;
+3. the accepted rows are appended to the registry last. Until that commit a rerun admits the same
+   requests with the same ids; after it, a rerun admits nothing and finds every key seeded.
 """
 
 from __future__ import annotations
@@ -29,36 +35,57 @@ def seed_cells(seeds: DataFrame) -> DataFrame:
     return out
 
 
-def _admit(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, registry_path: str, run: str,
-           seeds_of) -> DataFrame:
+def _cells_so_far(spark: SparkSession, cells: DataFrame, cells_path: str) -> DataFrame:
+    """The serving cells plus any placeholders appended by earlier runs to ``cells_path``."""
+    try:
+        added = spark.read.schema(cells.schema).parquet(cells_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return cells
+        raise
+    return cells.unionByName(added)
+
+
+def _admit(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, run: str, registry_path: str,
+           cells_path: str, seeds_of) -> DataFrame:
     accepted.write.mode("overwrite").parquet(f"{run}/accepted")
     stored = spark.read.parquet(f"{run}/accepted")
-    stored.write.mode("append").parquet(registry_path)
     rejected.write.mode("overwrite").parquet(f"{run}/rejected")
-    seed_cells(seeds_of(stored)).write.mode("append").parquet(f"{run}/serving_cells")
+    seed_cells(seeds_of(stored)).write.mode("append").parquet(cells_path)
+    stored.write.mode("append").parquet(registry_path)
     return stored
 
 
-def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
-    """Admit ticker requests; append accepted rows to the registry, seed the quote stores, keep rejects."""
+def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | None = None,
+                  cells_path: str | None = None) -> DataFrame:
+    """Admit ticker requests; seed the quote stores, append accepted rows to the registry, keep rejects.
+
+    ``registry_path`` and ``cells_path`` are the tables that receive the appends (by default, folders
+    of a fresh run); placeholders already appended there count as existing cells.
+    """
     run = new_run_folder(spark, "track_tickers")
+    registry_path, cells_path = registry_path or f"{run}/tracked_tickers", cells_path or f"{run}/serving_cells"
     requests = read_table(spark, tables_dir, "track_requests")
     registry = read_table(spark, tables_dir, "tracked_tickers")
-    cells = read_table(spark, tables_dir, "serving_cells")
+    cells = _cells_so_far(spark, read_table(spark, tables_dir, "serving_cells"), cells_path)
     accepted, rejected = admit_tickers(requests, registry)
     no_users = spark.createDataFrame([], "user_id string")
-    return _admit(spark, accepted, rejected, registry_path or f"{run}/tracked_tickers", run,
-                  lambda stored: seed_pending(no_users, stored, cells))
+    return _admit(spark, accepted, rejected, run, registry_path, cells_path,
+                  lambda stored: seed_pending(no_users, registry.select("ticker").unionByName(stored.select("ticker")),
+                                              cells))
 
 
-def track_users(spark: SparkSession, tables_dir: str, registry_path: str | None = None) -> DataFrame:
-    """Admit author requests; append accepted rows to the registry, seed the post stores, keep rejects."""
+def track_users(spark: SparkSession, tables_dir: str, registry_path: str | None = None,
+                cells_path: str | None = None) -> DataFrame:
+    """Admit author requests; seed the post stores, append accepted rows to the registry, keep rejects."""
     run = new_run_folder(spark, "track_users")
+    registry_path, cells_path = registry_path or f"{run}/tracked_users", cells_path or f"{run}/serving_cells"
     requests = read_table(spark, tables_dir, "track_requests")
     registry = read_table(spark, tables_dir, "tracked_users")
     directory = read_table(spark, tables_dir, "user_directory")
-    cells = read_table(spark, tables_dir, "serving_cells")
+    cells = _cells_so_far(spark, read_table(spark, tables_dir, "serving_cells"), cells_path)
     accepted, rejected = admit_users(requests, registry, directory)
     no_tickers = spark.createDataFrame([], "ticker string")
-    return _admit(spark, accepted, rejected, registry_path or f"{run}/tracked_users", run,
-                  lambda stored: seed_pending(stored, no_tickers, cells))
+    return _admit(spark, accepted, rejected, run, registry_path, cells_path,
+                  lambda stored: seed_pending(registry.select("user_id").unionByName(stored.select("user_id")),
+                                              no_tickers, cells))
