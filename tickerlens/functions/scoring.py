@@ -9,8 +9,10 @@ for example a ``pandas_udf`` wrapping a trained model.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, functions as F
 
 Scorer = Callable[[Column], Column]
@@ -46,3 +48,25 @@ def class_label(cls: Column) -> Column:
 def class_score(cls: Column) -> Column:
     """Class 0..4 to -1, -0.5, 0, 0.5, 1; a missing class (failure, empty text) scores 0."""
     return F.coalesce((cls.cast("double") - 2.0) / 2.0, F.lit(0.0))
+
+
+def pandas_lexicon_scorer(lexicon: dict[str, int] | None = None) -> Scorer:
+    """The lexicon scorer as a vectorised ``pandas_udf``: the template for model-backed scorers.
+
+    A trained model would be loaded once per Python worker (for example in a module-level cache)
+    and applied to each Arrow batch of sentences; here the batch is scored with the same lexicon
+    so the two paths can be compared.
+    """
+    weights = dict(lexicon or LEXICON)
+    token = re.compile("[a-z]+")
+
+    @F.pandas_udf("int")
+    def score(sentences: pd.Series) -> pd.Series:
+        def one(s):
+            if s is None:
+                return None
+            total = sum(weights.get(t, 0) for t in token.findall(s.lower()))
+            return 2 + max(-2, min(2, total))
+        return sentences.map(one).astype("Int32")
+
+    return score
