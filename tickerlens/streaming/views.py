@@ -36,11 +36,21 @@ NORMALIZED_QUOTES = T.StructType([
     T.StructField("day_volume", T.LongType())])
 
 
+def _every(n: int | None, batch_id: int) -> bool:
+    return bool(n) and (batch_id + 1) % n == 0
+
+
 def maintain_normalized_posts(posts: DataFrame, table: KeyedTable, checkpoint: str,
-                              trigger_seconds: float | None = 30) -> StreamingQuery:
+                              trigger_seconds: float | None = 30, compact_every: int | None = None) -> StreamingQuery:
+    """Keep the deduplicated posts current; every ``compact_every`` batches the table is compacted."""
     updates = normalize_posts(posts)
-    return (updates.writeStream.queryName("normalized_posts").outputMode("update")
-            .foreachBatch(lambda batch, batch_id: table.write_version(batch, batch_id))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        table.write_version(batch, batch_id)
+        if _every(compact_every, batch_id):
+            compact_normalized_posts(table)
+
+    return (updates.writeStream.queryName("normalized_posts").outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
 
 
@@ -63,9 +73,12 @@ def compact_normalized_quotes(table: KeyedTable) -> None:
 
 
 def maintain_normalized_quotes(quotes: DataFrame, table: KeyedTable, checkpoint: str,
-                               trigger_seconds: float | None = 30) -> StreamingQuery:
+                               trigger_seconds: float | None = 30, compact_every: int | None = None) -> StreamingQuery:
+    """Keep the latest bars current; every ``compact_every`` batches the table is compacted."""
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_version(normalize_quotes(batch), batch_id)
+        if _every(compact_every, batch_id):
+            compact_normalized_quotes(table)
     return (quotes.writeStream.queryName("normalized_quotes").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
 
