@@ -18,7 +18,7 @@ from tickerlens.operators.registry import admit_tickers, admit_users, seed_pendi
 from tickerlens.schemas import POST_MEASURES, QUOTE_MEASURES
 from tickerlens.session import new_run_folder
 from tickerlens.sources.serving import rows_to_cells
-from tickerlens.sources.tables import read_table
+from tickerlens.sources.tables import read_if_present, read_table
 
 _STORE_MEASURES = {"batch_posts": POST_MEASURES, "speed_posts": POST_MEASURES[:3],
                    "batch_quotes": QUOTE_MEASURES, "speed_quotes": QUOTE_MEASURES}
@@ -37,13 +37,8 @@ def seed_cells(seeds: DataFrame) -> DataFrame:
 
 def _cells_so_far(spark: SparkSession, cells: DataFrame, cells_path: str) -> DataFrame:
     """The serving cells plus any placeholders appended by earlier runs to ``cells_path``."""
-    try:
-        added = spark.read.schema(cells.schema).parquet(cells_path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return cells
-        raise
-    return cells.unionByName(added)
+    added = read_if_present(spark, cells_path, cells.schema)
+    return cells if added is None else cells.unionByName(added)
 
 
 def _admit(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, run: str, registry_path: str,

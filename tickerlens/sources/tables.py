@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 
 
@@ -40,6 +41,16 @@ def materialize_view(df: DataFrame, path: str, fmt: str = "parquet") -> DataFram
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """A Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 class KeyedTable:
     """A table of committed versions under ``path``; see the module docstring.
 
@@ -58,13 +69,8 @@ class KeyedTable:
 
     def _commit_rows(self) -> list[tuple[int, str]]:
         """The commit log (a handful of metadata rows, never table data); empty before the first commit."""
-        try:
-            rows = self.spark.read.schema(self._COMMIT).parquet(self.commits).distinct().collect()
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        return [(r.version, r.kind) for r in rows]
+        log = read_if_present(self.spark, self.commits, self._COMMIT)
+        return [] if log is None else [(r.version, r.kind) for r in log.distinct().collect()]
 
     def _commit(self, version: int, kind: str) -> None:
         self.spark.createDataFrame([(version, kind)], self._COMMIT).write.mode("append").parquet(self.commits)
