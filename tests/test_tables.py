@@ -52,3 +52,25 @@ def test_keyed_table_replay_rewrites_its_own_version(spark):
     assert table.read_versions(schema).count() == 5
     assert table.latest(schema).count() == 3
     assert table.latest_per_key(schema, ["tweet_id"]).count() == 3
+
+
+def test_positional_orc_master_reads_with_names(spark):
+    from tickerlens.sources.tables import read_master
+    path = new_run_folder(spark, "test_orc")
+    legacy = _posts(spark, 2).toDF(*[f"col{i}" for i in range(7)])
+    legacy.write.orc(path)
+    df = read_master(spark, path, "posts", fmt="orc")
+    assert df.columns == POST_MASTER.names and df.count() == 2
+
+
+def test_ingest_into_orc_with_console_preview(spark, odd):
+    from tickerlens.streaming.ingest import ingest_posts
+    from tickerlens.streaming.sources import topic_stream
+    from tickerlens.sources.tables import read_master
+    run = new_run_folder(spark, "test_orc_ingest")
+    queries = ingest_posts(topic_stream(spark, f"{odd}/post_feed.parquet*"), f"{run}/posts", f"{run}/rejects",
+                           f"{run}/checkpoints", trigger_seconds=None, fmt="orc", preview_rows=5)
+    for q in queries:
+        q.awaitTermination()
+    assert len(queries) == 3
+    assert read_master(spark, f"{run}/posts", "posts", fmt="orc").count() > 0

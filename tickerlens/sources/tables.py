@@ -21,6 +21,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Column names of the master tables in stored (positional) order.
+MASTER_COLUMNS = {
+    "posts": ["created_at", "tweet_date", "tweet_id", "text", "retweets", "favorited", "user_id"],
+    "quotes": ["ticker", "trading_day", "day_open", "day_high", "day_low", "day_close", "day_volume", "received"],
+}
+
+
+def read_master(spark: SparkSession, path: str, kind: str, fmt: str = "parquet") -> DataFrame:
+    """A post or quote master; tables stored with positional names (``col0``, ``col1``, ...) get the
+    names of the master schema, so masters written by earlier tooling can be read as they are."""
+    df = spark.read.format(fmt).load(path)
+    names = MASTER_COLUMNS[kind]
+    positional = {f"col{i}": name for i, name in enumerate(names)}
+    if set(positional) <= set(df.columns):
+        df = df.withColumnsRenamed(positional)
+    return df.select(*names)
+
+
 def write_master(df: DataFrame, path: str, day_col: str, reset: bool = False, fmt: str = "parquet") -> None:
     """Append rows to a master table partitioned by day; ``reset`` empties it first.
 
