@@ -6,12 +6,14 @@ For every micro-batch of polled statuses (or live quotes):
    enrolments take effect without a restart;
 2. publish them to the post (quote) topic as wire messages, into a folder named after the batch
    id, so a replayed batch rewrites the same messages instead of adding copies;
-3. write the batch's partial state to a keyed table as the version named after the batch id:
-   per status of ``as_of`` its largest counters (posts), per ticker its newest quote (quotes).
-
-Readers roll the partial states up: maxima per status, then sums per author; the newest quote per
-ticker. Both roll-ups are order-independent, so a late poll or an old quote landing after a newer
-one changes nothing it should not.
+3. upsert the speed table keyed by author (ticker): rows of the keys the batch touched are
+   recomputed and written as the version named after the batch id; readers take each key's newest
+   row. Posts keep each status's largest counters in a second versioned table, from which an
+   author's row is recomputed; quotes compare the batch's newest quote with the stored one.
+
+Both merges are order-independent (maxima per status, latest arrival per ticker), so a late poll or
+an old quote landing after a newer one changes nothing it should not, and a replayed batch rewrites
+its own versions with the same rows.
 """
 
 from __future__ import annotations
@@ -51,9 +53,32 @@ def _status_maxima(polls: DataFrame, as_of: dt.date) -> DataFrame:
             .agg(F.max("retweet_count").alias("retweets"), F.max("favorite_count").alias("favorited")))
 
 
+def _rollup_statuses(states: DataFrame, day: dt.date) -> DataFrame:
+    """Per author: statuses of ``day`` deduplicated over all polls, with summed maxima."""
+    statuses = (states.groupBy("day", "id_str", "user_id")
+                .agg(F.max("retweets").alias("retweets"), F.max("favorited").alias("favorited")))
+    return (statuses.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("count_tweets"), F.sum("retweets").alias("sum_retweets"),
+                 F.sum("favorited").alias("sum_favorited"))
+            .select("user_id", F.lit(day).alias("min_date"), F.lit(day).alias("max_date"), "count_tweets",
+                    "sum_retweets", "sum_favorited"))
+
+
+SPEED_POST_ROW = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("min_date", T.DateType()),
+    T.StructField("max_date", T.DateType()), T.StructField("count_tweets", T.LongType()),
+    T.StructField("sum_retweets", T.LongType()), T.StructField("sum_favorited", T.LongType())])
+
+
 def run_post_speed_layer(polls: DataFrame, load_tracked_users: Callable[[], DataFrame], post_topic: str,
-                         table: KeyedTable, checkpoint: str, as_of: str | dt.date,
+                         statuses: KeyedTable, speed_rows: KeyedTable, checkpoint: str, as_of: str | dt.date,
                          trigger_seconds: float | None = 3600) -> StreamingQuery:
+    """Forward tracked statuses and upsert the per-author speed rows of ``as_of``.
+
+    ``statuses`` keeps each status's largest counters seen so far (one version per batch);
+    ``speed_rows`` is the served table keyed by author: each batch rewrites the rows of the authors it
+    touched, recomputed from their statuses, and readers take each author's newest row.
+    """
     day = as_date(as_of)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -61,43 +86,48 @@ def run_post_speed_layer(polls: DataFrame, load_tracked_users: Callable[[], Data
         records = flatten_statuses(tracked)
         messages = records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))
         messages.write.mode("overwrite").text(f"{post_topic}/batch={batch_id}")
-        table.write_version(_status_maxima(tracked, day), batch_id)
+        statuses.write_version(_status_maxima(tracked, day), batch_id)
+        touched = tracked.select(F.col("user.id_str").alias("user_id")).distinct()
+        known = statuses.read_versions(STATUS_STATE).join(touched, "user_id", "left_semi")
+        speed_rows.write_version(_rollup_statuses(known, day), batch_id)
         tracked.unpersist()
 
     return (polls.writeStream.queryName("post_speed_layer").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
 
 
-def read_post_speed_rows(table: KeyedTable, as_of: str | dt.date) -> DataFrame:
-    """Per author: statuses of ``as_of`` deduplicated over all polls, with summed maxima."""
-    day = F.lit(as_date(as_of))
-    states = table.read_versions(STATUS_STATE)
-    statuses = (states.groupBy("day", "id_str", "user_id")
-                .agg(F.max("retweets").alias("retweets"), F.max("favorited").alias("favorited")))
-    return (statuses.groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("count_tweets"), F.sum("retweets").alias("sum_retweets"),
-                 F.sum("favorited").alias("sum_favorited"))
-            .select("user_id", day.alias("min_date"), day.alias("max_date"), "count_tweets", "sum_retweets",
-                    "sum_favorited"))
+def read_post_speed_rows(speed_rows: KeyedTable) -> DataFrame:
+    """The served speed post rows: each author's newest row."""
+    return speed_rows.latest_per_key(SPEED_POST_ROW, ["user_id"])
 
 
 def run_quote_speed_layer(live: DataFrame, load_tracked_tickers: Callable[[], DataFrame], quote_topic: str,
                           table: KeyedTable, checkpoint: str, trigger_seconds: float | None = 3600) -> StreamingQuery:
+    """Forward tracked live quotes and upsert the per-ticker speed rows.
+
+    Each batch compares its newest quote per ticker with the stored row of that ticker and writes the
+    one that landed last; a quote landing after a newer one never replaces it.
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tracked = tracked_quotes(batch, load_tracked_tickers()).persist()
         encode_quotes(live_quote_bars(tracked)).write.mode("overwrite").text(f"{quote_topic}/batch={batch_id}")
-        newest = tracked.filter(F.col("closeTime").isNotNull() & F.col("open").isNotNull() & F.col("close").isNotNull())
-        landed = newest.groupBy(F.lower("symbol").alias("ticker")).agg(F.max("landed_at").alias("landed_at"))
-        table.write_version(speed_quotes(tracked).join(landed, "ticker").select(*QUOTE_STATE.names), batch_id)
+        usable = tracked.filter(F.col("closeTime").isNotNull() & F.col("open").isNotNull() & F.col("close").isNotNull())
+        landed = usable.groupBy(F.lower("symbol").alias("ticker")).agg(F.max("landed_at").alias("landed_at"))
+        fresh = speed_quotes(tracked).join(landed, "ticker").select(*QUOTE_STATE.names)
+        stored = table.latest_per_key(QUOTE_STATE, ["ticker"]).join(fresh.select("ticker"), "ticker", "left_semi")
+        table.write_version(_newest_per_ticker(stored.unionByName(fresh)), batch_id)
         tracked.unpersist()
 
     return (live.writeStream.queryName("quote_speed_layer").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
 
 
+def _newest_per_ticker(rows: DataFrame) -> DataFrame:
+    fields = [c for c in QUOTE_STATE.names if c != "ticker"]
+    newest = rows.groupBy("ticker").agg(F.max_by(F.struct(*fields), F.col("landed_at")).alias("q"))
+    return newest.select("ticker", *[F.col(f"q.{c}").alias(c) for c in fields])
+
+
 def read_quote_speed_rows(table: KeyedTable) -> DataFrame:
-    """Per ticker, the newest quote over all versions."""
-    states = table.read_versions(QUOTE_STATE)
-    fields = [c for c in QUOTE_STATE.names if c not in ("ticker", "landed_at")]
-    newest = states.groupBy("ticker").agg(F.max_by(F.struct(*fields), F.col("landed_at")).alias("q"))
-    return newest.select("ticker", "q.*")
+    """The served speed quote rows: each ticker's newest row, without its arrival time."""
+    return table.latest_per_key(QUOTE_STATE, ["ticker"]).drop("landed_at")
