@@ -31,86 +31,106 @@ def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 # ------------------------------------------------------------------ posts
 
 def normalize_posts(spark, tables_dir):
+    """One row per post key (day, post id, author) with the largest retweet and favourite counts seen."""
     return P.normalize_posts(_t(spark, tables_dir, "posts"))
 
 
 def posts_alltime(spark, tables_dir):
+    """Lifetime posts, retweets and favourites per author over deduplicated posts."""
     return P.posts_alltime(_t(spark, tables_dir, "posts"))
 
 
 def posts_weekly(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Posts, retweets and favourites per author over the week before ``as_of``."""
     return P.posts_weekly(_t(spark, tables_dir, "posts"), as_of)
 
 
 def posts_trailing_week(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The raw master rows of the week before ``as_of``, repeats kept."""
     return P.posts_trailing_week(_t(spark, tables_dir, "posts"), as_of)
 
 
 def posts_weekly_named(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The weekly author figures with the author's screen name for display."""
     return P.posts_weekly_named(_t(spark, tables_dir, "posts"), _t(spark, tables_dir, "user_directory"), as_of)
 
 
 def distinct_post_users(spark, tables_dir):
+    """The authors that have any post data."""
     return P.distinct_post_users(_t(spark, tables_dir, "posts"))
 
 
 # ------------------------------------------------------------------ quotes
 
 def normalize_quotes(spark, tables_dir):
+    """The latest version(s) of each ticker's daily bar, with the intraday return."""
     return Q.normalize_quotes(_t(spark, tables_dir, "quotes"))
 
 
 def quote_daily_returns(spark, tables_dir):
+    """Every stored bar with its intraday return (close - open) / open."""
     return Q.quote_daily_returns(_t(spark, tables_dir, "quotes"))
 
 
 def quotes_history_range(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Stored bars of the five calendar years ending on ``as_of``."""
     return Q.quotes_history_range(_t(spark, tables_dir, "quotes"), as_of)
 
 
 def quotes_alltime(spark, tables_dir):
+    """Lifetime mergeable statistics per ticker over the latest bar versions."""
     return Q.quotes_alltime(_t(spark, tables_dir, "quotes"))
 
 
 def quotes_weekly(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Mergeable statistics per ticker over the week before ``as_of``."""
     return Q.quotes_weekly(_t(spark, tables_dir, "quotes"), as_of)
 
 
 def distinct_quote_tickers(spark, tables_dir):
+    """The tickers with at least one usable bar."""
     return Q.distinct_quote_tickers(_t(spark, tables_dir, "quotes"))
 
 
 # ------------------------------------------------------------------ sentiment
 
 def clean_post_text(spark, tables_dir):
+    """Every post row's text after the ten deletion passes (links, mentions, hashtags, markers)."""
     return S.clean_posts(_t(spark, tables_dir, "posts"))
 
 
 def sentence_sentiments(spark, tables_dir):
+    """Every sentence of every cleaned post with its sentiment class and label."""
     return S.sentence_sentiments(_t(spark, tables_dir, "posts"))
 
 
 def main_sentiment(spark, tables_dir):
+    """Each post row's longest sentence and its class."""
     return S.main_sentiment(_t(spark, tables_dir, "posts"))
 
 
 def score_posts(spark, tables_dir):
+    """Every post delivery scored on the five-step scale from -1 to 1."""
     return S.score_posts(_t(spark, tables_dir, "posts"))
 
 
 def post_sentiment(spark, tables_dir):
+    """Mean score of each post over all its deliveries."""
     return S.post_sentiment(S.score_posts(_t(spark, tables_dir, "posts")))
 
 
 def posts_with_sentiment(spark, tables_dir):
+    """Each deduplicated post with its author, day and mean score."""
     return S.scored_posts(_t(spark, tables_dir, "posts"))
 
 
 def weekly_sentiment(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Total sentiment per author over the week before ``as_of``."""
     return S.weekly_sentiment(S.scored_posts(_t(spark, tables_dir, "posts")), as_of)
 
 
 def daily_sentiment(spark, tables_dir):
+    """Mean sentiment per author and day over all history."""
     return S.daily_sentiment(S.scored_posts(_t(spark, tables_dir, "posts")))
 
 
@@ -131,6 +151,7 @@ def sentiment_returns_selected(spark, tables_dir, user_ids: Sequence[str] = DEFA
 
 
 def sentiment_regression(spark, tables_dir):
+    """Per author and ticker, the least-squares fit of daily return on daily sentiment."""
     return pairs.sentiment_regression(sentiment_returns(spark, tables_dir))
 
 
@@ -157,22 +178,27 @@ def publish_quote_serving(spark, tables_dir, as_of=DEFAULT_AS_OF, store: str | N
 
 
 def read_serving_cells(spark, tables_dir):
+    """The raw serving store decoded into one typed row per store, key and horizon."""
     return SV.read_serving(_t(spark, tables_dir, "serving_cells"))
 
 
 def merge_post_layers(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Weekly batch and today's speed post rows from the serving store, added per author."""
     return V.merge_post_layers(SV.read_serving(_t(spark, tables_dir, "serving_cells")), as_of)
 
 
 def merge_post_layers_compat(spark, tables_dir):
+    """The serving store's post layers merged with the original dashboard arithmetic."""
     return V.merge_post_layers_compat(_t(spark, tables_dir, "serving_cells"))
 
 
 def merge_quote_layers(spark, tables_dir):
+    """Weekly batch and speed quote rows from the serving store: sums add, extremes compare."""
     return V.merge_quote_layers(SV.read_serving(_t(spark, tables_dir, "serving_cells")))
 
 
 def merge_quote_layers_compat(spark, tables_dir):
+    """The serving store's quote layers merged with the original arithmetic (extremes added)."""
     return V.merge_quote_layers_compat(_t(spark, tables_dir, "serving_cells"))
 
 
@@ -196,54 +222,66 @@ def weekly_quote_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 
 def weekly_quote_report_compat(spark, tables_dir):
+    """The weekly ticker dashboard from the serving store, as originally computed."""
     return V.weekly_quote_report(V.merge_quote_layers_compat(_t(spark, tables_dir, "serving_cells")))
 
 
 # ------------------------------------------------------------------ speed layer (batch form)
 
 def speed_posts(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Today's polled statuses per author, deduplicated across polls, as the speed row."""
     return SP.speed_posts(_t(spark, tables_dir, "status_polls"), as_of)
 
 
 def speed_posts_compat(spark, tables_dir):
+    """Each author's latest complete poll summarised whole, as the original speed layer did."""
     return SP.speed_posts_compat(_t(spark, tables_dir, "status_polls"))
 
 
 def speed_quotes(spark, tables_dir):
+    """Each ticker's most recently arrived live quote as a one-day mergeable aggregate."""
     return SP.speed_quotes(_t(spark, tables_dir, "live_quotes"))
 
 
 def speed_quotes_compat(spark, tables_dir):
+    """As ``speed_quotes`` with the change in price units, as the original speed layer did."""
     return SP.speed_quotes_compat(_t(spark, tables_dir, "live_quotes"))
 
 
 def tracked_status_polls(spark, tables_dir):
+    """Polled statuses of tracked authors only."""
     return R.tracked_only(_t(spark, tables_dir, "status_polls"), _t(spark, tables_dir, "tracked_users"))
 
 
 # ------------------------------------------------------------------ messages and payloads
 
 def decode_post_messages(spark, tables_dir):
+    """The whole post topic decoded into master rows, keeping message offsets."""
     return M.decode_posts(_t(spark, tables_dir, "post_feed"))
 
 
 def decode_quote_messages(spark, tables_dir):
+    """The whole quote topic decoded into master rows, keeping message offsets."""
     return M.decode_quotes(_t(spark, tables_dir, "quote_feed"))
 
 
 def post_message_rejects(spark, tables_dir):
+    """Post-topic messages that cannot be decoded, unchanged."""
     return M.post_rejects(_t(spark, tables_dir, "post_feed"))
 
 
 def quote_message_rejects(spark, tables_dir):
+    """Quote-topic messages that cannot be decoded, unchanged."""
     return M.quote_rejects(_t(spark, tables_dir, "quote_feed"))
 
 
 def encode_post_records(spark, tables_dir):
+    """Master post rows serialised as wire JSON messages for re-publishing."""
     return M.encode_posts(_t(spark, tables_dir, "posts"))
 
 
 def encode_quote_records(spark, tables_dir):
+    """Master quote rows serialised as wire JSON messages for re-publishing."""
     return M.encode_quotes(_t(spark, tables_dir, "quotes"))
 
 
@@ -281,20 +319,24 @@ def backfill_quote_history(spark, tables_dir, topic: str | None = None):
 
 
 def export_posts_json(spark, tables_dir, path: str | None = None):
+    """The post master written as JSON Lines, one folder per author; returns lines per folder."""
     return topics.export_json(_t(spark, tables_dir, "posts"), path or new_run_folder(spark, "posts_json"))
 
 
 # ------------------------------------------------------------------ registry
 
 def list_tracked_users(spark, tables_dir):
+    """The author registry as stored."""
     return _t(spark, tables_dir, "tracked_users").select("id", "username", "user_id", "requested_at")
 
 
 def list_tracked_tickers(spark, tables_dir):
+    """The ticker registry as stored."""
     return _t(spark, tables_dir, "tracked_tickers").select("id", "ticker", "requested_at")
 
 
 def seed_pending(spark, tables_dir):
+    """Tracked keys that have no serving cell yet in a store they belong to (placeholders to add)."""
     return R.seed_pending(_t(spark, tables_dir, "tracked_users"), _t(spark, tables_dir, "tracked_tickers"),
                           _t(spark, tables_dir, "serving_cells"))
 
