@@ -135,6 +135,7 @@ def daily_sentiment(spark, tables_dir):
 
 
 def sentiment_returns(spark, tables_dir):
+    """Each author's daily mean sentiment paired with every ticker's return of that day."""
     posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")
     return pairs.sentiment_returns(S.daily_sentiment(S.scored_posts(posts)), Q.normalize_quotes(quotes))
 
@@ -203,6 +204,7 @@ def merge_quote_layers_compat(spark, tables_dir):
 
 
 def weekly_post_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The weekly author dashboard: last week's batch figures plus today's polled posts."""
     posts = _t(spark, tables_dir, "posts")
     batch = V.serving_posts(P.posts_weekly(posts, as_of), S.weekly_sentiment(S.scored_posts(posts), as_of))
     speed = SP.speed_posts(_t(spark, tables_dir, "status_polls"), as_of)
@@ -210,11 +212,13 @@ def weekly_post_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 
 def weekly_post_report_compat(spark, tables_dir):
+    """The weekly author dashboard from the serving store, as originally computed."""
     merged = V.merge_post_layers_compat(_t(spark, tables_dir, "serving_cells"))
     return V.weekly_post_report_compat(merged, _t(spark, tables_dir, "user_directory"))
 
 
 def weekly_quote_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The weekly ticker dashboard: last week's statistics plus today's newest live quote."""
     batch = Q.quotes_weekly(_t(spark, tables_dir, "quotes"), as_of)
     speed = SP.speed_quotes(_t(spark, tables_dir, "live_quotes")).filter(
         F.col("trading_day") == F.lit(as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)))
