@@ -172,6 +172,7 @@ def publish_post_serving(spark, tables_dir, as_of=DEFAULT_AS_OF, store: str | No
 
 
 def publish_quote_serving(spark, tables_dir, as_of=DEFAULT_AS_OF, store: str | None = None):
+    """Weekly batch quote rows (volume as a double); replaces the batch quote snapshot in ``store``."""
     rows = V.serving_quotes(Q.quotes_weekly(_t(spark, tables_dir, "quotes"), as_of))
     table = KeyedTable(spark, store or new_run_folder(spark, "batch_quotes"))
     table.write_version(rows.withColumn("horizon", F.lit("weekly")), table.next_version())
