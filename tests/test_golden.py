@@ -82,11 +82,13 @@ def test_pairs_salted_path_equals_broadcast_path(spark, quotes):
 
 def test_regression_known_line_and_degenerate_cases(spark):
     df = spark.createDataFrame([("u", "t", -1.0, -0.25), ("u", "t", 0.0, 0.25), ("u", "t", 1.0, 0.75),
-                                ("v", "t", 0.5, 0.1), ("w", "t", 0.5, 0.1), ("w", "t", 0.5, 0.3)],
+                                ("v", "t", 0.5, 0.1), ("w", "t", 0.5, 0.1), ("w", "t", 0.5, 0.3),
+                                ("c", "t", -1.0, 0.2), ("c", "t", 1.0, 0.2), ("c", "t", 0.0, None)],
                                "user_id string, ticker string, sentiment double, day_change double")
     rows = {r.user_id: r for r in pairs.sentiment_regression(df).collect()}
     assert rows["u"].n == 3 and rows["u"].slope == pytest.approx(0.5) and rows["u"].intercept == pytest.approx(0.25)
     assert rows["u"].r2 == pytest.approx(1.0)
+    assert rows["c"].n == 2 and rows["c"].slope == pytest.approx(0.0) and rows["c"].r2 == pytest.approx(1.0)
     for k in ("v", "w"):
         assert rows[k].slope is None and rows[k].intercept is None and rows[k].r2 is None
 
