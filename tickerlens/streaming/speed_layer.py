@@ -21,7 +21,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.functions.dates import as_date, utc_day, utc_day_bounds
@@ -70,9 +70,25 @@ SPEED_POST_ROW = T.StructType([
     T.StructField("sum_retweets", T.LongType()), T.StructField("sum_favorited", T.LongType())])
 
 
+def _status_fold(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy("day", "id_str", "user_id")
+            .agg(F.max("retweets").alias("retweets"), F.max("favorited").alias("favorited")))
+
+
+def _latest_rows(keys: list[str]):
+    def fold(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy(F.col(KeyedTable.VERSION).desc())
+        return rows.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r")
+    return fold
+
+
+def _every(n: int | None, batch_id: int) -> bool:
+    return bool(n) and (batch_id + 1) % n == 0
+
+
 def run_post_speed_layer(polls: DataFrame, load_tracked_users: Callable[[], DataFrame], post_topic: str,
                          statuses: KeyedTable, speed_rows: KeyedTable, checkpoint: str, as_of: str | dt.date,
-                         trigger_seconds: float | None = 3600) -> StreamingQuery:
+                         trigger_seconds: float | None = 3600, compact_every: int | None = None) -> StreamingQuery:
     """Forward tracked statuses and upsert the per-author speed rows of ``as_of``.
 
     ``statuses`` keeps each status's largest counters seen so far (one version per batch);
@@ -91,6 +107,9 @@ def run_post_speed_layer(polls: DataFrame, load_tracked_users: Callable[[], Data
         known = statuses.read_versions(STATUS_STATE).join(touched, "user_id", "left_semi")
         speed_rows.write_version(_rollup_statuses(known, day), batch_id)
         tracked.unpersist()
+        if _every(compact_every, batch_id):
+            statuses.compact(STATUS_STATE, _status_fold)
+            speed_rows.compact(SPEED_POST_ROW, _latest_rows(["user_id"]))
 
     return (polls.writeStream.queryName("post_speed_layer").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
@@ -102,7 +121,8 @@ def read_post_speed_rows(speed_rows: KeyedTable) -> DataFrame:
 
 
 def run_quote_speed_layer(live: DataFrame, load_tracked_tickers: Callable[[], DataFrame], quote_topic: str,
-                          table: KeyedTable, checkpoint: str, trigger_seconds: float | None = 3600) -> StreamingQuery:
+                          table: KeyedTable, checkpoint: str, trigger_seconds: float | None = 3600,
+                          compact_every: int | None = None) -> StreamingQuery:
     """Forward tracked live quotes and upsert the per-ticker speed rows.
 
     Each batch compares its newest quote per ticker with the stored row of that ticker and writes the
@@ -117,6 +137,8 @@ def run_quote_speed_layer(live: DataFrame, load_tracked_tickers: Callable[[], Da
         stored = table.latest_per_key(QUOTE_STATE, ["ticker"]).join(fresh.select("ticker"), "ticker", "left_semi")
         table.write_version(_newest_per_ticker(stored.unionByName(fresh)), batch_id)
         tracked.unpersist()
+        if _every(compact_every, batch_id):
+            table.compact(QUOTE_STATE, _latest_rows(["ticker"]))
 
     return (live.writeStream.queryName("quote_speed_layer").foreachBatch(each_batch)
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
