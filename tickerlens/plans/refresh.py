@@ -22,8 +22,13 @@ VIEWS = ["posts_normalized", "posts_alltime", "posts_weekly", "quotes_normalized
          "quotes_weekly", "posts_sentiment", "posts_weekly_sentiment"]
 
 
-def refresh_views(posts: DataFrame, quotes: DataFrame, as_of: str | dt.date, root: str) -> dict[str, DataFrame]:
-    """Write the eight views under ``root`` and return readers over the stored copies."""
+def refresh_views(posts: DataFrame, quotes: DataFrame, as_of: str | dt.date, root: str,
+                  scores: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write the eight views under ``root`` and return readers over the stored copies.
+
+    ``scores`` may be the table kept by ``streaming.views.maintain_post_scores``; it then serves as
+    the stored score view and no delivery is scored again.
+    """
     spark = posts.sparkSession
     views: dict[str, DataFrame] = {}
 
@@ -41,7 +46,8 @@ def refresh_views(posts: DataFrame, quotes: DataFrame, as_of: str | dt.date, roo
     views["quotes_weekly"] = materialize_view(
         Q.quote_statistics(norm_quotes.filter(trailing_week("trading_day", as_of))), f"{root}/quotes_weekly")
 
-    scores = materialize_view(S.score_posts(posts), f"{root}/posts_sentiment")
+    if scores is None:
+        scores = materialize_view(S.score_posts(posts), f"{root}/posts_sentiment")
     views["posts_sentiment"] = scores
     with_sentiment = S.posts_with_sentiment(week_posts, S.post_sentiment(scores))
     views["posts_weekly_sentiment"] = materialize_view(S.weekly_sentiment(with_sentiment, as_of),

@@ -91,3 +91,18 @@ def read_quote_rows(rows: DataFrame) -> DataFrame:
 
 def read_normalized_quotes(table: KeyedTable) -> DataFrame:
     return read_quote_rows(table.read_versions(NORMALIZED_QUOTES)).drop(KeyedTable.VERSION)
+
+
+def maintain_post_scores(posts: DataFrame, scores_path: str, checkpoint: str, trigger_seconds: float | None = 30,
+                         scorer=None) -> StreamingQuery:
+    """Append the score of every new master row to ``scores_path`` (``tweet_id, sentiment``), once.
+
+    A delivery's score depends only on its text, so scoring as rows arrive replaces re-scoring the
+    whole history on every batch refresh; the file sink's log makes each row appear exactly once.
+    """
+    from tickerlens.functions.scoring import lexicon_class
+    from tickerlens.operators.sentiment import score_posts
+
+    scores = score_posts(posts, scorer or lexicon_class)
+    return (scores.writeStream.queryName("post_scores").format("parquet")
+            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start(scores_path))
