@@ -35,3 +35,13 @@ def test_pairs_have_no_cartesian_product(spark, sf001):
 def test_rollups_aggregate_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.posts_alltime(spark, sf001))
     assert plan.count("HashAggregate") >= 4
+
+
+def test_cleaning_stays_linear_under_filters_and_explode(spark, sf001):
+    from pyspark.sql import functions as F
+    from tickerlens.functions.text import clean_text
+    from tickerlens.operators.sentiment import sentence_sentiments
+    posts = spark.read.parquet(f"{sf001}/posts.parquet")
+    filtered = posts.select(clean_text(F.col("text")).alias("c")).filter(F.col("c") != "")
+    for df in (filtered, sentence_sentiments(posts)):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") <= 40

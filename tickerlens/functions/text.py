@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, functions as F
 
 # Link scheme and link body used by passes 7 to 10: "htt", "http" or "https", then URL characters.
 _SCHEME = "(?:https?|http?)"
@@ -36,27 +36,29 @@ PASS_TRIGGERS: tuple[str, ...] = ("\n", "rt", "@", "@", "#", "#", "htt", "htt",
 SENTENCE = r"[^.!?]+[.!?]*"
 
 
-def clean_text(text: Column, passes: Sequence[str] = CLEANING_PASSES) -> Column:
-    """Apply the deletion passes in order; NULL text stays NULL. No trimming, no case change."""
-    out = text
-    for pattern in passes:
-        out = F.regexp_replace(out, F.lit(pattern), F.lit(""))
-    return out
+def _guarded_pass(pattern: str, trigger: str | None):
+    def apply(x: Column) -> Column:
+        removed = F.regexp_replace(x, F.lit(pattern), F.lit(""))
+        return removed if trigger is None else F.when(x.contains(trigger), removed).otherwise(x)
+    return apply
 
 
-def with_cleaned_text(df: DataFrame, text_col: str = "text", out_col: str = "cleaned") -> DataFrame:
-    """Add ``out_col``: ``text_col`` after the deletion passes, as ``clean_text`` computes it.
+def clean_text(text: Column, passes: Sequence[str] = CLEANING_PASSES,
+               triggers: Sequence[str | None] | None = None) -> Column:
+    """Apply the deletion passes in order; NULL text stays NULL. No trimming, no case change.
 
-    Each pass runs only on rows containing its trigger literal, and each pass is its own projection:
-    a pass reads the previous result three times, and separate projections (which Catalyst keeps
-    apart because they would duplicate a regex) stop the expression from growing with each pass.
-    Whole-stage codegen still fuses the projections into one stage.
+    Each pass runs its regex only on texts containing the pass's trigger literal (``triggers``;
+    default ``PASS_TRIGGERS`` for the default passes, none for custom ones), which halves the cost
+    with identical output. A pass reads the previous result three times (test, replace, keep), so it
+    is written as a lambda over a one-element array: the previous result then appears once in the
+    expression, and no optimizer rewrite (such as pushing a filter below the projection) can copy
+    the chain into an expression that grows exponentially with the number of passes.
     """
-    out = df.withColumn(out_col, F.col(text_col))
-    for pattern, trigger in zip(CLEANING_PASSES, PASS_TRIGGERS):
-        prev = F.col(out_col)
-        out = out.withColumn(out_col, F.when(prev.contains(trigger), F.regexp_replace(prev, F.lit(pattern), F.lit("")))
-                             .otherwise(prev))
+    if triggers is None:
+        triggers = PASS_TRIGGERS if tuple(passes) == CLEANING_PASSES else [None] * len(passes)
+    out = text
+    for pattern, trigger in zip(passes, triggers):
+        out = F.element_at(F.transform(F.array(out), _guarded_pass(pattern, trigger)), 1)
     return out
 
 

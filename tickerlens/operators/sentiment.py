@@ -19,18 +19,33 @@ from pyspark.sql import DataFrame, functions as F
 
 from tickerlens.functions.dates import trailing_week
 from tickerlens.functions.scoring import Scorer, class_label, class_score, lexicon_class
-from tickerlens.functions.text import clean_text, longest_sentence, split_sentences, with_cleaned_text
+from tickerlens.functions.text import clean_text, longest_sentence, split_sentences
 from tickerlens.operators.posts import normalize_posts
 
 
+def spread_text_work(texts: DataFrame) -> DataFrame:
+    """Give CPU-heavy text work at least one task per core.
+
+    Large scans already have many splits and pass through unchanged. A small input stored as a few
+    large row groups would otherwise clean and score every text in one task, so it is spread
+    round-robin over the session's cores first (a shuffle of a small input only). Streams pass
+    through: each micro-batch is planned on its own.
+    """
+    if texts.isStreaming:
+        return texts
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+
+
 def clean_posts(posts: DataFrame) -> DataFrame:
     """``tweet_id`` and the cleaned text of every master row."""
-    return with_cleaned_text(posts.select("tweet_id", "text")).select("tweet_id", "cleaned")
+    texts = spread_text_work(posts.select("tweet_id", "text"))
+    return texts.select("tweet_id", clean_text(F.col("text")).alias("cleaned"))
 
 
 def sentence_sentiments(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
     """One row per sentence of each cleaned post: position, sentence, class 0..4 and label."""
-    sentences = posts.select("tweet_id", split_sentences(clean_text(F.col("text"))).alias("sentences"))
+    sentences = clean_posts(posts).select("tweet_id", split_sentences(F.col("cleaned")).alias("sentences"))
     exploded = sentences.select("tweet_id", F.posexplode("sentences").alias("pos", "sentence"))
     classed = exploded.select("tweet_id", "pos", "sentence", scorer(F.col("sentence")).alias("cls"))
     return classed.withColumn("label", class_label(F.col("cls")))
