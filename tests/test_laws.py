@@ -3,7 +3,6 @@
 import datetime as dt
 
 from hypothesis import given, settings, strategies as st
-from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tickerlens.operators import posts as P, quotes as Q
