@@ -68,3 +68,25 @@ def test_status_times_are_utc_text_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert (row.created_at, row.created_at_day, row.user_id) == ("2025-03-02T23:30:05", "2025-03-02", "9")
+
+
+def test_day_sensitive_jobs_do_not_depend_on_the_session_zone(spark, odd):
+    from pyspark.sql import functions as F
+    from tickerlens.plans import jobs
+
+    def snapshot(job):
+        df = job(spark, odd)
+        cols = [F.col(c).cast("long").alias(c) if t.startswith("timestamp") else F.col(c) for c, t in df.dtypes]
+        return sorted(map(repr, df.select(*cols).collect()))
+
+    picked = [jobs.land_status_polls, jobs.land_live_quotes, jobs.backfill_quote_history, jobs.speed_posts,
+              jobs.speed_posts_compat, jobs.weekly_quote_report]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([snapshot(job) for job in picked])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert results[0] == results[1] == results[2]
