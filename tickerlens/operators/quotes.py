@@ -1,16 +1,18 @@
 """Quote views: latest version of each daily bar and mergeable per-ticker statistics.
 
 A bar's version is ``received``. Per (ticker, trading_day) every row with the greatest ``received``
-survives, ties included, through ``rank() = 1`` over a window; Spark plans it with a per-partition
-group limit ahead of the shuffle, so superseded versions are dropped early. Statistics are kept as
-sums, extremes and a count, never averages, so weeks and layers merge by addition.
+survives, ties included: the greatest version per bar is found by a partial aggregate (one row per
+bar and task crosses the shuffle), and the rows holding it are kept by a semi join. The join side is
+one row per bar, so Spark broadcasts it when small and otherwise splits a hot bar's rows over tasks;
+a window would instead rank every row of a bar in one task. Statistics are kept as sums, extremes
+and a count, never averages, so weeks and layers merge by addition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tickerlens.functions.dates import as_date, five_years_back, trailing_week
 
@@ -27,12 +29,17 @@ def quote_daily_returns(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("day_change", day_change())
 
 
+def keep_latest_versions(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """The rows holding the greatest ``version`` of their key, ties all kept (keys and version non-null)."""
+    latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
+    return rows.join(latest, [*keys, version], "left_semi")
+
+
 def normalize_quotes(quotes: DataFrame) -> DataFrame:
     """The latest version(s) of each (ticker, trading_day), with ``day_change``; ties all survive."""
     usable = quotes.filter(F.col("ticker").isNotNull() & F.col("trading_day").isNotNull()
                            & F.col("received").isNotNull())
-    w = Window.partitionBy(*BAR_KEY).orderBy(F.col("received").desc())
-    latest = usable.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1)
+    latest = keep_latest_versions(usable, BAR_KEY, "received")
     return latest.select("ticker", "trading_day", "received", "day_open", "day_high", "day_low", "day_close",
                          day_change().alias("day_change"), "day_volume")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickerlens.operators.posts import POST_KEY, normalize_posts
-from tickerlens.operators.quotes import BAR_KEY, normalize_quotes
+from tickerlens.operators.quotes import BAR_KEY, keep_latest_versions, normalize_quotes
 from tickerlens.sources.tables import KeyedTable
 from tickerlens.streaming.sources import trigger_options
 
@@ -85,8 +85,7 @@ def maintain_normalized_quotes(quotes: DataFrame, table: KeyedTable, checkpoint:
 
 def read_quote_rows(rows: DataFrame) -> DataFrame:
     """Per bar, the rows with the greatest ``received`` among versioned rows, ties kept."""
-    w = Window.partitionBy(*BAR_KEY).orderBy(F.col("received").desc())
-    return rows.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r")
+    return keep_latest_versions(rows, BAR_KEY, "received")
 
 
 def read_normalized_quotes(table: KeyedTable) -> DataFrame:
