@@ -67,6 +67,7 @@ def view_summary(views: dict[str, DataFrame]) -> DataFrame:
 
 def refresh_batch_views(spark: SparkSession, tables_dir: str, as_of: str | dt.date = DEFAULT_AS_OF,
                         root: str | None = None) -> DataFrame:
+    """Recompute and replace the eight batch views under ``root``; returns each view's row count."""
     posts, quotes = read_table(spark, tables_dir, "posts"), read_table(spark, tables_dir, "quotes")
     views = refresh_views(posts, quotes, as_of, root or new_run_folder(spark, "batch_views"))
     return view_summary(views)
