@@ -92,3 +92,14 @@ def test_encoded_keys_in_wire_order_with_nulls(spark):
     assert M.encode_posts(df).first().value == (
         '{"created_at":null,"created_at_day":null,"id_str":null,"text":null,'
         '"retweeted_count":null,"favorite_count":null,"user_id":null}')
+
+
+def test_special_prices_round_trip_as_bare_tokens(spark):
+    df = spark.createDataFrame([("a", dt.date(2025, 1, 1), float("nan"), float("inf"), float("-inf"), 1.5, 3, 1.0)],
+                               QUOTE_MASTER)
+    value = M.encode_quotes(df).first().value
+    assert '"day_open":NaN' in value and '"day_high":Infinity' in value and '"day_low":-Infinity' in value
+    msgs = M.encode_quotes(df).select(F.lit(1).cast("long").alias("msg_id"), F.current_timestamp().alias("landed_at"),
+                                      "value")
+    back = M.decode_quotes(msgs).first()
+    assert back.day_open != back.day_open and back.day_high == float("inf") and back.day_low == float("-inf")
