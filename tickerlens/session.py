@@ -26,19 +26,27 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Work folders of local sessions that have no ``spark.checkpoint.dir``, by application id.
+_LOCAL_WORK: dict[str, str] = {}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; used by tests, the timing script and examples."""
+    """A session with the recommended settings; used by tests, the timing script and examples.
+
+    ``checkpoint_dir`` is used only when the session has no ``spark.checkpoint.dir`` of its own (for
+    example from the cluster's defaults), which always wins.
+    """
     builder = SparkSession.builder.master(master).config("spark.ui.enabled", "false")
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        _LOCAL_WORK.setdefault(spark.sparkContext.applicationId, checkpoint_dir)
     return spark
 
 
@@ -46,15 +54,16 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables: the session's ``spark.checkpoint.dir``.
 
     On a cluster the setting must name a shared folder (HDFS, S3, ...). Only a local-mode session
-    without the setting gets a fresh folder of its own in the machine's temporary space.
+    without the setting uses a folder of its own: the one given to ``build_session``, else a fresh
+    folder in the machine's temporary space, kept for the rest of the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
                                "that all executors can reach")
-        root = tempfile.mkdtemp(prefix="tickerlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        app = spark.sparkContext.applicationId
+        root = _LOCAL_WORK.setdefault(app, _LOCAL_WORK.get(app) or tempfile.mkdtemp(prefix="tickerlens-"))
     return root.rstrip("/")
 
 
