@@ -59,15 +59,21 @@ def test_backfill_drops_invalid_and_too_old_days(spark):
 
 def test_status_times_are_utc_text_in_any_session_zone(spark):
     created = dt.datetime(2025, 3, 2, 23, 30, 5, tzinfo=dt.timezone.utc)
-    # A made-up polled status.
-    df = spark.createDataFrame([(created, created, "1", "t", 1, 2, ("9", "n"))], STATUS_POLL)
+    # 05:30 UTC on 2024-11-03 is 01:30 in New York, an hour that occurs twice there.
+    fold = dt.datetime(2024, 11, 3, 5, 30, 0, tzinfo=dt.timezone.utc)
+    # Made-up polled statuses.
+    df = spark.createDataFrame([(created, created, "1", "t", 1, 2, ("9", "n")),
+                                (fold, fold, "2", "t", 1, 2, ("9", "n"))], STATUS_POLL)
     zone = spark.conf.get("spark.sql.session.timeZone")
     try:
-        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
-        row = flatten_statuses(df).first()
+        for tz in ("America/Los_Angeles", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            rows = {r.id_str: r for r in flatten_statuses(df).collect()}
+            assert (rows["1"].created_at, rows["1"].created_at_day, rows["1"].user_id) == (
+                "2025-03-02T23:30:05", "2025-03-02", "9")
+            assert (rows["2"].created_at, rows["2"].created_at_day) == ("2024-11-03T05:30:00", "2024-11-03")
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert (row.created_at, row.created_at_day, row.user_id) == ("2025-03-02T23:30:05", "2025-03-02", "9")
 
 
 def test_day_sensitive_jobs_do_not_depend_on_the_session_zone(spark, odd):

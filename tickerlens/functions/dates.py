@@ -40,9 +40,20 @@ def utc_day_of_millis(epoch_ms: Column) -> Column:
 
 
 def utc_iso_seconds(ts: Column) -> Column:
-    """An instant as ``yyyy-MM-ddTHH:mm:ss`` in UTC, without offset or fraction."""
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")
+    """An instant as ``yyyy-MM-ddTHH:mm:ss`` in UTC, without offset or fraction.
+
+    Built from the epoch value, so neither the session zone nor its daylight-saving changes
+    (an hour that occurs twice in local time) can shift it.
+    """
+    secs = F.floor(F.unix_micros(ts) / F.lit(1_000_000))
+    day = F.date_from_unix_date(F.floor(secs / F.lit(86_400)).cast("int"))
+    of_day = F.pmod(secs, F.lit(86_400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit("T"), two(F.floor(of_day / F.lit(3_600))), F.lit(":"),
+                    two(F.floor(F.pmod(of_day, F.lit(3_600)) / F.lit(60))), F.lit(":"), two(F.pmod(of_day, F.lit(60))))
 
 
 def epoch_seconds(ts: Column) -> Column:
