@@ -31,3 +31,21 @@ def test_export_writes_one_folder_per_author_and_replaces_only_present_ones(spar
     second = spark.createDataFrame(_rows("a", 1), POST_MASTER)
     export_json(second, path)
     assert len(_lines(f"{path}/author=a")) == 1 and len(_lines(f"{path}/author=b")) == 2
+
+
+def test_publishing_to_a_shared_topic_returns_only_this_publish(spark, odd):
+    from tickerlens.plans import jobs
+    from tickerlens.sources.topics import read_topic
+    topic = new_run_folder(spark, "test_topic")
+    first = jobs.land_live_quotes(spark, odd, topic=topic).count()
+    second = jobs.land_live_quotes(spark, odd, topic=topic).count()
+    assert first == second and read_topic(spark, topic).count() == first + second
+
+
+def test_stream_and_batch_publishers_share_a_topic(spark, odd):
+    from tickerlens.plans import jobs, streams
+    from tickerlens.sources.topics import read_topic
+    run = new_run_folder(spark, "test_shared_topic")
+    jobs.land_live_quotes(spark, odd, topic=f"{run}/quote_topic")
+    streams.speed_layer_quotes(spark, odd, run=run)
+    assert read_topic(spark, f"{run}/quote_topic").count() > 0

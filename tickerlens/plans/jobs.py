@@ -299,14 +299,14 @@ def land_status_polls(spark, tables_dir, topic: str | None = None):
     """Publish polled statuses as post messages and return the messages read back."""
     topic = topic or new_run_folder(spark, "post_topic")
     records = L.flatten_statuses(_t(spark, tables_dir, "status_polls"))
-    topics.publish(records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value")),
-                   topic)
-    return _read_back(spark, topic, POST_WIRE)
+    sent = topics.publish(
+        records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value")), topic)
+    return _read_back(spark, sent, POST_WIRE)
 
 
 def _publish_bars(spark, bars, topic):
-    topics.publish(M.encode_quotes(bars), topic)
-    back = _read_back(spark, topic, QUOTE_WIRE)
+    sent = topics.publish(M.encode_quotes(bars), topic)
+    back = _read_back(spark, sent, QUOTE_WIRE)
     return back.select("ticker", F.to_date("date").alias("trading_day"), "day_open", "day_high", "day_low",
                        "day_close", "day_volume", "received")
 

@@ -7,23 +7,32 @@ tests and single-machine runs use; readers see them through ``spark.read.text``
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerlens.sources.messages import post_wire_struct
 
 
-def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None) -> None:
-    """Append each row's ``value`` as one unkeyed UTF-8 message."""
+def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None) -> str | None:
+    """Append each row's ``value`` as one unkeyed UTF-8 message.
+
+    A folder topic receives each publish in its own ``publish=<id>`` subfolder, whose path is
+    returned so the caller can read back exactly what it sent; readers of the whole topic see all
+    subfolders.
+    """
     values = messages.select("value")
     if kafka_servers:
         values.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
-    else:
-        values.write.mode("append").text(topic)
+        return None
+    folder = f"{topic.rstrip('/')}/publish={uuid.uuid4().hex[:16]}"
+    values.write.text(folder)
+    return folder
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
-    """All messages of a folder topic, as ``value`` strings."""
-    return spark.read.text(topic)
+    """All messages of a folder topic (or of one publish to it), as ``value`` strings."""
+    return spark.read.text(topic).select("value")
 
 
 def export_json(posts: DataFrame, path: str) -> DataFrame:

@@ -4,8 +4,9 @@ For every micro-batch of polled statuses (or live quotes):
 
 1. keep the rows of tracked authors (tickers), re-reading the registry each batch so new
    enrolments take effect without a restart;
-2. publish them to the post (quote) topic as wire messages, into a folder named after the batch
-   id, so a replayed batch rewrites the same messages instead of adding copies;
+2. publish them to the post (quote) topic as wire messages, into a ``publish=`` folder named after
+   the stream and the batch id, so a replayed batch rewrites the same messages instead of adding
+   copies, and the topic can be shared with batch publishers;
 3. upsert the speed table keyed by author (ticker): rows of the keys the batch touched are
    recomputed and written as the version named after the batch id; readers take each key's newest
    row. Posts keep each status's largest counters in a second versioned table, from which an
@@ -101,7 +102,7 @@ def run_post_speed_layer(polls: DataFrame, load_tracked_users: Callable[[], Data
         tracked = tracked_only(batch, load_tracked_users()).persist()
         records = flatten_statuses(tracked)
         messages = records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))
-        messages.write.mode("overwrite").text(f"{post_topic}/batch={batch_id}")
+        messages.write.mode("overwrite").text(f"{post_topic}/publish=speed-posts-{batch_id}")
         statuses.write_version(_status_maxima(tracked, day), batch_id)
         touched = tracked.select(F.col("user.id_str").alias("user_id")).distinct()
         known = statuses.read_versions(STATUS_STATE).join(touched, "user_id", "left_semi")
@@ -130,7 +131,7 @@ def run_quote_speed_layer(live: DataFrame, load_tracked_tickers: Callable[[], Da
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tracked = tracked_quotes(batch, load_tracked_tickers()).persist()
-        encode_quotes(live_quote_bars(tracked)).write.mode("overwrite").text(f"{quote_topic}/batch={batch_id}")
+        encode_quotes(live_quote_bars(tracked)).write.mode("overwrite").text(f"{quote_topic}/publish=speed-quotes-{batch_id}")
         usable = tracked.filter(F.col("closeTime").isNotNull() & F.col("open").isNotNull() & F.col("close").isNotNull())
         landed = usable.groupBy(F.lower("symbol").alias("ticker")).agg(F.max("landed_at").alias("landed_at"))
         fresh = speed_quotes(tracked).join(landed, "ticker").select(*QUOTE_STATE.names)
