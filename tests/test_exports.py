@@ -49,3 +49,18 @@ def test_stream_and_batch_publishers_share_a_topic(spark, odd):
     jobs.land_live_quotes(spark, odd, topic=f"{run}/quote_topic")
     streams.speed_layer_quotes(spark, odd, run=run)
     assert read_topic(spark, f"{run}/quote_topic").count() > 0
+
+
+def test_landed_statuses_flow_through_the_topic_into_the_master(spark, odd):
+    from tickerlens.plans import jobs
+    from tickerlens.streaming.ingest import POST_COLUMNS, ingest_posts
+    from tickerlens.streaming.sources import topic_stream
+    run = new_run_folder(spark, "test_flow")
+    landed = jobs.land_status_polls(spark, odd, topic=f"{run}/post_topic")
+    queries = ingest_posts(topic_stream(spark, f"{run}/post_topic"), f"{run}/posts", f"{run}/rejects",
+                           f"{run}/checkpoints", trigger_seconds=None)
+    for q in queries:
+        q.awaitTermination()
+    master = spark.read.parquet(f"{run}/posts").select(*POST_COLUMNS)
+    assert master.count() == landed.count()
+    assert master.filter("tweet_date IS NULL").count() == landed.filter("created_at_day IS NULL").count()

@@ -1,8 +1,8 @@
 """Message topics and JSON exports.
 
-A topic is either a Kafka topic (when the Kafka connector is on the classpath) or a folder of text
-files with one JSON message per line; both carry a single ``value`` column. Folder topics are what
-tests and single-machine runs use; readers see them through ``spark.read.text`` or a file stream.
+A topic is either a Kafka topic (when the Kafka connector is on the classpath) or a folder topic:
+Parquet files of ``msg_id, landed_at, value`` like a landed Kafka topic, one ``publish=<name>``
+subfolder per write. Ingestion streams read either kind (``streaming.sources.topic_stream``).
 """
 
 from __future__ import annotations
@@ -14,25 +14,28 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickerlens.sources.messages import post_wire_struct
 
 
-def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None) -> str | None:
-    """Append each row's ``value`` as one unkeyed UTF-8 message.
+def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None, name: str | None = None) -> str | None:
+    """Append each row's ``value`` as one unkeyed UTF-8 message; returns the folder written.
 
-    A folder topic receives each publish in its own ``publish=<id>`` subfolder, whose path is
-    returned so the caller can read back exactly what it sent; readers of the whole topic see all
-    subfolders.
+    In a folder topic every message gets the write's arrival time and a message id that is unique
+    across writes (a 64-bit hash of the write's name and the row's position). A ``name`` makes the
+    write idempotent: writing the same name again replaces that write, as a replayed micro-batch does.
     """
     values = messages.select("value")
     if kafka_servers:
         values.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers).option("topic", topic).save()
         return None
-    folder = f"{topic.rstrip('/')}/publish={uuid.uuid4().hex[:16]}"
-    values.write.text(folder)
+    write_name = name or uuid.uuid4().hex[:16]
+    folder = f"{topic.rstrip('/')}/publish={write_name}"
+    stamped = values.select(F.xxhash64(F.lit(write_name), F.monotonically_increasing_id()).alias("msg_id"),
+                            F.current_timestamp().alias("landed_at"), "value")
+    stamped.write.mode("overwrite" if name else "errorifexists").parquet(folder)
     return folder
 
 
 def read_topic(spark: SparkSession, topic: str) -> DataFrame:
-    """All messages of a folder topic (or of one publish to it), as ``value`` strings."""
-    return spark.read.text(topic).select("value")
+    """All messages of a folder topic (or of one write to it), as ``value`` strings."""
+    return spark.read.parquet(topic).select("value")
 
 
 def export_json(posts: DataFrame, path: str) -> DataFrame:

@@ -31,6 +31,7 @@ from tickerlens.operators.speed import speed_quotes
 from tickerlens.sources.messages import encode_quotes
 from tickerlens.sources.payloads import flatten_statuses, live_quote_bars
 from tickerlens.sources.tables import KeyedTable
+from tickerlens.sources.topics import publish
 from tickerlens.streaming.sources import trigger_options
 
 STATUS_STATE = T.StructType([
@@ -102,7 +103,7 @@ def run_post_speed_layer(polls: DataFrame, load_tracked_users: Callable[[], Data
         tracked = tracked_only(batch, load_tracked_users()).persist()
         records = flatten_statuses(tracked)
         messages = records.select(F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"}).alias("value"))
-        messages.write.mode("overwrite").text(f"{post_topic}/publish=speed-posts-{batch_id}")
+        publish(messages, post_topic, name=f"speed-posts-{batch_id}")
         statuses.write_version(_status_maxima(tracked, day), batch_id)
         touched = tracked.select(F.col("user.id_str").alias("user_id")).distinct()
         known = statuses.read_versions(STATUS_STATE).join(touched, "user_id", "left_semi")
@@ -131,7 +132,7 @@ def run_quote_speed_layer(live: DataFrame, load_tracked_tickers: Callable[[], Da
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         tracked = tracked_quotes(batch, load_tracked_tickers()).persist()
-        encode_quotes(live_quote_bars(tracked)).write.mode("overwrite").text(f"{quote_topic}/publish=speed-quotes-{batch_id}")
+        publish(encode_quotes(live_quote_bars(tracked)), quote_topic, name=f"speed-quotes-{batch_id}")
         usable = tracked.filter(F.col("closeTime").isNotNull() & F.col("open").isNotNull() & F.col("close").isNotNull())
         landed = usable.groupBy(F.lower("symbol").alias("ticker")).agg(F.max("landed_at").alias("landed_at"))
         fresh = speed_quotes(tracked).join(landed, "ticker").select(*QUOTE_STATE.names)
