@@ -74,3 +74,12 @@ def test_ingest_into_orc_with_console_preview(spark, odd):
         q.awaitTermination()
     assert len(queries) == 3
     assert read_master(spark, f"{run}/posts", "posts", fmt="orc").count() > 0
+
+
+def test_command_line_runs_a_job(spark, odd):
+    from tickerlens.__main__ import available_jobs, main
+    assert {"weekly_quote_report", "refresh_batch_views", "ingest_posts", "track_users"} <= set(available_jobs())
+    out = new_run_folder(spark, "test_cli")
+    main(["posts_weekly", odd, "--out", out, "--as-of", "2025-03-03"], spark=spark)
+    from tickerlens.plans import jobs
+    assert spark.read.parquet(out).count() == jobs.posts_weekly(spark, odd).count()
