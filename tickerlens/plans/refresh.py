@@ -29,12 +29,9 @@ def refresh_views(posts: DataFrame, quotes: DataFrame, as_of: str | dt.date, roo
     ``scores`` may be the table kept by ``streaming.views.maintain_post_scores``; it then serves as
     the stored score view and no delivery is scored again.
     """
-    spark = posts.sparkSession
     views: dict[str, DataFrame] = {}
 
-    (P.normalize_posts(posts).hint("rebalance", "tweet_date")
-     .write.mode("overwrite").partitionBy("tweet_date").parquet(f"{root}/posts_normalized"))
-    norm_posts = spark.read.parquet(f"{root}/posts_normalized")
+    norm_posts = materialize_view(P.normalize_posts(posts), f"{root}/posts_normalized", partition_by=["tweet_date"])
     views["posts_normalized"] = norm_posts
     views["posts_alltime"] = materialize_view(P.engagement_per_author(norm_posts), f"{root}/posts_alltime")
     week_posts = norm_posts.filter(trailing_week("tweet_date", as_of))

@@ -1,7 +1,7 @@
 """Master tables, stored views and keyed tables on plain files.
 
 * Master tables are append-only and partitioned by day, so weekly views prune to seven partitions.
-* Stored views are replaced as a whole.
+* Stored views are replaced as a whole by committing a new snapshot; old snapshots are not deleted.
 * Keyed tables take upserts. Without a table format such as Delta at hand, each write lands in its
   own ``version=N`` folder and is then recorded in a small commit log; readers only look at
   committed versions, so a half-written version is never seen and a replayed write (same N)
@@ -49,14 +49,16 @@ def write_master(df: DataFrame, path: str, day_col: str, reset: bool = False, fm
     out.write.mode("overwrite" if reset else "append").partitionBy(day_col).format(fmt).save(path)
 
 
-def materialize_view(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace a stored view with ``df`` and return a reader over the stored copy.
+def materialize_view(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> DataFrame:
+    """Store ``df`` as the newest snapshot of the view at ``path`` and return a reader over it.
 
-    Reading back cuts the lineage: later views built on this one start from files, not from
-    a recomputation of everything upstream.
+    Each refresh is a new committed snapshot of a ``KeyedTable``; readers take the newest one, so
+    replacing a view never deletes files and a reader never sees a half-written view. Reading back
+    cuts the lineage: later views built on this one start from files, not from a recomputation.
     """
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    table = KeyedTable(df.sparkSession, path)
+    table.write_version(df, table.next_version(), partition_by)
+    return table.latest(df.schema)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -100,9 +102,12 @@ class KeyedTable:
         covers = [v for v, kind in self._commit_rows() if kind == "compacted"]
         return max(covers) if covers else None
 
-    def write_version(self, df: DataFrame, version: int) -> None:
+    def write_version(self, df: DataFrame, version: int, partition_by: Sequence[str] | None = None) -> None:
         """Write ``df`` as version ``version`` and commit it; rewriting the same version is idempotent."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{self.VERSION}={version}")
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{self.VERSION}={version}")
         self._commit(version, "version")
 
     def read_versions(self, schema: T.StructType, versions: Sequence[int] | None = None) -> DataFrame:
