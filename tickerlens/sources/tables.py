@@ -57,8 +57,9 @@ def materialize_view(df: DataFrame, path: str, partition_by: Sequence[str] | Non
     cuts the lineage: later views built on this one start from files, not from a recomputation.
     """
     table = KeyedTable(df.sparkSession, path)
-    table.write_version(df, table.next_version(), partition_by)
-    return table.latest(df.schema)
+    version = table.next_version()
+    table.write_version(df, version, partition_by)
+    return table.read_versions(df.schema, [version]).drop(KeyedTable.VERSION)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
@@ -93,7 +94,8 @@ class KeyedTable:
         return [] if log is None else [(r.version, r.kind) for r in log.distinct().collect()]
 
     def _commit(self, version: int, kind: str) -> None:
-        self.spark.createDataFrame([(version, kind)], self._COMMIT).write.mode("append").parquet(self.commits)
+        row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(kind).alias("kind"))
+        row.coalesce(1).write.mode("append").parquet(self.commits)
 
     def committed_versions(self) -> list[int]:
         return sorted({v for v, kind in self._commit_rows() if kind == "version"})
