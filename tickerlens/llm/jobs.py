@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.llm.line_templates import drop_recurring_lines
+from tickerlens.llm.mixing import mix_sources
 from tickerlens.llm.near_duplicates import near_duplicates
 from tickerlens.llm.quality import fit_quality, score_quality
+from tickerlens.llm.repeated_passages import remove_repeated_passages
 from tickerlens.llm.samples import fold
 from tickerlens.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -47,3 +50,26 @@ TOXIC = 0.3
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles: ``doc_id, n_shingles, component_id, kept``."""
     return near_duplicates(_table(spark, tables_dir, "documents"), percent=85).drop("text_hash")
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 or more words that occur again anywhere.
+
+    ``doc_id, n_words, n_removed, kept_sha256`` (of the words left, joined by single spaces), ``removed``.
+    """
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def documents_without_boilerplate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in ten or more documents: ``doc_id, text, n_lines, n_dropped``."""
+    return drop_recurring_lines(_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words a mix of the sources by weights 1, 2, 3 takes of every document.
+
+    ``doc_id, size, source_size, target, taken`` (sizes in words; the target is that of the document's source).
+    """
+    mix = mix_sources(_table(spark, tables_dir, "documents"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")

@@ -98,13 +98,14 @@ def links_in_block(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
                     percent: int = 80) -> DataFrame:
-    """One row per input row: ``id_col, text_hash, n_shingles, component_id, kept``.
+    """One row per input row: ``id_col, text_hash, n_shingles, component_id, kept, group_id``.
 
     Documents whose shingle sets share at least ``percent`` of their union are linked; ``component_id`` is the
     smallest id that links lead to, and ``kept`` marks the row that has it. A-Z count as a-z. Fewer words
     than ``shingle`` make one shingle of all. Null texts and texts without words have no shingles, are
     linked with nothing and are kept. Null ids count as larger than all others. Repeated rows share a
     component and are marked alike; ``text_hash`` tells rows with one id and different texts apart.
+    ``group_id`` numbers the groups (null without shingles).
     """
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -131,7 +132,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     out = joined.join(hot_joinable(smallest), "class", "left")
     component = F.when(F.col("class").isNull(), F.col("id")).otherwise(F.col("component_id"))
     return out.select(F.col("id").alias(id_col), "text_hash", "n_shingles", component.alias("component_id"),
-                      F.col("id").eqNullSafe(component).alias("kept"))
+                      F.col("id").eqNullSafe(component).alias("kept"), F.col("class").alias("group_id"))
+
+
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
+                            percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: the one with the smallest id.
+
+    Of rows that share that id, one stays. Rows whose text is null or has no word all stay.
+    """
+    groups = near_duplicates(docs, id_col, text_col, shingle, percent).where("group_id is not null")
+    first = groups.groupBy("group_id").agg(F.min(F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), "text_hash")).alias("first"))
+    chosen = first.select(F.col("first.id").alias("_id"), F.col("first.text_hash").alias("_hash"))
+    hashed = docs.withColumn("_text_hash", F.xxhash64(text_col))
+    has_word = F.coalesce(F.col(text_col), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    one = hashed.where(has_word).join(chosen, (F.col("_text_hash") == F.col("_hash")) & F.col(id_col).eqNullSafe(F.col("_id")))
+    return one.dropDuplicates([id_col, "_text_hash"]).select(docs.columns).unionByName(docs.where(~has_word))
 
 
 def set_id(shingles: np.ndarray) -> np.int64:
