@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.llm.exact_search import exact_top_k
 from tickerlens.llm.line_templates import drop_recurring_lines
 from tickerlens.llm.mixing import mix_sources
 from tickerlens.llm.near_duplicates import near_duplicates
 from tickerlens.llm.quality import fit_quality, score_quality
 from tickerlens.llm.repeated_passages import remove_repeated_passages
 from tickerlens.llm.samples import fold
+from tickerlens.llm.sharding import balanced_shards
 from tickerlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -73,3 +75,19 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     mix = mix_sources(_table(spark, tables_dir, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all others: ``query_id, rank, vec_id, score``."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, equal texts together.
+
+    ``doc_id, size, text_crc32, law, shard, slot, grown_shard``: the law that the shards keep is ``bytes``;
+    shards are not assigned by key, so ``grown_shard`` is null.
+    """
+    shards = balanced_shards(_table(spark, tables_dir, "documents"), shards=16)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
