@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.llm.decontamination import mark_leaks
 from tickerlens.llm.exact_search import exact_top_k
+from tickerlens.llm.licenses import scan_licenses
 from tickerlens.llm.line_templates import drop_recurring_lines
 from tickerlens.llm.mixing import mix_sources
 from tickerlens.llm.near_duplicates import near_duplicates
@@ -91,3 +93,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     shards = balanced_shards(_table(spark, tables_dir, "documents"), shards=16)
     return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items: one row for each pair, ``doc_id, item_id, matched_words``."""
+    marked = mark_leaks(_table(spark, tables_dir, "documents").select("doc_id", "text"), _table(spark, tables_dir, "benchmark"))
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", F.col("leak.item").alias("item_id"), F.col("leak.words").alias("matched_words"))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that documents declare: ``doc_id, license, dice, places``."""
+    return scan_licenses(_table(spark, tables_dir, "documents"))

@@ -12,7 +12,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.components import hot_joinable, stored
@@ -49,17 +49,12 @@ def combine(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[:n], np.array(parts[-1])
 
 
-def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``id_col, size, text_crc32, text_hash, shard, slot``.
+def _size(text: Column) -> Column:
+    return (F.octet_length(text) + 1).cast("long")
 
-    ``size`` is the UTF-8 length of the text and 1 for the row. Equal texts share a shard; null counts as the
-    empty text. ``slot`` numbers the rows of each shard from 0 without gaps. Repeated rows get a slot each.
-    A group with more than its share of all bytes makes its shard larger than the rest. Other columns are
-    ignored.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = stored(docs.select(F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"),
-                              F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash")), "sharding")
+
+def place_texts(rows: DataFrame, shards: int) -> DataFrame:
+    """``text_hash, shard`` for each distinct text of ``text_hash, size``."""
     groups = rows.groupBy("text_hash").agg(F.sum("size").alias("size"))
     count = groups.count()
     alone = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda i: F.when(i == 0, F.col("size")).otherwise(F.lit(0)).cast("long"))
@@ -81,8 +76,31 @@ def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
     for level in levels[1:]:
         above = level.select(F.col("node").alias("_node"), F.col("parent").alias("_parent"), "places")
         placed = placed.join(above, F.col("parent") == F.col("_node")).select("node", F.col("_parent").alias("parent"), F.col("places")[F.col("shard")].alias("shard"))
-    sharded = rows.join(hot_joinable(placed.select(F.col("node").alias("text_hash"), "shard")), "text_hash")
-    return with_slots(sharded, "shard", ["id", "text_hash"], rows.count()).withColumnRenamed("id", id_col)
+    return placed.select(F.col("node").alias("text_hash"), "shard")
+
+
+def add_shards(docs: DataFrame, shards: int = 16, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``shard``, such that shards have near-equal bytes; see ``balanced_shards``. A column ``shard`` is replaced."""
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    placed = stored(place_texts(docs.select(F.xxhash64(text).alias("text_hash"), _size(text).alias("size")), shards), "sharding")
+    hashed = docs.drop("shard").withColumn("_text_hash", F.xxhash64(text))
+    return hashed.join(hot_joinable(placed), F.col("_text_hash") == F.col("text_hash")).select(*hashed.drop("_text_hash").columns, "shard")
+
+
+def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: ``id_col, size, text_crc32, text_hash, shard, slot``.
+
+    ``size`` is the UTF-8 length of the text and 1 for the row. Equal texts share a shard; null counts as the
+    empty text. ``slot`` numbers the rows of each shard from 0 without gaps. Repeated rows get a slot each.
+    A group with more than its share of all bytes makes its shard larger than the rest. Other columns are
+    ignored.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    rows = stored(docs.select(F.col(id_col).alias("id"), _size(text).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                              F.xxhash64(text).alias("text_hash")), "sharding")
+    sharded = rows.join(hot_joinable(place_texts(rows, shards)), "text_hash")
+    numbered = with_slots(sharded, "shard", ["id", "text_hash"], rows.count())
+    return numbered.select(F.col("id").alias(id_col), "size", "text_crc32", "text_hash", "shard", "slot")
 
 
 def with_slots(rows: DataFrame, shard_col: str, order: list[str], count: int) -> DataFrame:
