@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = connected_components(_candidates(sketches), "set_id", "center")
     links = _confirmed_links(rows, sketches, clusters, shingle, percent)
     classes = connected_components(links, "a", "b")
-    joined = sketches.drop("bands").join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
+    joined = sketches.drop("bands").join(hot_joinable(classes.withColumnRenamed("node", "set_id")), "set_id", "left")
     joined = joined.withColumn("class", F.coalesce("component", "set_id"))
     smallest = joined.where(F.col("class").isNotNull()).groupBy("class").agg(F.min("id").alias("component_id"))
     out = joined.join(hot_joinable(smallest), "class", "left")

@@ -84,7 +84,9 @@ def add_shards(docs: DataFrame, shards: int = 16, text_col: str = "text") -> Dat
     text = F.coalesce(F.col(text_col), F.lit(""))
     placed = stored(place_texts(docs.select(F.xxhash64(text).alias("text_hash"), _size(text).alias("size")), shards), "sharding")
     hashed = docs.drop("shard").withColumn("_text_hash", F.xxhash64(text))
-    return hashed.join(hot_joinable(placed), F.col("_text_hash") == F.col("text_hash")).select(*hashed.drop("_text_hash").columns, "shard")
+    placed = placed.select(F.col("text_hash").alias("_placed_hash"), F.col("shard").alias("_shard"))
+    joined = hashed.join(hot_joinable(placed), F.col("_text_hash") == F.col("_placed_hash"))
+    return joined.withColumn("shard", F.col("_shard")).drop("_text_hash", "_placed_hash", "_shard")
 
 
 def balanced_shards(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
