@@ -9,14 +9,25 @@ from pyspark.sql import Column, functions as F
 MISSING = "N/A"
 
 
+def _decimals(x: Column, places: int) -> Column:
+    """``x`` with ``places`` decimals and no separators.
+
+    ``format_number`` takes half a unit of the last place for a tie and shows 0, but as a double it lies just above one.
+    """
+    half = F.lit(0.5 * 10.0**-places) if places else F.lit(None).cast("double")
+    unit = F.lit(f"{10.0**-places:.{places}f}")
+    text = F.regexp_replace(F.format_number(x, places), ",", "")
+    return F.when(x == half, unit).when(x == -half, F.concat(F.lit("-"), unit)).otherwise(text)
+
+
 def round_half_even(x: Column, places: int) -> Column:
     """Round to ``places`` decimals, half to even on the binary value."""
-    return F.regexp_replace(F.format_number(x, places), ",", "").cast("double")
+    return _decimals(x, places).cast("double")
 
 
 def fixed(x: Column, places: int) -> Column:
     """Exactly ``places`` decimals, no thousands separators; NULL shows ``N/A``."""
-    return F.coalesce(F.regexp_replace(F.format_number(x, places), ",", ""), F.lit(MISSING))
+    return F.coalesce(_decimals(x, places), F.lit(MISSING))
 
 
 def whole_with_commas(x: Column) -> Column:

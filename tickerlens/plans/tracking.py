@@ -41,6 +41,12 @@ def _cells_so_far(spark: SparkSession, cells: DataFrame, cells_path: str) -> Dat
     return cells if added is None else cells.unionByName(added)
 
 
+def _registry_so_far(spark: SparkSession, registry: DataFrame, registry_path: str) -> DataFrame:
+    """The registry plus the rows that earlier runs accepted into ``registry_path``."""
+    added = read_if_present(spark, registry_path, registry.schema)
+    return registry if added is None else registry.unionByName(added).distinct()
+
+
 def _admit(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, run: str, registry_path: str,
            cells_path: str, seeds_of) -> DataFrame:
     accepted.write.mode("overwrite").parquet(f"{run}/accepted")
@@ -61,7 +67,7 @@ def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | Non
     run = new_run_folder(spark, "track_tickers")
     registry_path, cells_path = registry_path or f"{run}/tracked_tickers", cells_path or f"{run}/serving_cells"
     requests = read_table(spark, tables_dir, "track_requests")
-    registry = read_table(spark, tables_dir, "tracked_tickers")
+    registry = _registry_so_far(spark, read_table(spark, tables_dir, "tracked_tickers"), registry_path)
     cells = _cells_so_far(spark, read_table(spark, tables_dir, "serving_cells"), cells_path)
     accepted, rejected = admit_tickers(requests, registry)
     no_users = spark.createDataFrame([], "user_id string")
@@ -76,7 +82,7 @@ def track_users(spark: SparkSession, tables_dir: str, registry_path: str | None
     run = new_run_folder(spark, "track_users")
     registry_path, cells_path = registry_path or f"{run}/tracked_users", cells_path or f"{run}/serving_cells"
     requests = read_table(spark, tables_dir, "track_requests")
-    registry = read_table(spark, tables_dir, "tracked_users")
+    registry = _registry_so_far(spark, read_table(spark, tables_dir, "tracked_users"), registry_path)
     directory = read_table(spark, tables_dir, "user_directory")
     cells = _cells_so_far(spark, read_table(spark, tables_dir, "serving_cells"), cells_path)
     accepted, rejected = admit_users(requests, registry, directory)

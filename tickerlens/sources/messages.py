@@ -30,8 +30,10 @@ def _parsed(value: Column, schema: T.StructType) -> Column:
 
 
 def _is_object_text(value: Column) -> Column:
-    trimmed = F.trim(value)
-    return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}"))
+    """Exactly one JSON object, with JSON white space around it at most."""
+    trimmed = F.btrim(value, F.lit(" \t\r\n"))
+    alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")) == 1
+    return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")) & alone
 
 
 def _post_ok(value: Column, parsed: Column) -> Column:

@@ -10,6 +10,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -81,36 +82,49 @@ class KeyedTable:
     """
 
     VERSION = "version"
-    _COMMIT = T.StructType([T.StructField("version", T.LongType()), T.StructField("kind", T.StringType())])
+    _COMMIT = T.StructType([T.StructField("version", T.LongType()), T.StructField("kind", T.StringType()),
+                            T.StructField("folder", T.StringType())])
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self.commits = f"{self.path}/_commits"
 
-    def _commit_rows(self) -> list[tuple[int, str]]:
+    def _commit_rows(self) -> list[tuple[int, str, str]]:
         """The commit log (a handful of metadata rows, never table data); empty before the first commit."""
         log = read_if_present(self.spark, self.commits, self._COMMIT)
-        return [] if log is None else [(r.version, r.kind) for r in log.distinct().collect()]
+        return [] if log is None else [(r.version, r.kind, r.folder) for r in log.distinct().collect()]
 
-    def _commit(self, version: int, kind: str) -> None:
-        row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(kind).alias("kind"))
+    def _commit(self, version: int, kind: str, folder: str) -> None:
+        row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(kind).alias("kind"),
+                                         F.lit(folder).alias("folder"))
         row.coalesce(1).write.mode("append").parquet(self.commits)
 
     def committed_versions(self) -> list[int]:
-        return sorted({v for v, kind in self._commit_rows() if kind == "version"})
+        return sorted(self._folders("version"))
 
     def compacted_up_to(self) -> int | None:
-        covers = [v for v, kind in self._commit_rows() if kind == "compacted"]
-        return max(covers) if covers else None
+        return max(self._folders("compacted"), default=None)
+
+    def _folders(self, kind: str) -> dict[int, str]:
+        """The committed folder of each version; logs without folder names used one folder per version."""
+        plain = {"version": self.VERSION, "compacted": "compacted"}[kind]
+        return {v: folder or f"{plain}={v}" for v, k, folder in self._commit_rows() if k == kind}
 
     def write_version(self, df: DataFrame, version: int, partition_by: Sequence[str] | None = None) -> None:
-        """Write ``df`` as version ``version`` and commit it; rewriting the same version is idempotent."""
-        writer = df.write.mode("overwrite")
+        """Write ``df`` to a fresh folder and commit it as version ``version``.
+
+        A version that is already committed stays as it is, so a replayed batch changes nothing and no
+        folder is ever written while it may be read.
+        """
+        if version in self._folders("version"):
+            return
+        writer = df.write
         if partition_by:
-            writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{self.VERSION}={version}")
-        self._commit(version, "version")
+            writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        folder = f"attempt=a{uuid.uuid4().hex[:12]}/{self.VERSION}={version}"
+        writer.parquet(f"{self.path}/{folder}")
+        self._commit(version, "version", folder)
 
     def read_versions(self, schema: T.StructType, versions: Sequence[int] | None = None) -> DataFrame:
         """Rows of the given committed versions (default: the compacted snapshot and all later
@@ -119,12 +133,12 @@ class KeyedTable:
         base = None if versions is not None else self.compacted_up_to()
         if versions is None:
             versions = [v for v in self.committed_versions() if base is None or v > base]
-        parts = []
+        parts, folders = [], self._folders("version")
         if versions:
             parts.append(self.spark.read.schema(full).option("basePath", self.path).parquet(
-                *[f"{self.path}/{self.VERSION}={v}" for v in versions]))
+                *[f"{self.path}/{folders[v]}" for v in versions]))
         if base is not None:
-            snapshot = self.spark.read.schema(schema).parquet(f"{self.path}/compacted={base}")
+            snapshot = self.spark.read.schema(schema).parquet(f"{self.path}/{self._folders('compacted')[base]}")
             parts.append(snapshot.withColumn(self.VERSION, F.lit(base).cast("long")))
         if not parts:
             return self.spark.createDataFrame([], full)
@@ -137,12 +151,13 @@ class KeyedTable:
         """Replace everything committed so far by ``fold(rows)``, a frame of the same schema that
         readers treat exactly as the versions it replaces (e.g. the latest rows per key)."""
         versions = self.committed_versions()
-        if not versions:
+        if not versions or versions[-1] == self.compacted_up_to():
             return
         covers = versions[-1]
         rows = self.read_versions(schema)
-        fold(rows).select(*schema.names).write.mode("overwrite").parquet(f"{self.path}/compacted={covers}")
-        self._commit(covers, "compacted")
+        folder = f"snapshot-{uuid.uuid4().hex[:12]}"
+        fold(rows).select(*schema.names).write.parquet(f"{self.path}/{folder}")
+        self._commit(covers, "compacted", folder)
 
     def latest(self, schema: T.StructType) -> DataFrame:
         """The newest committed version as a complete snapshot."""

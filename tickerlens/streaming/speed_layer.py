@@ -57,7 +57,7 @@ def _status_maxima(polls: DataFrame, as_of: dt.date) -> DataFrame:
 
 def _rollup_statuses(states: DataFrame, day: dt.date) -> DataFrame:
     """Per author: statuses of ``day`` deduplicated over all polls, with summed maxima."""
-    statuses = (states.groupBy("day", "id_str", "user_id")
+    statuses = (states.filter(F.col("day") == F.lit(day)).groupBy("day", "id_str", "user_id")
                 .agg(F.max("retweets").alias("retweets"), F.max("favorited").alias("favorited")))
     return (statuses.groupBy("user_id")
             .agg(F.count(F.lit(1)).alias("count_tweets"), F.sum("retweets").alias("sum_retweets"),
