@@ -1,7 +1,8 @@
--- Weekly batch rows plus all speed rows: sums add, larger high, smaller low.
+-- Weekly batch rows plus all speed rows: sums add, larger high, smaller low; the speed change becomes a fraction.
 WITH rows AS {{read_serving_cells}},
 b AS (SELECT * FROM rows WHERE store = 'batch_quotes' AND horizon = 'weekly'),
-s AS (SELECT * FROM rows WHERE store = 'speed_quotes' AND horizon = 'weekly')
+s AS (SELECT * REPLACE (sum_day_change / nullif(sum_day_open, 0) AS sum_day_change) FROM rows
+      WHERE store = 'speed_quotes' AND horizon = 'weekly')
 SELECT coalesce(b.key, s.key) AS ticker,
        CASE WHEN b.count_trading_days IS NULL AND s.count_trading_days IS NULL THEN NULL
             ELSE coalesce(b.count_trading_days, 0) + coalesce(s.count_trading_days, 0) END AS count_trading_days,

@@ -1,18 +1,16 @@
 """Quote views: latest version of each daily bar and mergeable per-ticker statistics.
 
 A bar's version is ``received``. Per (ticker, trading_day) every row with the greatest ``received``
-survives, ties included: the greatest version per bar is found by a partial aggregate (one row per
-bar and task crosses the shuffle), and the rows holding it are kept by a semi join. The join side is
-one row per bar, so Spark broadcasts it when small and otherwise splits a hot bar's rows over tasks;
-a window would instead rank every row of a bar in one task. Statistics are kept as sums, extremes
-and a count, never averages, so weeks and layers merge by addition.
+survives, ties included. The rank filter is applied once before the shuffle, so each task sends only
+the newest rows that it has of a bar, and the master is read once. Statistics are kept as sums,
+extremes and a count, never averages, so weeks and layers merge by addition.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tickerlens.functions.dates import as_date, five_years_back, trailing_week
 
@@ -31,15 +29,19 @@ def quote_daily_returns(quotes: DataFrame) -> DataFrame:
 
 def keep_latest_versions(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
     """The rows holding the greatest ``version`` of their key, ties all kept (keys and version non-null)."""
-    latest = rows.groupBy(*keys).agg(F.max(version).alias(version))
-    return rows.join(latest, [*keys, version], "left_semi")
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return rows.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank")
+
+
+def usable_bars(quotes: DataFrame) -> DataFrame:
+    """Bars with a ticker, a day and a version."""
+    return quotes.filter(F.col("ticker").isNotNull() & F.col("trading_day").isNotNull()
+                         & F.col("received").isNotNull())
 
 
 def normalize_quotes(quotes: DataFrame) -> DataFrame:
     """The latest version(s) of each (ticker, trading_day), with ``day_change``; ties all survive."""
-    usable = quotes.filter(F.col("ticker").isNotNull() & F.col("trading_day").isNotNull()
-                           & F.col("received").isNotNull())
-    latest = keep_latest_versions(usable, BAR_KEY, "received")
+    latest = keep_latest_versions(usable_bars(quotes), BAR_KEY, "received")
     return latest.select("ticker", "trading_day", "received", "day_open", "day_high", "day_low", "day_close",
                          day_change().alias("day_change"), "day_volume")
 
@@ -62,7 +64,7 @@ def quotes_alltime(quotes: DataFrame) -> DataFrame:
 
 def quotes_weekly(quotes: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Statistics over the trailing week. The day is part of the version key, so the week filter
-    runs before the latest-version window and prunes the scan."""
+    runs before the versions are ranked and prunes the scan."""
     return quote_statistics(normalize_quotes(quotes.filter(trailing_week("trading_day", as_of))))
 
 
@@ -74,6 +76,30 @@ def quotes_history_range(quotes: DataFrame, as_of: str | dt.date) -> DataFrame:
 
 def distinct_quote_tickers(quotes: DataFrame) -> DataFrame:
     """Tickers with at least one usable bar (non-null ticker, day and version)."""
-    usable = quotes.filter(F.col("ticker").isNotNull() & F.col("trading_day").isNotNull()
-                           & F.col("received").isNotNull())
-    return usable.select("ticker").distinct()
+    return usable_bars(quotes).select("ticker").distinct()
+
+
+def quote_history_gaps(tickers: DataFrame, quotes: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """The runs of market days that each of ``tickers`` lacks in the five years up to ``as_of``.
+
+    A market day is one on which any ticker has a usable bar. Market days are numbered, and wherever
+    two neighbouring bars of a ticker are more than one number apart, the days between them are a gap.
+    The days just outside the five years count as present for every ticker, which bounds the outer gaps.
+    """
+    bars = usable_bars(quotes_history_range(quotes, as_of)).select("ticker", "trading_day")
+    tracked = tickers.select("ticker").distinct()
+    end = F.lit(as_date(as_of))
+    outside = F.array(F.date_sub(five_years_back(end), 1), F.date_add(end, 1))
+    present = bars.join(tracked, "ticker", "left_semi").distinct().unionByName(
+        tracked.select("ticker", F.explode(outside).alias("trading_day")))
+    # One row per day of five years at most, so a window over all of them is small.
+    days = (bars.select("trading_day").unionByName(present.select("trading_day")).distinct()
+            .withColumn("day_no", F.row_number().over(Window.orderBy("trading_day"))))
+    before = F.lag("day_no").over(Window.partitionBy("ticker").orderBy("day_no"))
+    gaps = (present.join(days, "trading_day").withColumn("before", before)
+            .filter(F.col("day_no") - F.col("before") > 1)
+            .select("ticker", (F.col("before") + 1).alias("from_no"), (F.col("day_no") - 1).alias("to_no")))
+    first_day = days.select(F.col("day_no").alias("from_no"), F.col("trading_day").alias("first_day"))
+    last_day = days.select(F.col("day_no").alias("to_no"), F.col("trading_day").alias("last_day"))
+    return gaps.join(first_day, "from_no").join(last_day, "to_no").select(
+        "ticker", "first_day", "last_day", (F.col("to_no") - F.col("from_no") + 1).cast("long").alias("missing_days"))

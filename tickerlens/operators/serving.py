@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tickerlens.functions.dates import as_date
 from tickerlens.functions.display import fixed, round_half_even, safe_ratio, whole_with_commas
 from tickerlens.schemas import POST_MEASURES, QUOTE_MEASURES
-from tickerlens.sources.serving import decoded_cells, number, serving_rows
+from tickerlens.sources.serving import cells_as_text, number, serving_rows
 from tickerlens.sources.tables import null_safe_join
 
 POST_SUMS = ["count_tweets", "sum_retweets", "sum_favorited"]
@@ -68,22 +68,40 @@ def merge_quote_rows(batch: DataFrame, speed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- merges over the serving store
 
-def merge_post_layers(serving: DataFrame, as_of: str | dt.date) -> DataFrame:
-    """Weekly batch rows plus speed rows that cover exactly ``as_of``; dates dropped."""
+def _covers(as_of: str | dt.date) -> Column:
+    """Whether a speed post row covers ``as_of`` and no other day; false when a date is missing."""
     day = F.lit(as_date(as_of))
+    return F.coalesce((F.col("min_date") == day) & (F.col("max_date") == day), F.lit(False))
+
+
+def stored_post_rows(serving: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """``merge_post_rows`` of the stored batch rows and the stored speed rows that cover exactly ``as_of``."""
     batch = serving_rows(serving, "batch_posts").withColumnRenamed("key", "user_id")
-    speed = (serving_rows(serving, "speed_posts")
-             .filter((F.col("min_date") == day) & (F.col("max_date") == day)).withColumnRenamed("key", "user_id"))
-    merged = merge_post_rows(batch, speed)
-    return merged.select("user_id", *[F.col(c).cast("double").alias(c) for c in POST_SUMS],
-                         F.col("sum_sentiment").cast("double"))
+    speed = serving_rows(serving, "speed_posts").filter(_covers(as_of)).withColumnRenamed("key", "user_id")
+    return merge_post_rows(batch, speed)
+
+
+def speed_rows_out_of_day(serving: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """The stored speed post rows that ``stored_post_rows`` leaves out, such as those of an earlier day."""
+    stale = serving_rows(serving, "speed_posts").filter(~_covers(as_of))
+    return stale.select(F.col("key").alias("user_id"), "pending", "min_date", "max_date", *POST_SUMS)
+
+
+def merge_post_layers(serving: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Weekly batch rows plus speed rows that cover exactly ``as_of``; dates dropped."""
+    return stored_post_rows(serving, as_of).select("user_id", *POST_SUMS, "sum_sentiment")
 
 
 def merge_quote_layers(serving: DataFrame) -> DataFrame:
-    """Weekly batch rows plus every speed row (stored speed rows carry no day)."""
+    """Weekly batch rows plus every speed row (stored speed rows carry no day).
+
+    Batch rows add up changes as fractions of the open, stored speed rows hold the day's change in
+    price units; it is turned into a fraction here.
+    """
     batch = serving_rows(serving, "batch_quotes").withColumnRenamed("key", "ticker")
     speed = serving_rows(serving, "speed_quotes").withColumnRenamed("key", "ticker")
-    return merge_quote_rows(batch, speed)
+    fraction = safe_ratio(F.col("sum_day_change"), F.col("sum_day_open"))
+    return merge_quote_rows(batch, speed.withColumn("sum_day_change", fraction))
 
 
 def _merge_cells_compat(cells: DataFrame, batch_store: str, speed_store: str, measures: list[str],
@@ -91,13 +109,14 @@ def _merge_cells_compat(cells: DataFrame, batch_store: str, speed_store: str, me
     """The original dashboard merge, computed from cells in one aggregation per key.
 
     The row takes its qualifiers from its batch cells if it has any, else from its speed cells;
-    each such weekly qualifier is batch + speed with anything non-numeric counting 0.
+    each such weekly qualifier is batch + speed with anything non-numeric counting 0. A key none of
+    whose cells can be decoded keeps its row, without measures.
     """
-    d = decoded_cells(cells).filter(F.col("store").isin(batch_store, speed_store))
+    d = cells_as_text(cells).filter(F.col("store").isin(batch_store, speed_store))
     is_b = F.col("store") == batch_store
     weekly = F.col("horizon") == "weekly"
     num0 = F.coalesce(number(F.col("value")), F.lit(0.0))
-    aggs = [F.bool_or(is_b).alias("_has_batch")]
+    aggs = [F.bool_or(is_b & F.col("value").isNotNull()).alias("_has_batch")]
     for m in measures:
         hit = weekly & (F.col("qualifier") == m)
         aggs += [F.bool_or(is_b & hit).alias(f"_bq_{m}"), F.bool_or(~is_b & hit).alias(f"_sq_{m}"),
@@ -159,8 +178,6 @@ def weekly_quote_report(merged: DataFrame) -> DataFrame:
         whole_with_commas(avg("sum_day_volume")).alias("avg_day_volume"))
 
 
-
-
 # ---------------------------------------------------------------- keyed upsert of serving rows
 
 def upsert_rows(current: DataFrame, updates: DataFrame, key: str, measures: list[str]) -> DataFrame:

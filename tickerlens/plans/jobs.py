@@ -92,6 +92,11 @@ def distinct_quote_tickers(spark, tables_dir):
     return Q.distinct_quote_tickers(_t(spark, tables_dir, "quotes"))
 
 
+def quote_history_gaps(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Runs of market days missing from tracked tickers' five-year histories, to be backfilled."""
+    return Q.quote_history_gaps(_t(spark, tables_dir, "tracked_tickers"), _t(spark, tables_dir, "quotes"), as_of)
+
+
 # ------------------------------------------------------------------ sentiment
 
 def clean_post_text(spark, tables_dir):
@@ -143,8 +148,8 @@ def sentiment_returns(spark, tables_dir):
 def sentiment_returns_selected(spark, tables_dir, user_ids: Sequence[str] = DEFAULT_USERS,
                                tickers: Sequence[str] = DEFAULT_TICKERS):
     """The pairs of chosen authors and tickers. The selection is applied to each side before the
-    pairing; Catalyst pushes the author filter through the daily roll-up and the dedup down to the
-    post scan, and the ticker filter through the latest-version window to the quote scan."""
+    pairing, and Catalyst pushes the ticker filter through the ranking of versions to the quote scan.
+    A post's score spans deliveries of any author, so scoring still reads all posts."""
     posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")
     daily = S.daily_sentiment(S.scored_posts(posts)).filter(F.col("user_id").isin(list(user_ids)))
     bars = Q.normalize_quotes(quotes).filter(F.col("ticker").isin(list(tickers)))
@@ -156,6 +161,12 @@ def sentiment_regression(spark, tables_dir):
     return pairs.sentiment_regression(sentiment_returns(spark, tables_dir))
 
 
+def sentiment_leads_returns(spark, tables_dir):
+    """Per ticker, how well the mood of all posts since its last trading day foretells its next return."""
+    posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")
+    return pairs.sentiment_leads_returns(S.scored_posts(posts), Q.normalize_quotes(quotes))
+
+
 # ------------------------------------------------------------------ batch serving and reports
 
 def _batch_post_rows(spark, tables_dir, as_of):
@@ -212,6 +223,22 @@ def weekly_post_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return V.weekly_post_report(V.merge_post_rows(batch, speed), _t(spark, tables_dir, "user_directory"))
 
 
+def stored_post_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """The weekly author dashboard from the stored batch and speed rows; the masters are not read."""
+    merged = V.stored_post_rows(SV.read_serving(_t(spark, tables_dir, "serving_cells")), as_of)
+    return V.weekly_post_report(merged, _t(spark, tables_dir, "user_directory"))
+
+
+def stored_quote_report(spark, tables_dir):
+    """The weekly ticker dashboard from the stored batch and speed rows; the masters are not read."""
+    return V.weekly_quote_report(merge_quote_layers(spark, tables_dir))
+
+
+def speed_rows_out_of_day(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    """Stored speed post rows that are not of ``as_of`` alone and so are missing from its dashboard."""
+    return V.speed_rows_out_of_day(SV.read_serving(_t(spark, tables_dir, "serving_cells")), as_of)
+
+
 def weekly_post_report_compat(spark, tables_dir):
     """The weekly author dashboard from the serving store, as originally computed."""
     merged = V.merge_post_layers_compat(_t(spark, tables_dir, "serving_cells"))
@@ -328,6 +355,11 @@ def export_posts_json(spark, tables_dir, path: str | None = None):
     return topics.export_json(_t(spark, tables_dir, "posts"), path or new_run_folder(spark, "posts_json"))
 
 
+def export_quotes_json(spark, tables_dir, path: str | None = None):
+    """The quote master written as JSON Lines, one folder per ticker; returns lines per folder."""
+    return topics.export_quotes_json(_t(spark, tables_dir, "quotes"), path or new_run_folder(spark, "quotes_json"))
+
+
 # ------------------------------------------------------------------ registry
 
 def list_tracked_users(spark, tables_dir):

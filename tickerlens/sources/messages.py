@@ -8,6 +8,8 @@ ignored; a day that is not strict ``yyyy-MM-dd`` gives a NULL day and the row is
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from tickerlens.functions.dates import strict_iso_date
@@ -111,13 +113,14 @@ def _unquote_specials(json_text: Column, fields: list[str]) -> Column:
     return out
 
 
-def encode_posts(posts: DataFrame) -> DataFrame:
-    """One JSON message per master row, every wire key present (NULL written as JSON null)."""
-    return posts.select(F.to_json(post_wire_struct(posts), _WRITE_OPTIONS).alias("value"))
+def encode_posts(posts: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """One JSON message per master row, every wire key present (NULL written as JSON null), and the columns to ``keep``."""
+    return posts.select(F.to_json(post_wire_struct(posts), _WRITE_OPTIONS).alias("value"), *keep)
 
 
-def encode_quotes(quotes: DataFrame) -> DataFrame:
+def encode_quotes(quotes: DataFrame, keep: Sequence[Column] = ()) -> DataFrame:
+    """As ``encode_posts``, for daily bars."""
     raw = F.to_json(quote_wire_struct(quotes), _WRITE_OPTIONS)
-    return quotes.select(_unquote_specials(raw, _PRICE_FIELDS).alias("value"))
+    return quotes.select(_unquote_specials(raw, _PRICE_FIELDS).alias("value"), *keep)
 
 

@@ -22,18 +22,28 @@ def number(text: Column) -> Column:
     return F.when(text.rlike(NUMBER), text.cast("double"))
 
 
-def decoded_cells(cells: DataFrame) -> DataFrame:
-    """Cells whose key, name and value are valid UTF-8, as text: store, key, horizon, qualifier, value."""
+def cells_as_text(cells: DataFrame) -> DataFrame:
+    """Cells with a valid UTF-8 key as text: store, key, horizon, qualifier, value.
+
+    A cell whose name or value is not valid UTF-8 keeps its key only; all else is NULL.
+    """
     as_text = cells.select("store", F.col("row_key").cast("string").alias("key"),
                            F.col("cell").cast("string").alias("cell"), F.col("value").cast("string").alias("value"))
-    valid = as_text.filter(F.is_valid_utf8("key") & F.is_valid_utf8("cell") & F.is_valid_utf8("value"))
-    return valid.select(
+    valid = F.is_valid_utf8("cell") & F.is_valid_utf8("value")
+    named = as_text.filter(F.is_valid_utf8("key")).select(
+        "store", "key", F.when(valid, F.col("cell")).alias("cell"), F.when(valid, F.col("value")).alias("value"))
+    return named.select(
         "store", "key",
         F.substring_index("cell", ":", 1).alias("horizon"),
         F.when(F.instr("cell", ":") > 0, F.expr("substr(cell, instr(cell, ':') + 1)")).alias("qualifier"),
         "value")
 
 
+def decoded_cells(cells: DataFrame) -> DataFrame:
+    """Cells whose key, name and value are valid UTF-8, as text: store, key, horizon, qualifier, value."""
+    return cells_as_text(cells).filter(F.col("value").isNotNull())
+
+
 def read_serving(cells: DataFrame) -> DataFrame:
     """One typed row per (store, key, horizon) with at least one decodable cell.
 

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickerlens.sources.messages import post_wire_struct
+from tickerlens.sources.messages import encode_posts, encode_quotes
 
 
 def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None, name: str | None = None) -> str | None:
@@ -38,18 +38,33 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     return spark.read.parquet(topic).select("value")
 
 
+def _write_lines(lines: DataFrame, folder_col: str, path: str) -> None:
+    """Write ``value`` as text lines, one folder per ``folder_col``.
+
+    Only the folders present in ``lines`` are replaced (dynamic partition overwrite); rows with a NULL
+    or empty key share the default-partition folder. The ``rebalance`` hint lets adaptive execution
+    split a frequent key's rows over several files and pack rare keys together, so the job is neither
+    one task nor a flood of files.
+    """
+    (lines.hint("rebalance", folder_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(folder_col).text(path))
+
+
 def export_json(posts: DataFrame, path: str) -> DataFrame:
     """Write posts as JSON Lines, one folder per author, and return ``(user_id, records)`` per folder.
 
-    Only the folders of authors present in ``posts`` are replaced (dynamic partition overwrite);
-    rows with a NULL author share the default-partition folder. The ``rebalance`` hint lets adaptive
-    execution spread the write over tasks by author, splitting a prolific author's rows over several
-    files and packing small authors together, so the job is neither one task nor a flood of files.
     Each input row becomes one line, so the per-folder line counts are counted from the input (one
     pruned column) instead of listing and re-reading everything that was written.
     """
-    lines = posts.select(F.to_json(post_wire_struct(posts), {"ignoreNullFields": "false"}).alias("value"),
-                         F.col("user_id").alias("author"))
-    (lines.hint("rebalance", "author").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("author").text(path))
+    _write_lines(encode_posts(posts, keep=[F.col("user_id").alias("author")]), "author", path)
     return posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("records"))
+
+
+def export_quotes_json(quotes: DataFrame, path: str) -> DataFrame:
+    """Write daily bars as JSON Lines, one folder per ticker, and return ``(ticker, records)`` per folder.
+
+    Tickers are compared as they are, case included; those that are NULL or empty share a folder.
+    """
+    known = F.when(F.col("ticker") != "", F.col("ticker"))
+    _write_lines(encode_quotes(quotes, keep=[known.alias("symbol")]), "symbol", path)
+    return quotes.groupBy(known.alias("ticker")).agg(F.count(F.lit(1)).alias("records"))
