@@ -1,11 +1,19 @@
 """Repeated runs change nothing: versions, compaction, admission. Messages here are made up for the test."""
 
+import datetime as dt
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tickerlens.functions.display import fixed, round_half_even
-from tickerlens.plans.tracking import track_tickers, track_users
+from tickerlens.schemas import STATUS_POLL
+from tickerlens.plans.tracking import seed_pending, track_tickers, track_users
 from tickerlens.sources.messages import classify_post_messages
+from tickerlens.sources.serving import read_serving
 from tickerlens.sources.tables import KeyedTable
+from tickerlens.sources.topics import publish, read_topic
+from tickerlens.streaming.sources import table_stream
+from tickerlens.streaming.speed_layer import read_post_speed_rows, run_post_speed_layer
 
 
 def test_compacting_twice_and_replaying_keep_all_rows(spark, tmp_path):
@@ -19,6 +27,39 @@ def test_compacting_twice_and_replaying_keep_all_rows(spark, tmp_path):
         assert sorted(r.id for r in table.read_versions(rows.schema).collect()) == list(range(10))
 
 
+def test_a_long_history_of_commits_is_not_read_again(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"))
+    rows = spark.range(1)
+    for version in range(6):
+        table.write_version(rows, version)
+        table.compact_when_due(version, 2, rows.schema, lambda df: df)
+    assert len(table._commit_rows()) == 2 and table.next_version() == 6
+    assert table.read_versions(rows.schema).count() == 6
+
+
+def test_a_replayed_publish_adds_no_messages(spark, tmp_path):
+    values = spark.range(3).select(F.col("id").cast("string").alias("value"))
+    first = publish(values, str(tmp_path), name="batch-0")
+    files = {p.name for p in Path(first).glob("part-*")}
+    assert publish(values, str(tmp_path), name="batch-0") == first
+    assert {p.name for p in Path(first).glob("part-*")} == files
+
+
+def test_speed_rows_of_a_second_day_count_that_day_only(spark, tmp_path):
+    utc, user = dt.timezone.utc, [("7", "Bob")]
+    users = spark.createDataFrame(user, "user_id string, username string")
+    statuses, served = KeyedTable(spark, f"{tmp_path}/statuses"), KeyedTable(spark, f"{tmp_path}/rows")
+    for day, ids in ((1, ["a", "b"]), (2, ["c"])):
+        at = dt.datetime(2025, 3, day, 12, tzinfo=utc)
+        polls = spark.createDataFrame([(at, at, i, "x", 1, 2, user[0]) for i in ids], STATUS_POLL)
+        polls.write.mode("append").parquet(f"{tmp_path}/polls")
+        run_post_speed_layer(table_stream(spark, f"{tmp_path}/polls", STATUS_POLL), lambda: users, f"{tmp_path}/topic",
+                             statuses, served, f"{tmp_path}/checkpoint", at.date(), trigger_seconds=None).awaitTermination()
+        assert [r.count_tweets for r in read_post_speed_rows(served, at.date()).collect()] == [len(ids)]
+    assert read_post_speed_rows(served, "2025-03-01").count() == 0
+    assert read_topic(spark, f"{tmp_path}/topic").count() == 3
+
+
 def test_a_second_admission_accepts_nothing(spark, sf001, tmp_path):
     for job in (track_tickers, track_users):
         paths = {"registry_path": f"{tmp_path}/{job.__name__}", "cells_path": f"{tmp_path}/cells-{job.__name__}"}
@@ -26,6 +67,15 @@ def test_a_second_admission_accepts_nothing(spark, sf001, tmp_path):
         assert job(spark, sf001, **paths).count() == 0
 
 
+def test_seeds_are_inserted_once(spark, sf001, tmp_path):
+    cells = f"{tmp_path}/cells"
+    seeds = seed_pending(spark, sf001, cells_path=cells)
+    inserted = read_serving(spark.read.parquet(cells))
+    assert seeds.count() == inserted.count() > 0
+    assert inserted.filter("NOT pending").count() == 0
+    assert seed_pending(spark, sf001, cells_path=cells).count() == 0
+
+
 def test_only_a_single_object_is_a_message(spark):
     one = '{"id_str": "1", "text": "a"}'
     values = [one, f"\t{one}\n", one + one, one + " junk}", f"{one}, {one}"]

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tickerlens.functions.dates import as_date, five_years_back, trailing_week
+from tickerlens.sources.tables import newest_rows
 
 BAR_KEY = ["ticker", "trading_day"]
 
@@ -27,12 +28,6 @@ def quote_daily_returns(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("day_change", day_change())
 
 
-def keep_latest_versions(rows: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """The rows holding the greatest ``version`` of their key, ties all kept (keys and version non-null)."""
-    newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc())
-    return rows.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank")
-
-
 def usable_bars(quotes: DataFrame) -> DataFrame:
     """Bars with a ticker, a day and a version."""
     return quotes.filter(F.col("ticker").isNotNull() & F.col("trading_day").isNotNull()
@@ -41,7 +36,7 @@ def usable_bars(quotes: DataFrame) -> DataFrame:
 
 def normalize_quotes(quotes: DataFrame) -> DataFrame:
     """The latest version(s) of each (ticker, trading_day), with ``day_change``; ties all survive."""
-    latest = keep_latest_versions(usable_bars(quotes), BAR_KEY, "received")
+    latest = newest_rows(usable_bars(quotes), BAR_KEY, "received")
     return latest.select("ticker", "trading_day", "received", "day_open", "day_high", "day_low", "day_close",
                          day_change().alias("day_change"), "day_volume")
 

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickerlens.schemas import POST_STORES, QUOTE_STORES
+from tickerlens.session import new_run_folder
 
 
 def number_in_order(df: DataFrame, order_cols: Sequence[str], first: Column | int, name: str = "id",
@@ -20,10 +21,15 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], first: Column | in
     """Add consecutive numbers ``first, first + 1, ...`` following ``order_cols`` (unique per row).
 
     Rows are range-partitioned on the order, numbered within each slice, and shifted by the row count
-    of the preceding slices; only one count per slice is combined across slices.
+    of the preceding slices; only one count per slice is combined across slices. The sliced rows are
+    stored, since range bounds come from a sample and could differ between the counts and the rows.
     """
-    slices = slices or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(slices, *order_cols).withColumn("_slice", F.spark_partition_id())
+    spark = df.sparkSession
+    slices = slices or spark.sparkContext.defaultParallelism
+    folder = new_run_folder(spark, "numbering")
+    sliced = df.repartitionByRange(slices, *order_cols).withColumn("_slice", F.spark_partition_id())
+    sliced.write.parquet(folder)
+    ranged = spark.read.schema(sliced.schema).parquet(folder)
     local = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_slice").orderBy(*order_cols)))
     sizes = local.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
@@ -89,7 +95,7 @@ def admit_users(requests: DataFrame, registry: DataFrame, directory: DataFrame)
     return accepted.select("id", F.col("key").alias("username"), "user_id", "requested_at"), rejected
 
 
-def seed_pending(users: DataFrame, tickers: DataFrame, cells: DataFrame) -> DataFrame:
+def missing_rows(users: DataFrame, tickers: DataFrame, cells: DataFrame) -> DataFrame:
     """(store, row_key, pending) for every tracked key with no cell at all in a store it belongs to."""
     wanted = (users.select(F.explode(F.array(*[F.lit(s) for s in POST_STORES])).alias("store"),
                            F.col("user_id").alias("row_key"))

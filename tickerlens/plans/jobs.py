@@ -372,12 +372,6 @@ def list_tracked_tickers(spark, tables_dir):
     return _t(spark, tables_dir, "tracked_tickers").select("id", "ticker", "requested_at")
 
 
-def seed_pending(spark, tables_dir):
-    """Tracked keys that have no serving cell yet in a store they belong to (placeholders to add)."""
-    return R.seed_pending(_t(spark, tables_dir, "tracked_users"), _t(spark, tables_dir, "tracked_tickers"),
-                          _t(spark, tables_dir, "serving_cells"))
-
-
 def upsert_speed_quotes(spark, tables_dir, store: str | None = None):
     """Apply the latest live quotes to the stored speed quote rows; written as a new complete snapshot."""
     current = V.serving_rows(SV.read_serving(_t(spark, tables_dir, "serving_cells")), "speed_quotes")

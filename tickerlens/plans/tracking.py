@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tickerlens.operators.registry import admit_tickers, admit_users, seed_pending
+from tickerlens.operators.registry import admit_tickers, admit_users, missing_rows
 from tickerlens.schemas import POST_MEASURES, QUOTE_MEASURES
 from tickerlens.session import new_run_folder
 from tickerlens.sources.serving import rows_to_cells
@@ -49,14 +49,30 @@ def _registry_so_far(spark: SparkSession, registry: DataFrame, registry_path: st
 
 def _admit(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, run: str, registry_path: str,
            cells_path: str, seeds_of) -> DataFrame:
-    accepted.write.mode("overwrite").parquet(f"{run}/accepted")
-    stored = spark.read.parquet(f"{run}/accepted")
-    rejected.write.mode("overwrite").parquet(f"{run}/rejected")
+    accepted.write.parquet(f"{run}/accepted")
+    stored = spark.read.schema(accepted.schema).parquet(f"{run}/accepted")
+    rejected.write.parquet(f"{run}/rejected")
     seed_cells(seeds_of(stored)).write.mode("append").parquet(cells_path)
     stored.write.mode("append").parquet(registry_path)
     return stored
 
 
+def seed_pending(spark: SparkSession, tables_dir: str, cells_path: str | None = None) -> DataFrame:
+    """Give every tracked key without any serving cell in one of its stores a placeholder there; returns the seeds.
+
+    The placeholders are appended to ``cells_path`` (by default a folder of a fresh run), and those
+    already there count as existing cells, so a second run returns no rows.
+    """
+    run = new_run_folder(spark, "seed_pending")
+    cells_path = cells_path or f"{run}/serving_cells"
+    cells = _cells_so_far(spark, read_table(spark, tables_dir, "serving_cells"), cells_path)
+    seeds = missing_rows(read_table(spark, tables_dir, "tracked_users"), read_table(spark, tables_dir, "tracked_tickers"), cells)
+    seeds.write.parquet(f"{run}/seeds")
+    stored = spark.read.schema(seeds.schema).parquet(f"{run}/seeds")
+    seed_cells(stored).write.mode("append").parquet(cells_path)
+    return stored
+
+
 def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | None = None,
                   cells_path: str | None = None) -> DataFrame:
     """Admit ticker requests; seed the quote stores, append accepted rows to the registry, keep rejects.
@@ -72,7 +88,7 @@ def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | Non
     accepted, rejected = admit_tickers(requests, registry)
     no_users = spark.createDataFrame([], "user_id string")
     return _admit(spark, accepted, rejected, run, registry_path, cells_path,
-                  lambda stored: seed_pending(no_users, registry.select("ticker").unionByName(stored.select("ticker")),
+                  lambda stored: missing_rows(no_users, registry.select("ticker").unionByName(stored.select("ticker")),
                                               cells))
 
 
@@ -88,5 +104,5 @@ def track_users(spark: SparkSession, tables_dir: str, registry_path: str | None
     accepted, rejected = admit_users(requests, registry, directory)
     no_tickers = spark.createDataFrame([], "ticker string")
     return _admit(spark, accepted, rejected, run, registry_path, cells_path,
-                  lambda stored: seed_pending(registry.select("user_id").unionByName(stored.select("user_id")),
+                  lambda stored: missing_rows(registry.select("user_id").unionByName(stored.select("user_id")),
                                               no_tickers, cells))

@@ -3,9 +3,8 @@
 * Master tables are append-only and partitioned by day, so weekly views prune to seven partitions.
 * Stored views are replaced as a whole by committing a new snapshot; old snapshots are not deleted.
 * Keyed tables take upserts. Without a table format such as Delta at hand, each write lands in its
-  own ``version=N`` folder and is then recorded in a small commit log; readers only look at
-  committed versions, so a half-written version is never seen and a replayed write (same N)
-  simply replaces its own folder.
+  own fresh folder and is then recorded in a small commit log; readers only look at committed
+  versions, so a half-written version is never seen, and a replayed write (same N) changes nothing.
 """
 
 from __future__ import annotations
@@ -63,6 +62,10 @@ def materialize_view(df: DataFrame, path: str, partition_by: Sequence[str] | Non
     return table.read_versions(df.schema, [version]).drop(KeyedTable.VERSION)
 
 
+#: Streams fold a keyed table's versions into one snapshot after this many micro-batches.
+COMPACT_EVERY = 100
+
+
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """A Parquet table at ``path``, or ``None`` when nothing has been written there yet."""
     try:
@@ -73,6 +76,12 @@ def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         raise
 
 
+def newest_rows(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The rows holding the greatest ``version`` of their key, ties all kept."""
+    newest_first = Window.partitionBy(*keys).orderBy(F.col(version).desc())
+    return rows.withColumn("_rank", F.rank().over(newest_first)).filter("_rank = 1").drop("_rank")
+
+
 class KeyedTable:
     """A table of committed versions under ``path``; see the module docstring.
 
@@ -91,9 +100,18 @@ class KeyedTable:
         self.commits = f"{self.path}/_commits"
 
     def _commit_rows(self) -> list[tuple[int, str, str]]:
-        """The commit log (a handful of metadata rows, never table data); empty before the first commit."""
+        """The commits since the last compaction, that one and the version it covers included.
+
+        These are the only ones that readers and replayed batches need, so their number is bounded by
+        how often the table is compacted, not by its age. Empty before the first commit.
+        """
         log = read_if_present(self.spark, self.commits, self._COMMIT)
-        return [] if log is None else [(r.version, r.kind, r.folder) for r in log.distinct().collect()]
+        if log is None:
+            return []
+        covered = F.max(F.when(F.col("kind") == "compacted", F.col("version"))).over(Window.partitionBy())
+        recent = (log.distinct().withColumn("covered", covered)
+                  .filter(F.col("covered").isNull() | (F.col("version") >= F.col("covered"))))
+        return [(r.version, r.kind, r.folder) for r in recent.collect()]
 
     def _commit(self, version: int, kind: str, folder: str) -> None:
         row = self.spark.range(1).select(F.lit(version).cast("long").alias("version"), F.lit(kind).alias("kind"),
@@ -136,7 +154,7 @@ class KeyedTable:
         parts, folders = [], self._folders("version")
         if versions:
             parts.append(self.spark.read.schema(full).option("basePath", self.path).parquet(
-                *[f"{self.path}/{folders[v]}" for v in versions]))
+                *[f"{self.path}/{folders[v]}" for v in versions]).select(*full.names))
         if base is not None:
             snapshot = self.spark.read.schema(schema).parquet(f"{self.path}/{self._folders('compacted')[base]}")
             parts.append(snapshot.withColumn(self.VERSION, F.lit(base).cast("long")))
@@ -159,6 +177,11 @@ class KeyedTable:
         fold(rows).select(*schema.names).write.parquet(f"{self.path}/{folder}")
         self._commit(covers, "compacted", folder)
 
+    def compact_when_due(self, batch_id: int, every: int | None, schema: T.StructType, fold) -> None:
+        """``compact`` after every ``every`` micro-batches; never if it is ``None``."""
+        if every and (batch_id + 1) % every == 0:
+            self.compact(schema, fold)
+
     def latest(self, schema: T.StructType) -> DataFrame:
         """The newest committed version as a complete snapshot."""
         versions = self.committed_versions()
@@ -166,9 +189,7 @@ class KeyedTable:
 
     def latest_per_key(self, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
         """For each key, all rows of the newest version that wrote the key (merge-on-read upsert)."""
-        df = self.read_versions(schema)
-        w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(self.VERSION).desc())
-        return df.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r", self.VERSION)
+        return newest_rows(self.read_versions(schema), keys, self.VERSION).drop(self.VERSION)
 
     def next_version(self) -> int:
         versions = self.committed_versions()

@@ -11,7 +11,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickerlens.schemas import TOPIC
 from tickerlens.sources.messages import encode_posts, encode_quotes
+from tickerlens.sources.tables import read_if_present
 
 
 def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None, name: str | None = None) -> str | None:
@@ -19,7 +21,8 @@ def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None, n
 
     In a folder topic every message gets the write's arrival time and a message id that is unique
     across writes (a 64-bit hash of the write's name and the row's position). A ``name`` makes the
-    write idempotent: writing the same name again replaces that write, as a replayed micro-batch does.
+    write idempotent: once it is complete, writing the same name again does nothing, as new files would
+    reach the topic's readers a second time. A write that was cut short is replaced.
     """
     values = messages.select("value")
     if kafka_servers:
@@ -27,6 +30,8 @@ def publish(messages: DataFrame, topic: str, kafka_servers: str | None = None, n
         return None
     write_name = name or uuid.uuid4().hex[:16]
     folder = f"{topic.rstrip('/')}/publish={write_name}"
+    if name and read_if_present(values.sparkSession, f"{folder}/_SUCCESS", TOPIC) is not None:
+        return folder
     stamped = values.select(F.xxhash64(F.lit(write_name), F.monotonically_increasing_id()).alias("msg_id"),
                             F.current_timestamp().alias("landed_at"), "value")
     stamped.write.mode("overwrite" if name else "errorifexists").parquet(folder)

@@ -1,26 +1,25 @@
 """Deduplicated views maintained while a master table is read as a stream.
 
-* Posts: a streaming aggregation keyed by (tweet_date, tweet_id, user_id) keeps the running maxima
-  in the state store, with no watermark, since a re-delivery weeks later must still raise a
-  counter. In update mode each micro-batch emits only the changed keys, which are written as one
-  committed version of a keyed table; readers take each key's newest version.
-* Quotes: the latest version per bar must keep ties, which a streaming aggregate cannot express.
-  Each micro-batch instead writes its own latest rows per bar, and readers keep, per bar, the rows
-  with the greatest ``received`` over all versions. Older versions arriving late never win, and no
-  state is kept between batches.
-
-Both write through ``foreachBatch`` with the batch id as the version, so a replayed batch replaces
-its own version and the result stays exactly-once.
+Each micro-batch is deduplicated on its own and written as one committed version of a keyed table;
+readers deduplicate over all versions. This gives the right rows because both rules can be applied
+to parts first: the largest counters per post, and the latest version per daily bar, ties kept. So no
+state is kept between batches, a re-delivery may arrive any time later, and older versions arriving
+late never win.
+
+Both write through ``foreachBatch`` with the batch id as the version, which a replayed batch finds
+committed and leaves as it is, so each row counts once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tickerlens.operators.posts import POST_KEY, normalize_posts
-from tickerlens.operators.quotes import BAR_KEY, keep_latest_versions, normalize_quotes
-from tickerlens.sources.tables import KeyedTable
+from tickerlens.operators.posts import normalize_posts
+from tickerlens.operators.quotes import BAR_KEY, normalize_quotes
+from tickerlens.sources.tables import COMPACT_EVERY, KeyedTable, newest_rows
 from tickerlens.streaming.sources import trigger_options
 
 NORMALIZED_POSTS = T.StructType([
@@ -36,60 +35,43 @@ NORMALIZED_QUOTES = T.StructType([
     T.StructField("day_volume", T.LongType())])
 
 
-def _every(n: int | None, batch_id: int) -> bool:
-    return bool(n) and (batch_id + 1) % n == 0
-
-
-def maintain_normalized_posts(posts: DataFrame, table: KeyedTable, checkpoint: str,
-                              trigger_seconds: float | None = 30, compact_every: int | None = None) -> StreamingQuery:
-    """Keep the deduplicated posts current; every ``compact_every`` batches the table is compacted."""
-    updates = normalize_posts(posts)
-
+def _maintain(rows: DataFrame, deduplicate: Callable[[DataFrame], DataFrame], fold: Callable[[DataFrame], DataFrame],
+              schema: T.StructType, table: KeyedTable, name: str, checkpoint: str, trigger_seconds: float | None,
+              compact_every: int | None) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_version(batch, batch_id)
-        if _every(compact_every, batch_id):
-            compact_normalized_posts(table)
-
-    return (updates.writeStream.queryName("normalized_posts").outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
+        table.write_version(deduplicate(batch), batch_id)
+        table.compact_when_due(batch_id, compact_every, schema, fold)
 
+    return (rows.writeStream.queryName(name).foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**trigger_options(trigger_seconds)).start())
 
-def read_normalized_posts(table: KeyedTable) -> DataFrame:
-    return table.latest_per_key(NORMALIZED_POSTS, POST_KEY)
 
-
-def read_normalized_posts_rows(rows: DataFrame) -> DataFrame:
-    """The newest row per post among versioned rows; the fold used to compact the posts table."""
-    w = Window.partitionBy(*[F.col(k) for k in POST_KEY]).orderBy(F.col(KeyedTable.VERSION).desc())
-    return rows.withColumn("_r", F.rank().over(w)).filter("_r = 1").drop("_r")
-
-
-def compact_normalized_posts(table: KeyedTable) -> None:
-    table.compact(NORMALIZED_POSTS, read_normalized_posts_rows)
+def maintain_normalized_posts(posts: DataFrame, table: KeyedTable, checkpoint: str, trigger_seconds: float | None = 30,
+                              compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
+    """Keep the deduplicated posts current; every ``compact_every`` batches the table is compacted."""
+    return _maintain(posts, normalize_posts, normalize_posts, NORMALIZED_POSTS, table, "normalized_posts", checkpoint,
+                     trigger_seconds, compact_every)
 
 
-def compact_normalized_quotes(table: KeyedTable) -> None:
-    table.compact(NORMALIZED_QUOTES, lambda rows: read_quote_rows(rows))
+def read_normalized_posts(table: KeyedTable) -> DataFrame:
+    """One row per post with its largest counters over all versions."""
+    return normalize_posts(table.read_versions(NORMALIZED_POSTS))
 
 
-def maintain_normalized_quotes(quotes: DataFrame, table: KeyedTable, checkpoint: str,
-                               trigger_seconds: float | None = 30, compact_every: int | None = None) -> StreamingQuery:
+def maintain_normalized_quotes(quotes: DataFrame, table: KeyedTable, checkpoint: str, trigger_seconds: float | None = 30,
+                               compact_every: int | None = COMPACT_EVERY) -> StreamingQuery:
     """Keep the latest bars current; every ``compact_every`` batches the table is compacted."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_version(normalize_quotes(batch), batch_id)
-        if _every(compact_every, batch_id):
-            compact_normalized_quotes(table)
-    return (quotes.writeStream.queryName("normalized_quotes").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger_seconds)).start())
+    return _maintain(quotes, normalize_quotes, latest_bars, NORMALIZED_QUOTES, table, "normalized_quotes", checkpoint,
+                     trigger_seconds, compact_every)
 
 
-def read_quote_rows(rows: DataFrame) -> DataFrame:
+def latest_bars(rows: DataFrame) -> DataFrame:
     """Per bar, the rows with the greatest ``received`` among versioned rows, ties kept."""
-    return keep_latest_versions(rows, BAR_KEY, "received")
+    return newest_rows(rows, BAR_KEY, "received")
 
 
 def read_normalized_quotes(table: KeyedTable) -> DataFrame:
-    return read_quote_rows(table.read_versions(NORMALIZED_QUOTES)).drop(KeyedTable.VERSION)
+    return latest_bars(table.read_versions(NORMALIZED_QUOTES)).drop(KeyedTable.VERSION)
 
 
 def maintain_post_scores(posts: DataFrame, scores_path: str, checkpoint: str, trigger_seconds: float | None = 30,
