@@ -14,9 +14,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from tickerlens.plans import jobs, refresh, streams, tracking
+from tickerlens.plans import jobs, nightly, refresh, streams, tracking
 
-_MODULES = (jobs, refresh, tracking, streams)
+_MODULES = (jobs, nightly, refresh, tracking, streams)
 
 
 def available_jobs() -> dict:

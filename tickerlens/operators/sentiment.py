@@ -81,3 +81,26 @@ def daily_sentiment(with_sentiment: DataFrame) -> DataFrame:
     """Mean score per author and day over all history."""
     return (with_sentiment.groupBy("user_id", "tweet_date")
             .agg(F.avg("sentiment").alias("avg_sentiment")))
+
+
+def rated_sentences(labels: DataFrame, posts: DataFrame) -> DataFrame:
+    """``held_out, class, sentence`` per rated post: the sentence that ``score_posts`` would have scored.
+
+    Each post counts once however often it was delivered; ratings without a valid class or without a
+    post are left out. Only rated posts' texts are shuffled.
+    """
+    rated = labels.filter(F.col("class").between(0, 4)).select("tweet_id", "class", "held_out")
+    texts = (posts.select("tweet_id", "text").join(rated.select("tweet_id"), "tweet_id", "left_semi")
+             .groupBy("tweet_id").agg(F.max("text").alias("text")))
+    sentence = longest_sentence(split_sentences(clean_text(F.col("text"))))
+    return rated.join(texts, "tweet_id").select("held_out", "class", sentence.alias("sentence"))
+
+
+def scorer_agreement(rated: DataFrame, scorers: dict[str, Scorer]) -> DataFrame:
+    """Per scorer and rated class, how many posts there are and how many got that class; no answer means neutral."""
+    answers = F.array(*[F.struct(F.lit(name).alias("scorer"), F.coalesce(scorer(F.col("sentence")), F.lit(2)).alias("answer"))
+                        for name, scorer in scorers.items()])
+    each = rated.select("class", F.explode(answers).alias("a")).select("class", "a.*")
+    counts = each.groupBy("scorer", "class").agg(F.count(F.lit(1)).alias("posts"),
+                                                 F.count_if(F.col("answer") == F.col("class")).alias("agreeing"))
+    return counts.withColumn("accuracy", F.col("agreeing") / F.col("posts"))

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tickerlens.functions.learned import learn_word_weights, learned_scorer
+from tickerlens.functions.scoring import lexicon_class
 from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, sentiment as S, serving as V, speed as SP
 from tickerlens.schemas import POST_WIRE, QUOTE_MEASURES, QUOTE_WIRE
 from tickerlens.session import new_run_folder
@@ -161,6 +163,22 @@ def sentiment_regression(spark, tables_dir):
     return pairs.sentiment_regression(sentiment_returns(spark, tables_dir))
 
 
+def sentiment_accuracy(spark, tables_dir, scorer_path: str | None = None):
+    """How often the lexicon scorer and a learned one give held-out posts the class that people gave them.
+
+    The learned scorer's word weights are stored at ``scorer_path`` (by default in a fresh run folder);
+    ``functions.learned.learned_scorer`` turns them into a scorer for ``score_posts``.
+    """
+    run = new_run_folder(spark, "sentiment_accuracy")
+    sentences = S.rated_sentences(_t(spark, tables_dir, "post_labels"), _t(spark, tables_dir, "posts"))
+    sentences.write.parquet(f"{run}/rated")
+    rated = spark.read.schema(sentences.schema).parquet(f"{run}/rated")
+    scorer_path = scorer_path or f"{run}/scorer"
+    learn_word_weights(rated.filter("NOT held_out")).write.parquet(scorer_path)
+    model = learned_scorer(spark.read.parquet(scorer_path))
+    return S.scorer_agreement(rated.filter("held_out"), {"lexicon": lexicon_class, "model": model})
+
+
 def sentiment_leads_returns(spark, tables_dir):
     """Per ticker, how well the mood of all posts since its last trading day foretells its next return."""
     posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")

@@ -12,13 +12,20 @@ The steps are ordered so that a run interrupted at any point can simply be run a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerlens.operators.registry import admit_tickers, admit_users, missing_rows
 from tickerlens.schemas import POST_MEASURES, QUOTE_MEASURES
 from tickerlens.session import new_run_folder
+from tickerlens.sources.messages import encode_quotes
+from tickerlens.sources.payloads import history_bars
 from tickerlens.sources.serving import rows_to_cells
 from tickerlens.sources.tables import read_if_present, read_table
+from tickerlens.sources.topics import publish
+from tickerlens.streaming.ingest import ingest_quotes
+from tickerlens.streaming.sources import topic_stream
 
 _STORE_MEASURES = {"batch_posts": POST_MEASURES, "speed_posts": POST_MEASURES[:3],
                    "batch_quotes": QUOTE_MEASURES, "speed_quotes": QUOTE_MEASURES}
@@ -48,11 +55,13 @@ def _registry_so_far(spark: SparkSession, registry: DataFrame, registry_path: st
 
 
 def _admit(spark: SparkSession, accepted: DataFrame, rejected: DataFrame, run: str, registry_path: str,
-           cells_path: str, seeds_of) -> DataFrame:
+           cells_path: str, seeds_of, before_enrolment: Callable[[DataFrame], None] | None = None) -> DataFrame:
     accepted.write.parquet(f"{run}/accepted")
     stored = spark.read.schema(accepted.schema).parquet(f"{run}/accepted")
     rejected.write.parquet(f"{run}/rejected")
     seed_cells(seeds_of(stored)).write.mode("append").parquet(cells_path)
+    if before_enrolment:
+        before_enrolment(stored)
     stored.write.mode("append").parquet(registry_path)
     return stored
 
@@ -73,12 +82,13 @@ def seed_pending(spark: SparkSession, tables_dir: str, cells_path: str | None =
     return stored
 
 
-def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | None = None,
-                  cells_path: str | None = None) -> DataFrame:
+def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | None = None, cells_path: str | None = None,
+                  before_enrolment: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Admit ticker requests; seed the quote stores, append accepted rows to the registry, keep rejects.
 
     ``registry_path`` and ``cells_path`` are the tables that receive the appends (by default, folders
-    of a fresh run); placeholders already appended there count as existing cells.
+    of a fresh run); placeholders already appended there count as existing cells. ``before_enrolment``
+    gets the accepted rows before the registry does; if it fails, the next run admits them again.
     """
     run = new_run_folder(spark, "track_tickers")
     registry_path, cells_path = registry_path or f"{run}/tracked_tickers", cells_path or f"{run}/serving_cells"
@@ -89,7 +99,34 @@ def track_tickers(spark: SparkSession, tables_dir: str, registry_path: str | Non
     no_users = spark.createDataFrame([], "user_id string")
     return _admit(spark, accepted, rejected, run, registry_path, cells_path,
                   lambda stored: missing_rows(no_users, registry.select("ticker").unionByName(stored.select("ticker")),
-                                              cells))
+                                              cells), before_enrolment)
+
+
+def onboard_tickers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take new tickers from request to usable history; returns each one's id and the extent of its history.
+
+    Accepted tickers get placeholders, their backfilled bars go through the quote topic into the quote
+    master, and then they are enrolled. All of it is kept under ``root``, and a second run there accepts
+    and loads nothing.
+    """
+    root = root or new_run_folder(spark, "onboard_tickers")
+    histories = read_table(spark, tables_dir, "quote_histories")
+
+    def bars_of(accepted: DataFrame) -> DataFrame:
+        return history_bars(histories.join(accepted.select("ticker"), "ticker", "left_semi"))
+
+    def load(accepted: DataFrame) -> None:
+        publish(encode_quotes(bars_of(accepted)), f"{root}/quote_topic")
+        for query in ingest_quotes(topic_stream(spark, f"{root}/quote_topic"), f"{root}/quotes", f"{root}/quote_rejects",
+                                   f"{root}/checkpoints", trigger_seconds=None):
+            query.awaitTermination()
+
+    accepted = track_tickers(spark, tables_dir, f"{root}/tracked_tickers", f"{root}/serving_cells", load)
+    extent = bars_of(accepted).groupBy("ticker").agg(
+        F.count_distinct("trading_day").alias("trading_days"), F.min("trading_day").alias("first_day"),
+        F.max("trading_day").alias("last_day"))
+    return accepted.join(extent, "ticker", "left").select(
+        "id", "ticker", F.coalesce("trading_days", F.lit(0)).alias("trading_days"), "first_day", "last_day")
 
 
 def track_users(spark: SparkSession, tables_dir: str, registry_path: str | None = None,
