@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tickerlens.functions.learned import learn_word_weights, learned_scorer
 from tickerlens.operators.sentiment import scorer_agreement, score_posts
-from tickerlens.plans.jobs import sentiment_accuracy
+from tickerlens.plans.jobs import publish_post_serving, sentiment_accuracy, weekly_post_report
 from tickerlens.plans.nightly import nightly_batch_run
 from tickerlens.plans.tracking import onboard_tickers
 
@@ -21,6 +21,13 @@ def test_a_second_nightly_run_returns_the_same_rows(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores/master").count() == scored
 
 
+def test_stored_scores_give_the_same_weekly_rows(spark, sf001, tmp_path):
+    score_posts(spark.read.parquet(f"{sf001}/posts.parquet")).write.parquet(f"{tmp_path}/scores")
+    for job in (publish_post_serving, weekly_post_report):
+        stored = rows_of(job(spark, sf001, scores_path=f"{tmp_path}/scores"))
+        assert sorted(map(repr, stored)) == sorted(map(repr, rows_of(job(spark, sf001))))
+
+
 def test_onboarding_loads_each_ticker_once(spark, sf001, tmp_path):
     rows = onboard_tickers(spark, sf001, root=str(tmp_path)).collect()
     loaded = spark.read.parquet(f"{tmp_path}/quotes")

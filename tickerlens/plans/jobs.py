@@ -187,14 +187,21 @@ def sentiment_leads_returns(spark, tables_dir):
 
 # ------------------------------------------------------------------ batch serving and reports
 
-def _batch_post_rows(spark, tables_dir, as_of):
+def _batch_post_rows(spark, tables_dir, as_of, scores_path):
     posts = _t(spark, tables_dir, "posts")
-    return V.serving_posts(P.posts_weekly(posts, as_of), S.weekly_sentiment(S.scored_posts(posts), as_of))
+    scores = spark.read.parquet(scores_path) if scores_path else S.score_posts(posts)
+    week = P.normalize_posts(P.posts_trailing_week(posts, as_of))
+    mood = S.weekly_sentiment(S.posts_with_sentiment(week, S.post_sentiment(scores)), as_of)
+    return V.serving_posts(P.engagement_per_author(week), mood)
 
 
-def publish_post_serving(spark, tables_dir, as_of=DEFAULT_AS_OF, store: str | None = None):
-    """Weekly batch post rows; replaces the batch post snapshot in ``store`` (a fresh run folder by default)."""
-    rows = _batch_post_rows(spark, tables_dir, as_of)
+def publish_post_serving(spark, tables_dir, as_of=DEFAULT_AS_OF, store: str | None = None, scores_path: str | None = None):
+    """Weekly batch post rows; replaces the batch post snapshot in ``store`` (a fresh run folder by default).
+
+    ``scores_path`` names the scores kept by ``streaming.views.maintain_post_scores``; without it every
+    delivery in the master is scored, since a post's score is the mean over all of its deliveries.
+    """
+    rows = _batch_post_rows(spark, tables_dir, as_of, scores_path)
     table = KeyedTable(spark, store or new_run_folder(spark, "batch_posts"))
     table.write_version(rows.withColumn("horizon", F.lit("weekly")), table.next_version())
     return table.latest(rows.schema.add("horizon", "string")).drop("horizon")
@@ -233,10 +240,12 @@ def merge_quote_layers_compat(spark, tables_dir):
     return V.merge_quote_layers_compat(_t(spark, tables_dir, "serving_cells"))
 
 
-def weekly_post_report(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    """The weekly author dashboard: last week's batch figures plus today's polled posts."""
-    posts = _t(spark, tables_dir, "posts")
-    batch = V.serving_posts(P.posts_weekly(posts, as_of), S.weekly_sentiment(S.scored_posts(posts), as_of))
+def weekly_post_report(spark, tables_dir, as_of=DEFAULT_AS_OF, scores_path: str | None = None):
+    """The weekly author dashboard: last week's batch figures plus today's polled posts.
+
+    ``scores_path`` is as in ``publish_post_serving``.
+    """
+    batch = _batch_post_rows(spark, tables_dir, as_of, scores_path)
     speed = SP.speed_posts(_t(spark, tables_dir, "status_polls"), as_of)
     return V.weekly_post_report(V.merge_post_rows(batch, speed), _t(spark, tables_dir, "user_directory"))
 
