@@ -6,9 +6,9 @@ only that sentence is scored. With an expensive scorer (a model behind a ``panda
 ``distinct_texts=True`` to ``score_posts``: each distinct cleaned text is then scored once and joined
 back, which pays off when deliveries repeat the same text.
 
-A post's mean score spans all its deliveries, whatever their day, so weekly roll-ups still score
-every delivery. Scoring happens map-side and only ``(tweet_id, partial mean)`` is shuffled;
-restricting the scan to a week's post ids first would instead shuffle the text of every post.
+A post's mean score spans all its deliveries, whatever their day. Scoring happens map-side and only
+``(tweet_id, partial mean)`` is shuffled. Weekly roll-ups first cut the master to the deliveries of
+the week's posts, by a semi join on their ids, and score only these.
 """
 
 from __future__ import annotations
@@ -71,6 +71,14 @@ def scored_posts(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
     return posts_with_sentiment(normalize_posts(posts), post_sentiment(score_posts(posts, scorer)))
 
 
+def scored_week(posts: DataFrame, as_of: str | dt.date, scores: DataFrame | None = None) -> DataFrame:
+    """``posts_with_sentiment`` of the trailing week, from the given ``scores`` of deliveries if there are any."""
+    week = normalize_posts(posts.filter(trailing_week("tweet_date", as_of)))
+    if scores is None:
+        scores = score_posts(posts.join(week.select("tweet_id"), "tweet_id", "left_semi"))
+    return posts_with_sentiment(week, post_sentiment(scores))
+
+
 def weekly_sentiment(with_sentiment: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Sum (not mean) of scores per author over the trailing week."""
     return (with_sentiment.filter(trailing_week("tweet_date", as_of))

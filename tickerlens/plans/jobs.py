@@ -133,7 +133,7 @@ def posts_with_sentiment(spark, tables_dir):
 
 def weekly_sentiment(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Total sentiment per author over the week before ``as_of``."""
-    return S.weekly_sentiment(S.scored_posts(_t(spark, tables_dir, "posts")), as_of)
+    return S.weekly_sentiment(S.scored_week(_t(spark, tables_dir, "posts"), as_of), as_of)
 
 
 def daily_sentiment(spark, tables_dir):
@@ -144,18 +144,18 @@ def daily_sentiment(spark, tables_dir):
 def sentiment_returns(spark, tables_dir):
     """Each author's daily mean sentiment paired with every ticker's return of that day."""
     posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")
-    return pairs.sentiment_returns(S.daily_sentiment(S.scored_posts(posts)), Q.normalize_quotes(quotes))
+    return pairs.sentiment_returns(S.daily_sentiment(S.scored_posts(posts)), Q.normalize_quotes(quotes), quotes.count())
 
 
 def sentiment_returns_selected(spark, tables_dir, user_ids: Sequence[str] = DEFAULT_USERS,
                                tickers: Sequence[str] = DEFAULT_TICKERS):
     """The pairs of chosen authors and tickers. The selection is applied to each side before the
-    pairing, and Catalyst pushes the ticker filter through the ranking of versions to the quote scan.
+    pairing, and the ticker filter reaches the quote scan.
     A post's score spans deliveries of any author, so scoring still reads all posts."""
     posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")
     daily = S.daily_sentiment(S.scored_posts(posts)).filter(F.col("user_id").isin(list(user_ids)))
-    bars = Q.normalize_quotes(quotes).filter(F.col("ticker").isin(list(tickers)))
-    return pairs.select_pairs(pairs.sentiment_returns(daily, bars), user_ids, tickers)
+    chosen = quotes.filter(F.col("ticker").isin(list(tickers)))
+    return pairs.select_pairs(pairs.sentiment_returns(daily, Q.normalize_quotes(chosen), chosen.count()), user_ids, tickers)
 
 
 def sentiment_regression(spark, tables_dir):
@@ -189,17 +189,16 @@ def sentiment_leads_returns(spark, tables_dir):
 
 def _batch_post_rows(spark, tables_dir, as_of, scores_path):
     posts = _t(spark, tables_dir, "posts")
-    scores = spark.read.parquet(scores_path) if scores_path else S.score_posts(posts)
-    week = P.normalize_posts(P.posts_trailing_week(posts, as_of))
-    mood = S.weekly_sentiment(S.posts_with_sentiment(week, S.post_sentiment(scores)), as_of)
-    return V.serving_posts(P.engagement_per_author(week), mood)
+    scores = spark.read.parquet(scores_path) if scores_path else None
+    mood = S.weekly_sentiment(S.scored_week(posts, as_of, scores), as_of)
+    return V.serving_posts(P.posts_weekly(posts, as_of), mood)
 
 
 def publish_post_serving(spark, tables_dir, as_of=DEFAULT_AS_OF, store: str | None = None, scores_path: str | None = None):
     """Weekly batch post rows; replaces the batch post snapshot in ``store`` (a fresh run folder by default).
 
-    ``scores_path`` names the scores kept by ``streaming.views.maintain_post_scores``; without it every
-    delivery in the master is scored, since a post's score is the mean over all of its deliveries.
+    ``scores_path`` names the scores kept by ``streaming.views.maintain_post_scores``; without it all
+    deliveries of the week's posts are scored, also those of other days.
     """
     rows = _batch_post_rows(spark, tables_dir, as_of, scores_path)
     table = KeyedTable(spark, store or new_run_folder(spark, "batch_posts"))
