@@ -159,6 +159,14 @@ def test_licence_notices_survive_small_changes(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "Apache-2.0"), (4, "GPL-2.0")}
 
 
+def test_licence_notices_over_several_lines_and_within_lines(spark):
+    header = "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except\n# in compliance with the License.\n"
+    rows = [(1, f"# Boats\n#\n{header}\nimport boats\n"), (2, "It floats. Released under the MIT License. It is a boat."),
+            (4, "It was not released under the MIT License but sold.")]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.places) for r in found} == {(1, "Apache-2.0", 1), (2, "MIT", 1)}
+
+
 @pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, job, label, least):
     tables = os.path.join(data_root, "sf0.1")

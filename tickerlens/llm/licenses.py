@@ -1,8 +1,9 @@
-"""Licence notices in documents, by the Dice coefficient of word bigrams.
+"""Licence notices and licence texts in documents, by the Dice coefficient of word bigrams.
 
-Every line, and every whole text, is normalised and compared with licence templates. A coefficient of at least
-the threshold is only possible if the numbers of bigrams do not differ too much, so each line meets just the
-templates of a fitting size, through an equality join on that size.
+A passage is any run of consecutive lines and sentences: a sentence within a line, a line, a notice wrapped over
+several lines, a paragraph, or the whole text. A coefficient of at least the threshold is only possible if a
+document has most bigrams of the template, so few documents are looked at closely. There the bigrams in common,
+counted up to each end of a line or sentence, bound the coefficient of every run.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.llm.components import hot_joinable
-
 #: Usual notices by which texts declare their licence: SPDX identifier and wording.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -33,10 +32,13 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
 ]
 
-
-#: Templates of up to this many characters in all are broadcast.
-BROADCAST_CHARS = 1_000_000
+#: Characters of templates looked for in one pass; more templates take several passes.
+PASS_CHARS = 5_000_000
+#: Of templates with up to this many bigrams, every run within the bound is compared in full, of longer ones the likeliest.
+SHORT = 500
 _WORD = r"[\p{L}\p{N}]+"
+#: A passage may begin or end at a line break, after a sentence and at the marks that divide the parts of a footer.
+_BREAK = r"\n|(?<=[.!?][\"')\]]?)\s|[|•·]"
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -45,15 +47,14 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
 
 
 def bigrams(text: Column) -> Column:
-    """The word bigrams of a text, in lower case; repeated ones are numbered, so that each counts."""
-    def pair_up(words: Column) -> Column:
-        return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    """Hashes of the word bigrams of a text, in order and without regard to case."""
+    return _with(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), lambda words: F.zip_with(
+        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
 
-    def number(pairs: Column) -> Column:
-        earlier = lambda p, i: F.size(F.filter(F.slice(pairs, 1, i), lambda q: q == p))
-        return F.transform(pairs, lambda p, i: F.concat_ws(" ", p, earlier(p, i).cast("string")))
 
-    return _with(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), lambda words: _with(pair_up(words), number))
+def _numbered(pairs: Column) -> Column:
+    """The bigrams with repeated ones numbered, so that each counts."""
+    return _with(F.sort_array(pairs), lambda s: F.transform(s, lambda p, i: F.xxhash64(p, i - F.array_position(s, p))))
 
 
 def default_templates(like: DataFrame) -> DataFrame:
@@ -62,31 +63,86 @@ def default_templates(like: DataFrame) -> DataFrame:
     return like.sparkSession.range(1).select(F.inline(rows))
 
 
+def _apart(runs: Column) -> Column:
+    """The first of the sorted runs, and each further one that overlaps none taken before."""
+    def take(kept: Column, run: Column) -> Column:
+        overlaps = F.exists(kept, lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"]))
+        return F.when(overlaps, kept).otherwise(F.array_append(kept, run))
+
+    return _with(F.sort_array(runs), lambda ordered: F.aggregate(ordered, F.slice(ordered, 1, 0), take))
+
+
+def _passages(pairs: Column, ends: Column, t: Column, dice: float) -> Column:
+    """Runs that are like template ``t``, none overlapping: ``minus_shared, minus_dice, license, start, end`` (in words).
+
+    ``ends`` has 0 and the number of words up to the end of each line or sentence.
+    """
+    def count(sums: Column, k: Column) -> Column:
+        """Bigrams in common before the end of part ``k``: with the one that leads into the next part, and without."""
+        known = lambda pair: F.array_contains(t["distinct"], pair)
+        inner = F.element_at(sums, -1)["all"] + F.size(F.filter(F.slice(pairs, ends[k - 1] + 1, ends[k] - ends[k - 1] - 1), known))
+        leads_on = F.coalesce(known(F.get(pairs, ends[k] - 1)), F.lit(False)).cast("int")
+        return F.array_append(sums, _with(inner, lambda n: F.struct((n + leads_on).alias("all"), n.alias("inner"))))
+
+    def shared(start: Column, end: Column) -> Column:
+        return F.size(F.array_intersect(_numbered(F.slice(pairs, start + 1, end - start - 1)), t["numbered"]))
+
+    def runs(sums: Column) -> Column:
+        parts = F.size(ends) - 1
+
+        def likeness(i: Column, j: Column) -> Column:
+            total = ends[j] - ends[i] - 1 + t["size"]
+            bound = 2 * F.least(sums[j]["inner"] - sums[i]["all"], t["size"]) / total
+            return _with(bound, lambda b: F.when((b >= dice) & (t["size"] <= SHORT), 2 * shared(ends[i], ends[j]) / total).otherwise(b))
+
+        def best_from(i: Column) -> Column:
+            last = F.least(parts, i + 1 + F.floor(t["size"] * (2 - dice) / dice + 1e-9).cast("int"))
+            return F.array_min(F.transform(F.sequence(i + 1, last), lambda j: F.struct(
+                (-likeness(i, j)).alias("minus"), ends[i].alias("start"), ends[j].alias("end"))))
+
+        # A run that begins with a part that has nothing in common is less like the template than without it.
+        starts = F.filter(F.sequence(F.lit(0), parts - 1), lambda i: sums[i + 1]["all"] > sums[i]["all"])
+        return F.filter(F.transform(starts, best_from), lambda r: r["minus"] <= -dice)
+
+    none = F.array(F.struct(F.lit(0).alias("all"), F.lit(0).alias("inner")))
+    likely = _apart(_with(F.aggregate(F.sequence(F.lit(1), F.size(ends) - 1), none, count), runs))
+    compared = F.transform(likely, lambda r: _with(shared(r["start"], r["end"]), lambda n: F.struct(
+        (-n).alias("minus_shared"), (-2 * n / (r["end"] - r["start"] - 1 + t["size"])).alias("minus_dice"), t["license"].alias("license"),
+        r["start"].alias("start"), r["end"].alias("end"))))
+    return F.filter(compared, lambda r: r["minus_dice"] <= -dice)
+
+
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, dice: float = 0.9, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """``id_col, license, dice, places``: the licences that a document declares, in a line or as a whole.
+    """``id_col, license, dice, places``: the licences that a document declares or holds the text of.
 
-    Each line, and the whole text if it has several, declares the licence whose template is most like it, if
-    the coefficient reaches ``dice``; of equals the first by name. ``dice`` is the best coefficient of the document and
-    ``places`` the number of such passages. Documents without a licence, null and empty texts give no row; rows
-    with one id are taken together. Passages and templates of fewer than two words match nothing.
+    A run of consecutive lines and sentences declares a licence if its coefficient with one of the templates reaches
+    ``dice``. Of overlapping runs the one with most in common with its template counts, of equals the one most like it, then the
+    first by name. ``dice`` is the best coefficient of the document and ``places`` the number of such passages. Documents
+    without a licence, null and empty texts give no row; rows with one id are taken together. Passages and templates of
+    fewer than two words match nothing.
     """
     templates = default_templates(docs) if templates is None else templates
-    least, most = dice / (2 - dice), (2 - dice) / dice
-    known = templates.select("license", bigrams(F.col("text")).alias("known")).where(F.size("known") > 0)
-    fitting = F.sequence(F.ceil(F.size("known") * least - 1e-9).cast("int"), F.floor(F.size("known") * most + 1e-9).cast("int"))
-    by_size = known.withColumn("size", F.explode(fitting)).groupBy("size").agg(F.collect_list(F.struct("license", "known")).alias("templates"))
-    # Up to a known size the templates are broadcast; beyond it they are joined by a shuffle.
-    small = (templates.agg(F.sum(F.length("text"))).first()[0] or 0) <= BROADCAST_CHARS
-    by_size = F.broadcast(by_size) if small else hot_joinable(by_size)
-    lines = F.split(F.col(text_col), "\n")
-    passages = F.when(F.size(lines) > 1, F.array_append(lines, F.col(text_col))).otherwise(lines)
-    parts = docs.select(F.col(id_col).alias("id"), F.explode(passages).alias("passage"))
-    fit = parts.withColumn("size", F.regexp_count("passage", F.lit(_WORD)) - 1).join(by_size, "size")
-    # The least negated coefficient is the greatest, and among equals the first licence comes first.
-    compared = lambda own: F.array_min(F.transform("templates", lambda t: F.struct(
-        (-2 * F.size(F.array_intersect(own, t["known"])) / (F.col("size") + F.size(t["known"]))).alias("minus"), t["license"].alias("license"))))
-    reached = F.filter(F.array(_with(bigrams(F.col("passage")), compared)), lambda best: best["minus"] <= -dice)
-    best = fit.select("id", F.explode(reached).alias("best"))
-    found = best.groupBy("id", F.col("best.license").alias("license")).agg((-F.min("best.minus")).alias("dice"), F.count(F.lit(1)).alias("places"))
+    known = templates.select("license", "text", bigrams(F.col("text")).alias("pairs")).where("text is not null")
+    # Of a template's bigrams a passage can lack this part at most.
+    lacking = F.floor(F.size("pairs") * (1 - dice / (2 - dice)) + 1e-9).cast("int")
+    known = known.select("text", F.struct("license", F.size("pairs").alias("size"), F.array_distinct("pairs").alias("distinct"),
+                                          _numbered(F.col("pairs")).alias("numbered"), lacking.alias("lacking")).alias("t")).where("t.size > 0")
+    passes = -(-max(1, templates.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS)
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    rows = rows.withColumn("pairs", bigrams(F.col("text"))).withColumn("fitting", F.array().cast(f"array<{known.schema['t'].dataType.simpleString()}>"))
+    for i in range(passes):
+        part = known.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i)
+        part = part.agg(F.collect_list("t").alias("templates"), F.array_distinct(F.flatten(F.collect_list("t.distinct"))).alias("vocabulary"))
+        fits = lambda own: F.filter("templates", lambda t: (F.size(own) >= F.size(t["distinct"]) - t["lacking"]) & (
+            F.size(F.array_intersect(t["distinct"], own)) >= F.size(t["distinct"]) - t["lacking"]))
+        rows = rows.crossJoin(F.broadcast(part)).select("id", "text", "pairs", F.concat("fitting", _with(
+            F.array_intersect("pairs", "vocabulary"), fits)).alias("fitting"))
+    # An outer explode keeps the optimizer from computing the array a second time in a filter.
+    rows = rows.select("id", "text", "pairs", F.explode_outer(F.filter(F.array("fitting"), lambda f: F.size(f) > 0)).alias("fitting")).where("fitting is not null")
+    sizes = F.filter(F.transform(F.split("text", _BREAK), lambda part: F.regexp_count(part, F.lit(_WORD))), lambda n: n > 0)
+    ends = F.aggregate(sizes, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+    passages = _with(ends, lambda e: _apart(F.flatten(F.transform("fitting", lambda t: _passages(F.col("pairs"), e, t, dice)))))
+    found = rows.select("id", F.explode_outer(passages).alias("best")).where("best is not null")
+    found = found.groupBy("id", F.col("best.license").alias("license")).agg((-F.min("best.minus_dice")).alias("dice"), F.count(F.lit(1)).alias("places"))
     return found.withColumnRenamed("id", id_col)
