@@ -4,6 +4,7 @@ import collections
 import hashlib
 import os
 import random
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -159,12 +160,28 @@ def test_licence_notices_survive_small_changes(spark):
     assert {(r.doc_id, r.license) for r in found} == {(1, "MIT"), (2, "Apache-2.0"), (4, "GPL-2.0")}
 
 
+def test_full_licence_texts_are_found(spark):
+    texts = {name: files(licenses.__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8") for name in licenses.FULL_TEXTS}
+    rows = [row for name, text in texts.items() for row in (
+        (f"{name} alone", text), (f"{name} within", f"A text about boats.\nIt has two lines.\n\n{text}\nMore about boats and the sea."),
+        (f"{name} in a line", " ".join(text.split())))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert {(r.doc_id, r.license, r.places) for r in found if r.dice > 0.98} == {(i, i.split()[0], 1) for i, _ in rows}
+
+
+def test_every_usual_notice_is_found(spark):
+    rows = [(i, f"Some text about boats\n{notice}\nand more of it") for i, (_, notice) in enumerate(licenses.NOTICES)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.dice, r.places) for r in found} == {(i, name, 1.0, 1) for i, (name, _) in enumerate(licenses.NOTICES)}
+    assert {"LicenseRef-All-Rights-Reserved", "CC-BY-SA-4.0", "CC-BY-NC-4.0"} <= {r.license for r in found}
+
+
 def test_licence_notices_over_several_lines_and_within_lines(spark):
     header = "# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except\n# in compliance with the License.\n"
     rows = [(1, f"# Boats\n#\n{header}\nimport boats\n"), (2, "It floats. Released under the MIT License. It is a boat."),
-            (4, "It was not released under the MIT License but sold.")]
+            (3, "Boats float. All rights\nreserved. All rights reserved.\nThe end"), (4, "It was not released under the MIT License but sold.")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.license, r.places) for r in found} == {(1, "Apache-2.0", 1), (2, "MIT", 1)}
+    assert {(r.doc_id, r.license, r.places) for r in found} == {(1, "Apache-2.0", 1), (2, "MIT", 1), (3, "LicenseRef-All-Rights-Reserved", 2)}
 
 
 @pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.95)])

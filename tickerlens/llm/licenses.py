@@ -9,10 +9,16 @@ counted up to each end of a line or sentence, bound the coefficient of every run
 from __future__ import annotations
 
 from collections.abc import Callable
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU = ("This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published "
+        "by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.")
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives",
+       "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
 #: Usual notices by which texts declare their licence: SPDX identifier and wording.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -23,15 +29,22 @@ NOTICES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This library is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("GPL-3.0", _GNU.format(what="program", name="General Public License", version="3")),
+    ("GPL-2.0", _GNU.format(what="program", name="General Public License", version="2")),
+    ("LGPL-3.0", _GNU.format(what="library", name="Lesser General Public License", version="3")),
+    ("LGPL-2.1", _GNU.format(what="library", name="Lesser General Public License", version="2.1")),
+    ("AGPL-3.0", _GNU.format(what="program", name="Affero General Public License", version="3")),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *[(f"CC-{short}-{version}", wording) for version, reach in (("4.0", "International"), ("3.0", "Unported")) for short, long in _CC.items()
+      for wording in (f"Licensed under CC {short} {version}.", f"This work is licensed under a Creative Commons {long} {version} {reach} License.")],
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
+#: Licences whose full texts are looked for as well.
+FULL_TEXTS = ["AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MIT", "MPL-2.0"]
+
 #: Characters of templates looked for in one pass; more templates take several passes.
 PASS_CHARS = 5_000_000
 #: Of templates with up to this many bigrams, every run within the bound is compared in full, of longer ones the likeliest.
@@ -58,8 +71,9 @@ def _numbered(pairs: Column) -> Column:
 
 
 def default_templates(like: DataFrame) -> DataFrame:
-    """``license, text`` of the usual notices, in the session of ``like``."""
-    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in NOTICES])
+    """``license, text`` of the usual notices and licence texts, in the session of ``like``."""
+    texts = [(name, files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS]
+    rows = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in NOTICES + texts])
     return like.sparkSession.range(1).select(F.inline(rows))
 
 
