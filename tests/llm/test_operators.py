@@ -52,6 +52,14 @@ def test_near_duplicates_match_brute_force(copies, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found} == {i: (len(sets[i]), parent[i], parent[i] == i) for i in range(len(rows))}
 
 
+@pytest.mark.parametrize("words", range(8, 13))
+def test_short_texts_that_differ_by_a_last_word_share_a_band(words):
+    texts = [" ".join(f"w{pair}x{i}" for i in range(n)).encode() for pair in range(3000) for n in (words, words + 1)]
+    keys = near_duplicates.band_keys(np.stack([near_duplicates.registers(s) for s in wordhash.shingles_by_text(texts, 5)]))
+    # At a similarity of 0.8, that of 8 and 9 words, one pair in 5,000 may share none.
+    assert (~(keys[::2] == keys[1::2]).any(axis=1)).sum() <= (3 if words == 8 else 1)
+
+
 def test_repeated_passages_match_brute_force(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
     texts = [(r.text or "").encode().split() for r in docs]

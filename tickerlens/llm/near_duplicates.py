@@ -26,8 +26,8 @@ _MANTISSA_BITS = 10
 BANDS, BAND_ROWS = 36, 7
 _BAND_CODES = mix(np.arange(1, BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 _BAND_SALTS = mix(np.arange(1001, 1001 + BANDS, dtype=np.uint64))
-#: Where an empty bucket looks for a register to borrow, in this order.
-_PROBES = (mix(np.arange(BUCKETS * 64, dtype=np.uint64)) % np.uint64(BUCKETS)).astype(np.int64).reshape(BUCKETS, 64)
+#: For each register, a permutation of all buckets: the rank of each. An empty bucket borrows from the filled one of lowest rank.
+_RANKS = mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS).argsort(axis=1).argsort(axis=1).astype(np.uint8)
 #: Chance that two different smallest hashes leave the same register: equal zeros (1/3) and equal mantissas.
 _COLLISION = 2.0**-_MANTISSA_BITS / 3
 
@@ -49,15 +49,9 @@ def band_keys(sketches: np.ndarray) -> np.ndarray:
     """One key for each band of each sketch. Empty buckets first borrow a register, in an order that all share."""
     filled = sketches.copy()
     for row, own in zip(filled, sketches):
-        empty = np.flatnonzero(own == 0)
-        if len(empty) == BUCKETS:
-            continue
-        for probe in range(_PROBES.shape[1]):
-            if not len(empty):
-                break
-            row[empty] = own[_PROBES[empty, probe]]
-            empty = empty[row[empty] == 0]
-        row[empty] = own[np.flatnonzero(own)[0]]
+        empty, lenders = np.flatnonzero(own == 0), np.flatnonzero(own)
+        if len(empty) and len(lenders):
+            row[empty] = own[lenders[_RANKS[empty[:, None], lenders].argmin(axis=1)]]
     bands = filled[:, :BANDS * BAND_ROWS].astype(np.uint64).reshape(len(filled), BANDS, BAND_ROWS)
     return mix((bands * _BAND_CODES).sum(axis=2, dtype=np.uint64) ^ _BAND_SALTS).view(np.int64)
 
