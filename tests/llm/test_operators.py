@@ -137,6 +137,18 @@ def test_leaks_with_other_numbers_names_and_units(spark):
     assert not found(other) and not found("A text about nothing of the kind, with 12 km and 3 hours in it.")
 
 
+def leaks_of(item: str, text: str) -> dict:
+    return decontamination.BenchmarkIndex([1], [item.encode()]).leaks(*next(iter(decontamination.templates([text.encode()]))))
+
+
+def test_leaks_in_other_case_and_with_other_names_at_sentence_starts():
+    item = "Tom has 5 apples. Ann has 7 pears. How many fruits do they have?"
+    assert leaks_of(item, "So. " + item.replace("Tom", "Bob").replace("Ann", "Sue")) == {1: 14}
+    assert leaks_of(item, f"SOME TEXT. {item.upper()} MORE") == {1: 14} and leaks_of(item, f"Some Text {item.title()}") == {1: 14}
+    names = "Tom has 5 red apples. Ann has 7 ripe pears. Tim has 9 blue plums. Eve has 4 figs."
+    assert leaks_of(names, names.replace("Tom", "Bob").replace("Ann", "Sue").replace("Tim", "Joe").replace("Eve", "Kim")) == {1: 19}
+
+
 def test_inconsistent_slots_end_a_match():
     item = "From here 5 boxes go up and 5 boxes go down the long stairs again"
     index = decontamination.BenchmarkIndex([1], [item.encode()])

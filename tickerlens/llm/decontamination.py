@@ -1,8 +1,9 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Texts become templates: a number, a unit after a number and a name inside a sentence each turn into a
-placeholder of their kind; punctuation and case are dropped. Documents and benchmark items meet where they
-share a window of template words. A match then has to be consistent: along the matched stretch, equal values
+placeholder of their kind; punctuation and case are dropped. Capitals tell names only roughly, so each text has
+three views: capitalised words inside sentences are names, or all capitalised words are, or none. Documents and
+benchmark items meet where they share a window of words of any view. A match then has to be consistent: along the matched stretch, equal values
 in the item's slots must be equal in the document's.
 """
 
@@ -21,7 +22,7 @@ from tickerlens.llm.wordhash import hash_bytes, pieces, split_words, window_hash
 WINDOW = 8
 #: A stretch of this many matching words gives a leak away, or the whole item if it is shorter.
 STRETCH = 13
-#: Items with fewer words outside slots could match by chance and are not looked for.
+#: Items with fewer words outside slots could match by chance; they are not looked for.
 LEAST_LITERALS = 5
 #: Characters of benchmark text looked for in one pass; a larger benchmark takes several passes.
 PASS_CHARS = 20_000_000
@@ -44,8 +45,8 @@ NUMBER, UNIT, NAME = (np.uint64(x) for x in (1, 2, 3))
 _UNITS = np.sort(split_words([UNITS.encode()]).hashes)
 
 
-def templates(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text its template, a code for each word, and the words' own hashes."""
+def templates(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each text its template, a code for each word, the words' own hashes, and the template with all capitalised words as names."""
     for piece in pieces(texts):
         words = split_words(piece)
         wordy = np.flatnonzero(_WORDY[words.raw])
@@ -67,8 +68,15 @@ def templates(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         codes = np.where(capital & ~opens, NAME, values)
         at = np.minimum(np.searchsorted(_UNITS, values), len(_UNITS) - 1)
         unit = (_UNITS[at] == values) & np.concatenate([[False], number[:-1]])
-        codes = np.where(number, NUMBER, np.where(unit, UNIT, codes))
-        yield from ((codes[a:b], values[a:b]) for a, b in zip(text_at[:-1].tolist(), text_at[1:].tolist()))
+        codes, named = (np.where(number, NUMBER, np.where(unit, UNIT, x)) for x in (codes, np.where(capital, NAME, values)))
+        yield from ((codes[a:b], values[a:b], named[a:b]) for a, b in zip(text_at[:-1].tolist(), text_at[1:].tolist()))
+
+
+def _views(codes: np.ndarray, values: np.ndarray, named: np.ndarray) -> list[np.ndarray]:
+    """The template with names inside sentences, with all capitalised words as names, and without names; equal ones once."""
+    if not (named == NAME).any():
+        return [codes]
+    return [codes, named, np.where(codes == NAME, values, codes)]
 
 
 class BenchmarkIndex:
@@ -76,34 +84,37 @@ class BenchmarkIndex:
 
     def __init__(self, ids: list, texts: list[bytes]):
         self.items = []
-        places = defaultdict(list)
-        for id_, (codes, values) in zip(ids, templates(texts)):
+        places = defaultdict(set)
+        for id_, (codes, values, named) in zip(ids, templates(texts)):
             if (codes > NAME).sum() < LEAST_LITERALS:
                 continue
             length = min(WINDOW, len(codes))
-            for offset, hash_ in enumerate(window_hashes(codes, length).tolist()):
-                places[length, hash_].append((len(self.items), offset))
-            self.items.append((id_, codes, values))
+            for view in _views(codes, values, named):
+                for offset, hash_ in enumerate(window_hashes(view, length).tolist()):
+                    places[length, hash_].add((len(self.items), offset))
+            self.items.append((id_, codes, values, named))
         self.places = dict(places)
         self.hashes = {n: np.sort(np.array([h for m, h in places if m == n], dtype=np.uint64)) for n in {m for m, _ in places}}
 
-    def leaks(self, codes: np.ndarray, values: np.ndarray) -> dict:
+    def leaks(self, codes: np.ndarray, values: np.ndarray, named: np.ndarray) -> dict:
         """Items found in a text, with the length of the longest stretch that matches."""
         lines = set()
+        views = _views(codes, values, named)
         for length, known in self.hashes.items():
-            windows = window_hashes(codes, length)
-            if len(windows):
-                at = np.minimum(np.searchsorted(known, windows), len(known) - 1)
-                for start in np.flatnonzero(known[at] == windows).tolist():
-                    lines |= {(item, start - offset) for item, offset in self.places[length, int(windows[start])]}
+            for view in views:
+                windows = window_hashes(view, length)
+                if len(windows):
+                    at = np.minimum(np.searchsorted(known, windows), len(known) - 1)
+                    for start in np.flatnonzero(known[at] == windows).tolist():
+                        lines |= {(item, start - offset) for item, offset in self.places[length, int(windows[start])]}
         found: dict = {}
         for item, shift in lines:
-            id_, item_codes, item_values = self.items[item]
+            id_, item_codes, item_values, item_named = self.items[item]
             a, b = max(0, -shift), min(len(item_codes), len(codes) - shift)
-            own, other = item_codes[a:b], codes[a + shift:b + shift]
+            own, other = item_values[a:b], values[a + shift:b + shift]
             # Literal words match by themselves too, where only one side took them for a name.
-            same = (own == other) | (item_values[a:b] == values[a + shift:b + shift])
-            stretch = _longest_consistent(same, own, item_values[a:b], values[a + shift:b + shift])
+            same = (item_codes[a:b] == codes[a + shift:b + shift]) | (item_named[a:b] == named[a + shift:b + shift]) | (own == other)
+            stretch = _longest_consistent(same, item_named[a:b], own, other)
             if stretch >= min(STRETCH, len(item_codes)):
                 found[id_] = max(stretch, found.get(id_, 0))
         return found
