@@ -149,6 +149,12 @@ def test_leaks_in_other_case_and_with_other_names_at_sentence_starts():
     assert leaks_of(names, names.replace("Tom", "Bob").replace("Ann", "Sue").replace("Tim", "Joe").replace("Eve", "Kim")) == {1: 19}
 
 
+@pytest.mark.parametrize("item", ["Who painted the Mona Lisa?", "What is 17 times 23?", "Add 1 2 3 4 5 6 7 8 9 10 11"])
+def test_items_of_few_words_are_found_by_their_exact_words(item):
+    assert leaks_of(item, f"A quiz. {item} Do you know?") == {1: len(item.split())} == leaks_of(item, item.upper())
+    assert not leaks_of(item, item.replace("Lisa", "Vanna").replace("23", "24").replace("11", "12")) and not leaks_of(item, item[:-4])
+
+
 def test_inconsistent_slots_end_a_match():
     item = "From here 5 boxes go up and 5 boxes go down the long stairs again"
     index = decontamination.BenchmarkIndex([1], [item.encode()])

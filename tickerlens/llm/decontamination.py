@@ -22,7 +22,7 @@ from tickerlens.llm.wordhash import hash_bytes, pieces, split_words, window_hash
 WINDOW = 8
 #: A stretch of this many matching words gives a leak away, or the whole item if it is shorter.
 STRETCH = 13
-#: Items with fewer words outside slots could match by chance; they are not looked for.
+#: Items with fewer words outside slots could match by chance; only their exact words are looked for.
 LEAST_LITERALS = 5
 #: Characters of benchmark text looked for in one pass; a larger benchmark takes several passes.
 PASS_CHARS = 20_000_000
@@ -86,12 +86,16 @@ class BenchmarkIndex:
         self.items = []
         places = defaultdict(set)
         for id_, (codes, values, named) in zip(ids, templates(texts)):
-            if (codes > NAME).sum() < LEAST_LITERALS:
+            if not len(codes):
                 continue
             length = min(WINDOW, len(codes))
-            for view in _views(codes, values, named):
+            views = _views(codes, values, named)
+            if exact := bool((codes > NAME).sum() < LEAST_LITERALS):
+                # All words have to match, so the first window is enough to find them.
+                views = [values[:length]]
+            for view in views:
                 for offset, hash_ in enumerate(window_hashes(view, length).tolist()):
-                    places[length, hash_].add((len(self.items), offset))
+                    places[(exact, length), hash_].add((len(self.items), offset))
             self.items.append((id_, codes, values, named))
         self.places = dict(places)
         self.hashes = {n: np.sort(np.array([h for m, h in places if m == n], dtype=np.uint64)) for n in {m for m, _ in places}}
@@ -100,21 +104,24 @@ class BenchmarkIndex:
         """Items found in a text, with the length of the longest stretch that matches."""
         lines = set()
         views = _views(codes, values, named)
-        for length, known in self.hashes.items():
-            for view in views:
+        for (exact, length), known in self.hashes.items():
+            for view in [values] if exact else views:
                 windows = window_hashes(view, length)
                 if len(windows):
                     at = np.minimum(np.searchsorted(known, windows), len(known) - 1)
                     for start in np.flatnonzero(known[at] == windows).tolist():
-                        lines |= {(item, start - offset) for item, offset in self.places[length, int(windows[start])]}
+                        lines |= {(exact, item, start - offset) for item, offset in self.places[(exact, length), int(windows[start])]}
         found: dict = {}
-        for item, shift in lines:
+        for exact, item, shift in lines:
             id_, item_codes, item_values, item_named = self.items[item]
             a, b = max(0, -shift), min(len(item_codes), len(codes) - shift)
             own, other = item_values[a:b], values[a + shift:b + shift]
-            # Literal words match by themselves too, where only one side took them for a name.
-            same = (item_codes[a:b] == codes[a + shift:b + shift]) | (item_named[a:b] == named[a + shift:b + shift]) | (own == other)
-            stretch = _longest_consistent(same, item_named[a:b], own, other)
+            if exact:
+                stretch = len(item_codes) if np.array_equal(item_values, other) else 0
+            else:
+                # Literal words match by themselves too, where only one side took them for a name.
+                same = (item_codes[a:b] == codes[a + shift:b + shift]) | (item_named[a:b] == named[a + shift:b + shift]) | (own == other)
+                stretch = _longest_consistent(same, item_named[a:b], own, other)
             if stretch >= min(STRETCH, len(item_codes)):
                 found[id_] = max(stretch, found.get(id_, 0))
         return found
@@ -152,7 +159,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                item_text_col: str = "text") -> DataFrame:
     """``docs`` with ``leaks``: the benchmark items that each whole text holds, and how many words match in a row.
 
-    Null and empty texts hold none. Null items and items with a null id are not looked for; of a repeated id every text is. A
+    Items of few words besides numbers, units and names are found by their exact words, whatever the case. Null and
+    empty texts hold none. Null items and items with a null id are not looked for; of a repeated id every text is. A
     column ``leaks`` of the input is replaced. The benchmark is looked for in passes of bounded size.
     """
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null and text is not null")
