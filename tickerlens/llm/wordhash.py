@@ -62,6 +62,20 @@ def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+class WindowSums:
+    """Compares any two stretches of a sequence of hashes in constant time."""
+
+    def __init__(self, codes: np.ndarray):
+        up, self._down = _WINDOW_POWERS.upto(len(codes) + 1)
+        self._total = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(mix(codes) * up[:-1], out=self._total[1:])
+
+    def equal(self, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Whether the stretches of ``length`` codes that begin at ``a`` and at ``b``, not before it, are equal."""
+        first, second = self._total[a + length] - self._total[a], self._total[b + length] - self._total[b]
+        return first == second * self._down[b - a]
+
+
 class Words(NamedTuple):
     """The words of several texts, in order."""
 
