@@ -15,6 +15,7 @@ from tickerlens.llm.quality import fit_quality, score_quality
 from tickerlens.llm.repeated_passages import remove_repeated_passages
 from tickerlens.llm.samples import fold
 from tickerlens.llm.sharding import balanced_shards
+from tickerlens.llm.simhash_groups import simhash_groups
 from tickerlens.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -56,6 +57,11 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(_table(spark, tables_dir, "documents"), percent=85).drop("text_hash")
 
 
+def simhash_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most 4 bits: ``doc_id, fingerprint, component_id``."""
+    return simhash_groups(_table(spark, tables_dir, "documents"))
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages of 35 or more words that occur again anywhere.
 
