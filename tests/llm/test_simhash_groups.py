@@ -38,7 +38,7 @@ def test_fingerprints(text):
 
 
 @pytest.mark.parametrize("most", [0, 2, 4, 7])
-@pytest.mark.parametrize("step", [16, 1 << 18])
+@pytest.mark.parametrize("step", [2, 1 << 12])
 def test_index_finds_all_links(most, step, monkeypatch):
     monkeypatch.setattr(S, "_STEP", step)
     rng = random.Random(most)
@@ -54,7 +54,7 @@ def test_any_few_differences_leave_two_fields_untouched():
     rng = random.Random(1)
     for _ in range(2000):
         flips = sum({1 << rng.randrange(64) for _ in range(4)})
-        assert any(not flips & mask for mask in S.field_masks(4))
+        assert all(any(not flips & mask for mask in S.field_masks(4, untouched)) for untouched in (1, 2, 3))
 
 
 @pytest.mark.parametrize("group", [1 << 16, 8])

@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from tickerlens.llm.components import connected_components, hot_joinable, stored
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-#: Neighbours under one node; pairs of nodes compared at a time.
-_FAN, _STEP = 8, 1 << 18
+#: Neighbours under one node; pairs of nodes whose children are compared at a time.
+_FAN, _STEP = 8, 1 << 12
 #: Fingerprints compared in one task; of larger groups every two parts of half this size meet.
-GROUP = 1 << 16
+GROUP = 1 << 15
 _ALL = np.uint64((1 << 64) - 1)
 
 
@@ -80,37 +80,44 @@ class GrayIndex:
         top = np.arange(len(self.levels[-1][0]))
         stack = [(len(self.levels) - 1, top, top)] if len(self.levels) > 1 else []
         self._label()
+        place = np.arange(_FAN)
         while stack:
             level, a, b = stack.pop()
-            value, fixed, first, end = self.levels[level]
-            near = np.bitwise_count((value[a] ^ value[b]) & fixed[a] & fixed[b]) <= most
-            near &= (self.labels[level][a] != self.labels[level][b]) | (self.labels[level][a] < 0)
-            a, b = a[near], b[near]
-            if not len(a):
-                continue
-            if level == 0:
-                self._unite(a, b)
-                continue
-            # As many pairs as their children allow go down; the others wait.
-            many = np.cumsum((end[a] - first[a]) * (end[b] - first[b]))
-            cut = max(1, int(np.searchsorted(many, _STEP, side="right")))
-            if cut < len(a):
-                stack.append((level, a[cut:], b[cut:]))
-                a, b, many = a[:cut], b[:cut], many[:cut]
-            wide = end[b] - first[b]
-            pair = np.repeat(np.arange(len(a)), np.diff(np.append(0, many)))
-            place = np.arange(many[-1]) - np.append(0, many)[pair]
-            left, right = first[a][pair] + place // wide[pair], first[b][pair] + place % wide[pair]
-            # A node meets itself: each two of its children once, and below them each child itself.
-            once = (left < right) | ((left == right) if level > 1 else False) | (a != b)[pair]
-            stack.append((level - 1, left[once], right[once]))
+            if len(a) > _STEP:
+                stack.append((level, a[_STEP:], b[_STEP:]))
+                a, b = a[:_STEP], b[:_STEP]
+            # What has been connected since this pair was found.
+            apart = self._apart(level, a, b)
+            a, b = a[apart], b[apart]
+            first, end = self.levels[level][2:]
+            value, fixed = self.levels[level - 1][:2]
+            left, right = (np.minimum(first[x][:, None] + place, end[x][:, None] - 1) for x in (a, b))
+            differing = value[left][:, :, None] ^ value[right][:, None, :]
+            if level > 1:
+                differing &= fixed[left][:, :, None] & fixed[right][:, None, :]
+            near = np.bitwise_count(differing) <= most
+            near &= (place < (end - first)[a][:, None])[:, :, None] & (place < (end - first)[b][:, None])[:, None, :]
+            # A node meets itself: each two of its children once, and above the fingerprints each child itself.
+            near &= (a != b)[:, None, None] | (place[:, None] < place + (level > 1))
+            pair, i, j = np.nonzero(near)
+            left, right = left[pair, i], right[pair, j]
+            if level == 1:
+                self._unite(left, right)
+            elif len(left):
+                stack.append((level - 1, left, right))
         out = np.empty(len(self.order), dtype=np.int64)
         out[self.order] = self.order[self.component]
         return out
 
+    def _apart(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (self.labels[level][a] != self.labels[level][b]) | (self.labels[level][a] < 0)
+
     def _unite(self, a: np.ndarray, b: np.ndarray) -> None:
-        parent = np.arange(len(self.component))
         a, b = self.component[a], self.component[b]
+        a, b = a[a != b], b[a != b]
+        if not len(a):
+            return
+        parent = np.arange(len(self.component))
         while len(a):
             np.minimum.at(parent, np.maximum(a, b), np.minimum(a, b))
             while (parent[parent] != parent).any():
@@ -128,20 +135,25 @@ class GrayIndex:
             self.labels.append(np.where(least == largest, least, -1))
 
 
-def field_masks(most: int) -> list[int]:
-    """Masks of any two of ``most`` + 2 fields of the 64 bits: fingerprints that differ in at most ``most`` bits agree on one."""
-    cuts = [64 * i // (most + 2) for i in range(most + 3)]
+def field_masks(most: int, untouched: int = 2) -> list[int]:
+    """Masks of any ``untouched`` of ``most`` + ``untouched`` fields of the 64 bits: at most ``most`` differences miss one mask."""
+    total = most + untouched
+    cuts = [64 * i // total for i in range(total + 1)]
     fields = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    return [a | b for a, b in combinations(fields, 2)]
+    return [sum(chosen) for chosen in combinations(fields, untouched)]
 
 
-def simhash_groups(docs: DataFrame, shingle: int = 4, most: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def simhash_groups(docs: DataFrame, shingle: int = 4, most: int = 4, untouched: int = 2, id_col: str = "doc_id",
+                   text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col, fingerprint`` (16 hexadecimal digits) and ``component_id``.
 
     Documents whose fingerprints differ in at most ``most`` bits are linked; ``component_id`` is the smallest id
     that links lead to. A-Z count as a-z; words are separated by ASCII white space. Fewer words than ``shingle``
     make one shingle of all. Null texts and texts without words have the fingerprint zero and are linked like any
     other. Null ids count as larger than all others. Repeated rows are kept; other columns are ignored.
+
+    Fingerprints are compared if they agree on ``untouched`` fields. That finds all links with any number; beyond
+    some billion documents 3 makes less work than 2.
     """
     @F.pandas_udf("long")
     def simhash(texts: pd.Series) -> pd.Series:
@@ -150,7 +162,7 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, most: int = 4, id_col: str
 
     rows = stored(docs.select(F.col(id_col).alias("id"), simhash(text_col).alias("print")), "simhash")
     prints = stored(rows.groupBy("print").agg(F.min("id").alias("id")), "fingerprints")
-    classes = connected_components(_links(prints.select("print"), most), "a", "b").withColumnRenamed("node", "print")
+    classes = connected_components(_links(prints.select("print"), most, untouched), "a", "b").withColumnRenamed("node", "print")
     classed = prints.join(classes, "print", "left").select("print", "id", F.coalesce("component", "print").alias("class"))
     smallest = classed.groupBy("class").agg(F.min("id").alias("component_id"))
     named = classed.drop("id").join(hot_joinable(smallest), "class").select("print", "component_id")
@@ -158,9 +170,9 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, most: int = 4, id_col: str
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _links(prints: DataFrame, most: int) -> DataFrame:
+def _links(prints: DataFrame, most: int, untouched: int) -> DataFrame:
     """``a, b``: enough links between distinct fingerprints to connect all groups."""
-    fields = F.array(*[F.col("print").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in field_masks(most)])
+    fields = F.array(*[F.col("print").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m)) for m in field_masks(most, untouched)])
     keyed = prints.select("print", F.posexplode(fields).alias("mask", "pattern"))
     sizes = keyed.groupBy("mask", "pattern").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.when(F.col("size") > GROUP, F.ceil(2 * F.col("size") / GROUP)).otherwise(1).cast("int")
@@ -177,7 +189,7 @@ def _links(prints: DataFrame, most: int) -> DataFrame:
         for batch in batches:
             held.append(batch)
             size += len(batch)
-            if size >= 4 * GROUP:
+            if size >= 8 * GROUP:
                 rows = pd.concat(held)
                 last = int(np.searchsorted(rows["group"], rows["group"].iloc[-1]))
                 if last:
