@@ -114,12 +114,16 @@ def _without_copies(texts: list[bytes]) -> list[bytes]:
 
 def _texts_with_word(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words and stems, and the number of texts that hold each."""
-    seen = [np.zeros(0, dtype=np.uint64)]
+    words, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     for piece in pieces(texts):
-        words = split_words([t.translate(_FOLD) for t in piece])
-        stems = np.stack([_stems(words, size) for size in _STEMS], axis=1)
-        seen += [np.unique(stems[start:end]) for start, end in words.spans()]
-    return np.unique(np.concatenate(seen), return_counts=True)
+        found = split_words([t.translate(_FOLD) for t in piece])
+        stems = np.stack([_stems(found, size) for size in _STEMS], axis=1)
+        seen, times = np.unique(np.concatenate([words[:0], *(np.unique(stems[start:end]) for start, end in found.spans())]), return_counts=True)
+        # Merged piece by piece, so that no more than the distinct words are held.
+        both = np.union1d(words, seen)
+        counts = _spread(both, words, counts) + _spread(both, seen, times)
+        words = both
+    return words, counts
 
 
 def _spread(words: np.ndarray, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
