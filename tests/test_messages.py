@@ -18,6 +18,8 @@ POST_CASES = [
     ('{"id_str": "3", "favorite_count": 3.0}', False),
     ('{"id_str": "4", "created_at_day": "2025-02-30", "lang": "en", "source": {"x": 1}}', True),
     ('{"id_str": "5", "created_at_day": "02/28/2025", "retweeted_count": null}', True),
+    ('{"id_str": "7"}] [{"id_str": "8"}', False), ('{"id_str": "7"} {"id_str": "8"}', False), ('{"id_str": "7"},{"id_str": "8"}', False),
+    (' {"id_str": "9", "text": "a ], [ \\" b"}\n', True),
     ('', False), ('not json', False), ('{"create', False), ('[{"id_str": "6"}]', False),
 ]
 
@@ -28,6 +30,10 @@ QUOTE_CASES = [
     ('{"ticker": "a", "day_close": "NaN"}', False),
     ('{"ticker": "a", "day_open": "12.5"}', False),
     ('{"ticker": "a", "exchange": "x", "date": "2025-02-27"}', True),
+    ('{"ticker": "a"}] [{"ticker": "b"}', False),
+    ('{"ticker": "a", "extra": {"day_open": "x"}}', True),
+    ('{"ticker": "a", "extra": {"day_open": "x"}, "received": "1.5"}', False),
+    ('{"ticker": "a", "note": "\\"day_open\\": \\"x", "day_low": -Infinity}', True),
     ('', False), ('not json', False),
 ]
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
@@ -9,7 +10,9 @@ from tickerlens.functions.learned import learn_word_weights, learned_scorer
 from tickerlens.operators.sentiment import scorer_agreement, score_posts
 from tickerlens.plans.jobs import publish_post_serving, sentiment_accuracy, weekly_post_report
 from tickerlens.plans.nightly import nightly_batch_run
+from tickerlens.plans import streams, tracking
 from tickerlens.plans.tracking import onboard_tickers
+from tickerlens.streaming.ingest import ingest_quotes
 
 
 def test_a_second_nightly_run_returns_the_same_rows(spark, sf001, tmp_path):
@@ -38,6 +41,31 @@ def test_onboarding_loads_each_ticker_once(spark, sf001, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/quotes").count() == before
 
 
+def test_onboarding_that_was_stopped_loads_each_bar_once(spark, odd, tmp_path, monkeypatch):
+    expected = onboard_tickers(spark, odd, root=f"{tmp_path}/whole").collect()
+
+    def stopped(*args, **kwargs):
+        for query in ingest_quotes(*args, **kwargs):
+            query.awaitTermination()
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(tracking, "ingest_quotes", stopped)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        onboard_tickers(spark, odd, root=f"{tmp_path}/stopped")
+    monkeypatch.undo()
+    assert sorted(onboard_tickers(spark, odd, root=f"{tmp_path}/stopped").collect()) == sorted(expected)
+    loaded = [sorted(map(str, spark.read.parquet(f"{tmp_path}/{run}/quotes").drop("received").collect())) for run in ("whole", "stopped")]
+    assert loaded[0] == loaded[1]
+
+
+def test_topics_without_accepted_messages_give_no_rows(spark, tmp_path):
+    rejected = spark.createDataFrame([(1, "not json")], "msg_id long, value string").select("msg_id", F.current_timestamp().alias("landed_at"), "value")
+    rejected.write.parquet(f"{tmp_path}/post_feed.parquet")
+    rejected.limit(0).write.parquet(f"{tmp_path}/quote_feed.parquet")
+    assert streams.ingest_posts(spark, str(tmp_path)).collect() == []
+    assert streams.ingest_quotes(spark, str(tmp_path)).collect() == []
+
+
 def test_learned_scorer_follows_the_ratings(spark):
     draw = random.Random(5)
     words = {0: "awful", 1: "poor", 2: "plain", 3: "fine", 4: "superb"}

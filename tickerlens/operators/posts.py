@@ -28,9 +28,9 @@ def normalize_posts(posts: DataFrame) -> DataFrame:
             .select("tweet_date", "tweet_id", "retweets", "favorited", "user_id"))
 
 
-def engagement_per_author(norm_posts: DataFrame) -> DataFrame:
-    """Posts (non-null ids), retweets and favourites per author; NULL author forms one row."""
-    return (norm_posts.groupBy("user_id")
+def engagement_per_author(norm_posts: DataFrame, *by: str) -> DataFrame:
+    """Posts (non-null ids), retweets and favourites per author (and ``by``); NULL author forms one row."""
+    return (norm_posts.groupBy(*by, "user_id")
             .agg(F.count("tweet_id").alias("count_tweets"),
                  F.sum("retweets").alias("sum_retweets"),
                  F.sum("favorited").alias("sum_favorited")))

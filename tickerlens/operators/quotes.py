@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tickerlens.functions.dates import as_date, five_years_back, trailing_week
 from tickerlens.sources.tables import newest_rows
@@ -41,9 +41,9 @@ def normalize_quotes(quotes: DataFrame) -> DataFrame:
                          day_change().alias("day_change"), "day_volume")
 
 
-def quote_statistics(norm_quotes: DataFrame) -> DataFrame:
-    """Mergeable statistics per ticker: count of bars, sums of open/close/change/volume, extremes."""
-    return (norm_quotes.groupBy("ticker")
+def quote_statistics(norm_quotes: DataFrame, *by: Column) -> DataFrame:
+    """Mergeable statistics per ticker (and ``by``): count of bars, sums of open/close/change/volume, extremes."""
+    return (norm_quotes.groupBy(*by, "ticker")
             .agg(F.count(F.lit(1)).alias("count_trading_days"),
                  F.sum("day_open").alias("sum_day_open"),
                  F.max("day_high").alias("max_day_high"),

@@ -14,6 +14,7 @@ the week's posts, by a semi join on their ids, and score only these.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -23,9 +24,9 @@ from tickerlens.functions.text import clean_text, longest_sentence, split_senten
 from tickerlens.operators.posts import normalize_posts
 
 
-def clean_posts(posts: DataFrame) -> DataFrame:
-    """``tweet_id`` and the cleaned text of every master row."""
-    return posts.select("tweet_id", clean_text(F.col("text")).alias("cleaned"))
+def clean_posts(posts: DataFrame, *keep: str) -> DataFrame:
+    """``tweet_id`` and the cleaned text of every master row, and the columns to ``keep``."""
+    return posts.select(*keep, "tweet_id", clean_text(F.col("text")).alias("cleaned"))
 
 
 def sentence_sentiments(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
@@ -36,17 +37,20 @@ def sentence_sentiments(posts: DataFrame, scorer: Scorer = lexicon_class) -> Dat
     return classed.withColumn("label", class_label(F.col("cls")))
 
 
-def main_sentiment(posts: DataFrame, scorer: Scorer = lexicon_class) -> DataFrame:
+def main_sentiment(posts: DataFrame, scorer: Scorer = lexicon_class, keep: Sequence[str] = ()) -> DataFrame:
     """Each post row with its longest sentence and that sentence's class (NULL when there is none)."""
-    longest = clean_posts(posts).select("tweet_id", longest_sentence(split_sentences(F.col("cleaned"))).alias("sentence"))
-    return longest.select("tweet_id", "sentence", scorer(F.col("sentence")).alias("cls"))
+    longest = clean_posts(posts, *keep).select(*keep, "tweet_id", longest_sentence(split_sentences(F.col("cleaned"))).alias("sentence"))
+    return longest.select(*keep, "tweet_id", "sentence", scorer(F.col("sentence")).alias("cls"))
 
 
-def score_posts(posts: DataFrame, scorer: Scorer = lexicon_class, distinct_texts: bool = False) -> DataFrame:
-    """Every master row's score in {-1, -0.5, 0, 0.5, 1}; 0 for NULL, empty or unscorable text."""
+def score_posts(posts: DataFrame, scorer: Scorer = lexicon_class, distinct_texts: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Every master row's score in {-1, -0.5, 0, 0.5, 1}; 0 for NULL, empty or unscorable text.
+
+    ``keep`` names further columns to return; it needs ``distinct_texts`` to be off.
+    """
     if not distinct_texts:
-        scored = main_sentiment(posts, scorer)
-        return scored.select("tweet_id", class_score(F.col("cls")).alias("sentiment"))
+        scored = main_sentiment(posts, scorer, keep)
+        return scored.select(*keep, "tweet_id", class_score(F.col("cls")).alias("sentiment"))
     cleaned = clean_posts(posts)
     texts = cleaned.select("cleaned").distinct()
     classes = texts.select("cleaned", scorer(longest_sentence(split_sentences(F.col("cleaned")))).alias("cls"))

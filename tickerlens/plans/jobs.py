@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickerlens.functions.learned import learn_word_weights, learned_scorer
 from tickerlens.functions.scoring import lexicon_class
 from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, sentiment as S, serving as V, speed as SP
+from tickerlens.operators.retention import retired_snapshots
 from tickerlens.schemas import POST_WIRE, QUOTE_MEASURES, QUOTE_WIRE
 from tickerlens.session import new_run_folder
 from tickerlens.sources import messages as M, payloads as L, serving as SV, topics
@@ -260,6 +261,11 @@ def stored_quote_report(spark, tables_dir):
     return V.weekly_quote_report(merge_quote_layers(spark, tables_dir))
 
 
+def retire_snapshots(spark, tables_dir):
+    """Old view snapshots and table versions that no reader and no later version needs: ``snapshot_id, name, path, bytes``."""
+    return retired_snapshots(_t(spark, tables_dir, "snapshots"), _t(spark, tables_dir, "snapshot_reads"))
+
+
 def speed_rows_out_of_day(spark, tables_dir, as_of=DEFAULT_AS_OF):
     """Stored speed post rows that are not of ``as_of`` alone and so are missing from its dashboard."""
     return V.speed_rows_out_of_day(SV.read_serving(_t(spark, tables_dir, "serving_cells")), as_of)

@@ -34,6 +34,8 @@ def nightly_batch_run(spark: SparkSession, tables_dir: str, as_of: str | dt.date
 
     scores = None
     for part, path in (("master", streams.table_path(tables_dir, "posts")), ("intake", f"{root}/post_intake/posts")):
+        if part == "intake" and new_posts.isEmpty():
+            continue
         query = maintain_post_scores(table_stream(spark, path, POST_MASTER), f"{root}/scores/{part}",
                                      f"{root}/score_checkpoints/{part}", trigger_seconds=None)
         query.awaitTermination()

@@ -116,7 +116,11 @@ def onboard_tickers(spark: SparkSession, tables_dir: str, root: str | None = Non
         return history_bars(histories.join(accepted.select("ticker"), "ticker", "left_semi"))
 
     def load(accepted: DataFrame) -> None:
-        publish(encode_quotes(bars_of(accepted)), f"{root}/quote_topic")
+        # The write is named after the accepted requests, so that a run that was stopped later on doesn't repeat it.
+        requests = accepted.agg(F.bit_xor(F.xxhash64("id", "ticker"))).first()[0]
+        if requests is None:
+            return
+        publish(encode_quotes(bars_of(accepted)), f"{root}/quote_topic", name=f"onboard{requests}")
         for query in ingest_quotes(topic_stream(spark, f"{root}/quote_topic"), f"{root}/quotes", f"{root}/quote_rejects",
                                    f"{root}/checkpoints", trigger_seconds=None):
             query.awaitTermination()

@@ -18,8 +18,8 @@ from tickerlens.schemas import CORRUPT, POST_WIRE, QUOTE_WIRE
 _PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false"}
 _PRICE_FIELDS = ["day_open", "day_high", "day_low", "day_close", "received"]
-# A JSON string given for a price field ("day_close": "NaN", "day_open": "12.5"); the parser would
-# otherwise accept quoted special values as numbers.
+# A JSON string after a price field's name ("day_close": "NaN", "day_open": "12.5"), at any depth; only such
+# messages need a look at the types of their own fields.
 _QUOTED_PRICE = r'"(?:' + "|".join(_PRICE_FIELDS) + r')"\s*:\s*"'
 
 
@@ -32,19 +32,31 @@ def _parsed(value: Column, schema: T.StructType) -> Column:
 
 
 def _is_object_text(value: Column) -> Column:
-    """Exactly one JSON object, with JSON white space around it at most."""
+    """Exactly one JSON object, with JSON white space around it at most.
+
+    It is read as the first element of an array that ends with a hash of the text, which no text can imitate:
+    what closes the array early, or adds elements, moves the hash or loses it.
+    """
     trimmed = F.btrim(value, F.lit(" \t\r\n"))
-    alone = F.size(F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")) == 1
+    array = F.from_json(F.concat(F.lit("["), value, F.lit(',"'), F.md5(value), F.lit('"]')), "array<string>", _PARSE_OPTIONS)
+    alone = (F.size(array) == 2) & (F.get(array, F.lit(1)) == F.md5(value))
     return trimmed.startswith(F.lit("{")) & trimmed.endswith(F.lit("}")) & alone
 
 
+def _has_text_price(value: Column) -> Column:
+    """Whether a price field of the message itself is a string, which the parser could take for a number."""
+    typed = F.from_json(value, ", ".join(f"{f} variant" for f in _PRICE_FIELDS), _PARSE_OPTIONS)
+    is_text = [F.coalesce(F.schema_of_variant(typed[f]) == "STRING", F.lit(False)) for f in _PRICE_FIELDS]
+    return F.when(value.rlike(_QUOTED_PRICE), F.array_contains(F.array(*is_text), True)).otherwise(F.lit(False))
+
+
 def _post_ok(value: Column, parsed: Column) -> Column:
     return F.coalesce(_is_object_text(value) & parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
 
 
 def _quote_ok(value: Column, parsed: Column) -> Column:
     return F.coalesce(_is_object_text(value) & parsed.isNotNull() & parsed[CORRUPT].isNull()
-                      & ~value.rlike(_QUOTED_PRICE), F.lit(False))
+                      & ~_has_text_price(value), F.lit(False))
 
 
 def _post_row(p: Column) -> list[Column]:
