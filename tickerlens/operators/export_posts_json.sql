@@ -1,2 +1,2 @@
--- One folder per author (NULL authors share one), holding one line per post row.
-SELECT user_id, count(*) AS records FROM posts GROUP BY user_id
+-- One folder per author (missing authors share one), holding one line per post row.
+SELECT nullif(user_id, '') AS user_id, count(*) AS records FROM posts GROUP BY 1

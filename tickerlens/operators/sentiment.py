@@ -83,6 +83,12 @@ def scored_week(posts: DataFrame, as_of: str | dt.date, scores: DataFrame | None
     return posts_with_sentiment(week, post_sentiment(scores))
 
 
+def scored_authors(posts: DataFrame, user_ids: Sequence[str]) -> DataFrame:
+    """``posts_with_sentiment`` of the given authors; deliveries of their posts count whatever author they name."""
+    own = normalize_posts(posts.filter(F.col("user_id").isin(list(user_ids))))
+    return posts_with_sentiment(own, post_sentiment(score_posts(posts.join(own.select("tweet_id"), "tweet_id", "left_semi"))))
+
+
 def weekly_sentiment(with_sentiment: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Sum (not mean) of scores per author over the trailing week."""
     return (with_sentiment.filter(trailing_week("tweet_date", as_of))

@@ -151,10 +151,9 @@ def sentiment_returns(spark, tables_dir):
 def sentiment_returns_selected(spark, tables_dir, user_ids: Sequence[str] = DEFAULT_USERS,
                                tickers: Sequence[str] = DEFAULT_TICKERS):
     """The pairs of chosen authors and tickers. The selection is applied to each side before the
-    pairing, and the ticker filter reaches the quote scan.
-    A post's score spans deliveries of any author, so scoring still reads all posts."""
+    pairing, and both filters reach the scans. Only deliveries of the chosen authors' posts are scored."""
     posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")
-    daily = S.daily_sentiment(S.scored_posts(posts)).filter(F.col("user_id").isin(list(user_ids)))
+    daily = S.daily_sentiment(S.scored_authors(posts, user_ids))
     chosen = quotes.filter(F.col("ticker").isin(list(tickers)))
     return pairs.select_pairs(pairs.sentiment_returns(daily, Q.normalize_quotes(chosen), chosen.count()), user_ids, tickers)
 

@@ -58,11 +58,13 @@ def _write_lines(lines: DataFrame, folder_col: str, path: str) -> None:
 def export_json(posts: DataFrame, path: str) -> DataFrame:
     """Write posts as JSON Lines, one folder per author, and return ``(user_id, records)`` per folder.
 
+    Posts whose author id is NULL or empty share a folder.
     Each input row becomes one line, so the per-folder line counts are counted from the input (one
     pruned column) instead of listing and re-reading everything that was written.
     """
-    _write_lines(encode_posts(posts, keep=[F.col("user_id").alias("author")]), "author", path)
-    return posts.groupBy("user_id").agg(F.count(F.lit(1)).alias("records"))
+    known = F.when(F.col("user_id") != "", F.col("user_id"))
+    _write_lines(encode_posts(posts, keep=[known.alias("author")]), "author", path)
+    return posts.groupBy(known.alias("user_id")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def export_quotes_json(quotes: DataFrame, path: str) -> DataFrame:
