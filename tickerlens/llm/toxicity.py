@@ -54,6 +54,8 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
 
 #: Words are looked up whole, then by their first bytes, so that inflected forms share what is known of a stem.
 _STEMS = (1 << 30, 6, 5, 4)
+#: Words and stems of single texts that are held before they are counted.
+_HELD = 1 << 20
 
 
 class WordScores(NamedTuple):
@@ -114,15 +116,24 @@ def _without_copies(texts: list[bytes]) -> list[bytes]:
 
 def _texts_with_word(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct words and stems, and the number of texts that hold each."""
-    words, counts = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    words, counts = np.zeros(0, dtype=np.uint64), np.zeros(0)
+    held = [words]
+
+    def merge() -> None:
+        nonlocal words, counts
+        seen, times = np.unique(np.concatenate(held), return_counts=True)
+        both = np.union1d(words, seen)
+        words, counts = both, _spread(both, words, counts) + _spread(both, seen, times)
+        held[1:] = []
+
     for piece in pieces(texts):
         found = split_words([t.translate(_FOLD) for t in piece])
         stems = np.stack([_stems(found, size) for size in _STEMS], axis=1)
-        seen, times = np.unique(np.concatenate([words[:0], *(np.unique(stems[start:end]) for start, end in found.spans())]), return_counts=True)
-        # Merged piece by piece, so that no more than the distinct words are held.
-        both = np.union1d(words, seen)
-        counts = _spread(both, words, counts) + _spread(both, seen, times)
-        words = both
+        held += [np.unique(stems[start:end]) for start, end in found.spans()]
+        # Counted now and then, so that little more than the distinct words is held.
+        if sum(map(len, held)) > _HELD:
+            merge()
+    merge()
     return words, counts
 
 
