@@ -4,8 +4,10 @@ To reach a source's target, each of its documents should be taken a fractional n
 is taken for sure. The fractions are rounded in pairs: two documents of about the same size pass mass from
 one to the other, at random and without bias, until one of them holds 0 or 1 and is settled; the other goes on
 to the next pair. Groups of documents of one size do so in parallel, and what each leaves over is combined in
-turn. The last few documents of a source differ in size; of several random roundings of these, the one that
-comes nearest to the target is taken (rejective sampling).
+turn, together with the words by which the settled ones missed their share. The last few documents of a source
+differ in size; of several random roundings of these, the one that brings the whole source nearest to its
+target is taken (rejective sampling). Documents that are long for their source's target are rounded before the
+others, which then make up for the difference.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ FAN_IN = 512
 FEW_SOURCES = 10_000
 #: Documents count as equally large within an eighth of a natural logarithm.
 _BANDS = 8
+#: Documents of more than one part in ``LONG`` of their source's target are long. They are rounded first.
+LONG = 50
 #: Roundings tried for the last documents of each source, at most one for each band of sizes.
 TRIES = 64
 
@@ -63,23 +67,45 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     """
     sized = stored(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
                                F.col(source_col).alias("source"), count_words(F.col(text_col)).alias("size")), "mixing")
-    targets = stored(source_targets(sized, weights, most, share), "mixing")
+    targets = stored(source_targets(sized, weights, most, share).withColumn(
+        "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))), "mixing")
+    long_ = F.col("size") * LONG > F.col("target")
+    first = stored(_rounded(_at_rate(sized, targets).where(long_)), "mixing")
+    # What the long documents have left of the target is for the others.
+    taken = first.groupBy(F.col("doc.source").alias("_source")).agg(
+        F.sum(F.col("copies") * F.col("doc.size")).alias("taken"), F.sum("doc.size").alias("long"))
+    left = F.col("source_size") - F.col("long")
+    rest = F.when(left > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(most)), (F.col("target") - F.col("taken")) / left)))
+    targets = targets.join(taken, F.col("source").eqNullSafe(F.col("_source")), "left").withColumn("rate", F.coalesce(rest, "rate"))
+    second = _rounded(_at_rate(sized, stored(targets.select("source", "source_size", "target", "rate"), "mixing")).where(~long_))
+    return first.unionByName(second).select(F.col("doc.id").alias(id_col), "doc.text_hash", "doc.source", "doc.size", "doc.source_size",
+                                            "doc.target", "copies")
+
+
+def _at_rate(sized: DataFrame, targets: DataFrame) -> DataFrame:
+    """The documents with the row of their source."""
     targets = F.broadcast(targets) if targets.count() <= FEW_SOURCES else hot_joinable(targets)
-    targets = targets.withColumnRenamed("source", "_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(1.0))
-    rows = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn("rate", rate)
-    sure = F.floor(F.col("rate") + 1e-9)
+    return sized.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+
+
+def _rounded(rows: DataFrame) -> DataFrame:
+    """``doc, copies``: each document's ``rate`` rounded up or down, so that the words of each source hardly change."""
+    # A document longer than the whole target would exceed it alone.
+    part = F.when((F.col("rate") < 1) & (F.col("size") > F.col("target")), F.lit(0.0)).otherwise(F.col("rate"))
+    sure = F.floor(part + 1e-9)
     doc = F.struct("id", "text_hash", "source", "size", "source_size", "target", sure.alias("sure"))
-    salts = -(-max(1, sized.count()) // FAN_IN)
+    salts = -(-max(1, rows.count()) // FAN_IN)
     items = rows.select("source", F.floor(F.log1p("size") * _BANDS).alias("band"),
                         F.pmod(F.xxhash64("id", "text_hash"), F.lit(salts)).alias("salt"),
-                        F.greatest(F.lit(0.0), F.col("rate") - sure).alias("part"), doc.alias("doc"))
+                        F.greatest(F.lit(0.0), part - sure).alias("part"), F.lit(0.0).alias("owed"), doc.alias("doc"))
     settled = []
     while salts:
         groups = stored(_settle(items.withColumn("try", F.lit(0)), ["source", "band", "salt"]), "mixing")
         settled.append(groups.select(F.explode("state.settled").alias("s")).select("s.doc", "s.up"))
         salts = 0 if salts == 1 else -(-salts // FAN_IN)
-        items = groups.select("source", "state.left.*").withColumn("salt", F.pmod("salt", F.lit(max(1, salts))))
+        taken = F.aggregate("state.settled", F.lit(0.0), lambda sum_, x: sum_ + x["up"] * x["doc"]["size"])
+        owed = F.col("mass") - taken - F.col("state.left.part") * F.col("state.left.doc.size")
+        items = groups.select("source", "state.left.*", owed.alias("owed")).withColumn("salt", F.pmod("salt", F.lit(max(1, salts))))
     tries = _settle(items.withColumn("try", F.explode(F.sequence(F.lit(1), F.lit(TRIES)))), ["source"])
     last = F.struct(F.col("state.left.doc").alias("doc"), (_random(F.col("state.left.doc"), F.col("try")) < F.col("state.left.part")).cast("int").alias("up"))
     rounded = tries.select("source", "try", "mass", F.array_append("state.settled", last).alias("docs"))
@@ -89,8 +115,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: f
     every = settled[0]
     for more in settled[1:]:
         every = every.unionByName(more)
-    return every.select(F.col("doc.id").alias(id_col), "doc.text_hash", "doc.source", "doc.size", "doc.source_size", "doc.target",
-                        (F.col("doc.sure") + F.col("up")).cast("int").alias("copies"))
+    return every.select("doc", (F.col("doc.sure") + F.col("up")).cast("int").alias("copies"))
 
 
 def _random(*of: Column) -> Column:
@@ -115,7 +140,7 @@ def _settle(items: DataFrame, keys: list[str]) -> DataFrame:
         left = F.when(old_settles, item(new, rest)).otherwise(item(old, rest))
         return F.struct(F.array_append(state["settled"], done).alias("settled"), left.alias("left"))
 
-    grouped = items.groupBy(*keys, "try").agg(members.alias("members"), F.sum(F.col("part") * F.col("doc.size")).alias("mass"))
+    grouped = items.groupBy(*keys, "try").agg(members.alias("members"), F.sum(F.col("part") * F.col("doc.size") + F.col("owed")).alias("mass"))
     first = F.col("members")[0]
     none = F.filter(F.transform("members", lambda x: F.struct(x["doc"].alias("doc"), F.lit(0).alias("up"))), lambda x: F.lit(False))
     start = F.struct(none.alias("settled"), item(first, first["part"]).alias("left"))
