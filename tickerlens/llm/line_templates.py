@@ -1,14 +1,16 @@
 """Removal of lines that follow a recurring template, such as notices, menus and log lines.
 
-Lines are parsed by a tree of fixed depth, as log parsers do: by their number of tokens, then by their
-leading tokens, and at the leaf by what remains once fields that vary are generalised. Tokens with digits
-always count as fields. Besides, each of the later tokens' sections in turn may vary, as long as most of the
-line stays fixed. A template that many documents share is boilerplate, and its lines are dropped.
+Lines are parsed by a tree of fixed depth, as log parsers do: by their number of tokens, then level by level by
+their tokens from the left. A level has one token, in lines of more than ``LEVELS`` tokens several. Tokens with
+digits always count as fields. Besides, any one or two levels may be fields that take every value, in lines of fewer
+tokens than levels as long as two thirds of them stay fixed. So a line belongs to several leaves, each with its template. A template that many
+documents share is boilerplate, and its lines are dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -17,34 +19,45 @@ from pyspark.sql import DataFrame
 from tickerlens.llm.recurrence import mark_recurring
 from tickerlens.llm.wordhash import Words, mix, pieces, range_hashes, split_words
 
-LEADING = 3
-SECTIONS = 4
-#: Templates that a line may follow: with no section generalised, or with one of them.
-VIEWS = SECTIONS + 1
+LEVELS = 8
+#: Levels that are fields in a template: none, one or two.
+FIELDS = [chosen for n in range(3) for chosen in combinations(range(LEVELS), n)]
+_CHOSEN = np.array([[level in chosen for chosen in FIELDS] for level in range(LEVELS)], dtype=np.int64)
 _FIELD = np.uint64(0x5851F42D4C957F2D)
 
 
+def _bounds(sizes: np.ndarray) -> np.ndarray:
+    """For lines of ``sizes`` tokens, where each level begins, and the end."""
+    return sizes[:, None] * np.arange(LEVELS + 1) // LEVELS
+
+
+def _allowed(sizes: np.ndarray) -> np.ndarray:
+    """For lines of ``sizes`` tokens, which of ``FIELDS`` they have templates for."""
+    lengths = np.diff(_bounds(sizes), axis=1)
+    empty = (lengths == 0).astype(np.int64) @ _CHOSEN > 0
+    varying = lengths @ _CHOSEN
+    sizes = sizes[:, None]
+    fixed_enough = (sizes >= LEVELS) | (sizes > 3) & (3 * varying <= sizes)
+    return ~_CHOSEN.any(axis=0) | ~empty & fixed_enough
+
+
 def line_templates(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """For each text, ``VIEWS`` template hashes for each of its lines that has tokens, in order."""
+    """For each text, the hashes of the templates of each of its lines that has tokens, in order."""
     for piece in pieces(texts):
         words = split_words(piece)
         first = _first_tokens(words)
-        ends = np.append(first[1:], len(words.hashes))
+        sizes = np.append(first[1:], len(words.hashes)) - first
         digits = np.concatenate([[0], np.cumsum((words.raw >= 48) & (words.raw <= 57))])
         tokens = np.where(digits[words.ends] > digits[words.starts], _FIELD, words.hashes)
-        size = ends - first
-        lead = np.minimum(LEADING, size)
-        branch = mix(size.astype(np.uint64)) ^ range_hashes(tokens, first, first + lead)
-        views = [mix(branch + range_hashes(tokens, first + lead, ends))]
-        rest = size - lead
-        for k in range(SECTIONS):
-            a, b = first + lead + rest * k // SECTIONS, first + lead + rest * (k + 1) // SECTIONS
-            general = mix(branch + np.uint64(k + 1) + mix(range_hashes(tokens, first + lead, a)) + range_hashes(tokens, b, ends))
-            # A section may vary if it has tokens and at least 70% of the line lies outside it.
-            views.append(np.where((b > a) & (10 * (b - a) <= 3 * size), general, views[0]))
-        hashes = np.stack(views, axis=1).reshape(-1)
-        lines = np.searchsorted(first, words.text_at)
-        yield from (hashes[a * VIEWS:b * VIEWS] for a, b in zip(lines[:-1].tolist(), lines[1:].tolist()))
+        at = first[:, None] + _bounds(sizes)
+        levels = mix(range_hashes(tokens, at[:, :-1], at[:, 1:]) + np.arange(1, LEVELS + 1, dtype=np.uint64) * _FIELD)
+        # A template is the sum over its levels; a field adds only which level it is.
+        changes = mix(np.arange(LEVELS, dtype=np.uint64) + _FIELD) - levels
+        hashes = mix((mix(sizes.astype(np.uint64)) + levels.sum(axis=1))[:, None] + changes @ _CHOSEN.astype(np.uint64))
+        allowed = _allowed(sizes)
+        ends = np.concatenate([[0], np.cumsum(allowed.sum(axis=1))])[np.searchsorted(first, words.text_at)].tolist()
+        hashes = hashes[allowed]
+        yield from (hashes[a:b] for a, b in zip(ends, ends[1:]))
 
 
 def _first_tokens(words: Words) -> np.ndarray:
@@ -64,10 +77,14 @@ def drop_recurring_lines(docs: DataFrame, least: int = 10, id_col: str = "doc_id
     def finish(rows: pd.DataFrame, texts: list[bytes], marks: list[np.ndarray]) -> pd.DataFrame:
         out = []
         for text, marked in zip(texts, marks):
-            drop = iter(marked.reshape(-1, VIEWS).any(axis=1).tolist())
             lines = text.split(b"\n")
-            kept = [line for line in lines if not line.split() or not next(drop)]
-            out.append((b"\n".join(kept).decode("utf-8", "replace"), len(marked) // VIEWS, len(lines) - len(kept)))
+            sizes = np.array([len(line.split()) for line in lines])
+            counts = _allowed(sizes[sizes > 0]).sum(axis=1)
+            drop = np.zeros(len(lines), dtype=bool)
+            if len(counts):
+                drop[sizes > 0] = np.logical_or.reduceat(marked, np.cumsum(counts) - counts)
+            kept = [line for line, dropped in zip(lines, drop.tolist()) if not dropped]
+            out.append((b"\n".join(kept).decode("utf-8", "replace"), len(counts), int(drop.sum())))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"]).assign(id=rows["id"].to_numpy())[
             ["id", "text", "n_lines", "n_dropped"]]
 
