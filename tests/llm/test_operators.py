@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 from importlib.resources import files
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -79,6 +80,36 @@ def test_line_templates_generalise_fields(spark):
     assert {(r.doc_id, r.text, r.n_lines, r.n_dropped) for r in found} == {(i, t.split("\n")[0] + "\n", 3, 2) for i, t in rows}
 
 
+def fits_template(line: list[str], fields: tuple[int, ...]) -> tuple:
+    """The line with fields for the given eighths of its tokens and for numbers; made plainly, token by token."""
+    level = [max(k for k in range(8) if len(line) * k // 8 <= i) for i in range(len(line))]
+    varying = [level[i] in fields for i in range(len(line))]
+    if fields and (len(line) < 8 and 3 * sum(varying) > len(line) or len(line) < 4 or not set(fields) <= set(level)):
+        return ()
+    return tuple("*" if v else "0" if any(c.isdigit() for c in w) else w for w, v in zip(line, varying))
+
+
+def test_line_templates_match_brute_force(spark):
+    rng, rows = random.Random(8), []
+    names = [a + b for a in "bdfgk" for b in ("an", "el", "im", "on", "ut")]
+    for i, name in enumerate(names):
+        prose = " ".join("".join(rng.choices("abcdefgh", k=4)) for _ in range(9))
+        lines = [f"Posted by {name} in gardening forum", f"Saved by user {name} on the old server in {rng.choice(names)} tonight",
+                 f"{name} has left the room", f"Seen {i} times", prose, " ".join(rng.choices("xyz", k=rng.randrange(1, 9)))]
+        rows.append((i, "\n".join(lines)))
+    found = line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"), least=10).collect()
+    subsets = [(), *[(a,) for a in range(8)], *[(a, b) for a in range(8) for b in range(a)]]
+    holders = {}
+    for i, text in rows:
+        for line in text.split("\n"):
+            for fields in subsets:
+                holders.setdefault(fits_template(line.split(), fields), set()).add(i)
+    recurs = lambda line: any(t and len(holders[t]) >= 10 for t in (fits_template(line.split(), fields) for fields in subsets))
+    assert {r.doc_id: r.text for r in found} == {i: "\n".join(x for x in text.split("\n") if not recurs(x)) for i, text in rows}
+    assert all(text.split("\n")[4] in r.text and "forum" not in r.text and "tonight" not in r.text and "room" not in r.text
+               for r, (_, text) in zip(sorted(found), rows))
+
+
 def test_targets_are_shared_by_weight_up_to_the_limit(spark):
     sizes = spark.createDataFrame([("a", 100), ("b", 10), ("c", 40), (None, 50)], "source string, size long")
     targets = {r.source: r.target for r in mixing.source_targets(sizes, (1, 2, 3), most=3.0).collect()}
@@ -99,6 +130,13 @@ def test_mix_reaches_targets_and_repeats(spark):
     assert {r.doc_id: r["count"] for r in taken} == {i: n for i, n in zip(mix.doc_id, mix.copies) if n}
 
 
+def test_small_sources_with_long_documents_reach_their_targets(spark, sf001):
+    rows = jobs.source_mix(spark, sf001).toPandas()
+    assert (rows.taken <= 3 * rows["size"]).all()
+    for _, source in rows.groupby("source", dropna=False):
+        assert source.taken.sum() == pytest.approx(source.target.iloc[0], rel=0.02)
+
+
 def test_search_matches_brute_force(spark, sf001):
     vectors = spark.read.parquet(f"{sf001}/embeddings.parquet").collect()
     matrix = np.floor(np.array([r.embedding for r in vectors], dtype=float) * 64).astype(int)
@@ -210,6 +248,57 @@ def test_licence_notices_over_several_lines_and_within_lines(spark):
     assert {(r.doc_id, r.license, r.places) for r in found} == {(1, "Apache-2.0", 1), (2, "MIT", 1), (3, "LicenseRef-All-Rights-Reserved", 2)}
 
 
+def test_a_licence_text_followed_by_part_of_itself_is_found(spark):
+    text = files(licenses.__package__).joinpath("license_texts", "Apache-2.0.txt").read_text("utf-8")
+    cut = text[:text.index("APPENDIX")] if "APPENDIX" in text else text
+    rows = [(1, cut), (2, cut + "\n" + " ".join(cut.split()[-247:])), (3, text + "\n" + text)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.places) for r in found if r.license == "Apache-2.0"} == {(1, 1), (2, 1), (3, 2)}
+
+
+def test_licence_scan_matches_brute_force(spark):
+    """Against every run of lines, with templates and texts of few different words, so that bigrams repeat."""
+    rng = random.Random(4)
+    templates = [(f"L{i}", " ".join(rng.choices("abc", k=n))) for i, n in enumerate([2, 3, 6, 9, 14])]
+    texts = []
+    for _ in range(60):
+        parts = [" ".join(rng.choices("abcd", k=rng.randrange(1, 5))) for _ in range(rng.randrange(4))]
+        for _ in range(2):
+            words = rng.choice(templates)[1].split()
+            cut = rng.randrange(len(words))
+            parts += [" ".join(words[:cut]), " ".join(words[cut:]), *rng.choices("abcd", k=rng.randrange(3))]
+        texts.append("\n".join(parts))
+
+    def apart(runs):
+        kept = []
+        for run in sorted(runs):
+            if all(run[-1] <= k[-2] or k[-1] <= run[-2] for k in kept):
+                kept.append(run)
+        return kept
+
+    pairs = lambda words: collections.Counter(zip(words, words[1:]))
+    want = set()
+    for i, text in enumerate(texts):
+        words, ends = text.split(), [0]
+        for part in text.split("\n"):
+            ends += [ends[-1] + len(part.split())] if part.split() else []
+        every = []
+        for name, template in templates:
+            size, runs = len(template.split()) - 1, []
+            for a, b in combinations(ends, 2):
+                shared = (pairs(words[a:b]) & pairs(template.split())).total()
+                if (dice := 2 * shared / (b - a - 1 + size)) >= 0.8:
+                    runs.append((-dice, a, b))
+            shared_of = {(a, b): round(-minus * (b - a - 1 + size) / 2) for minus, a, b in runs}
+            every += [(-shared_of[a, b], minus, name, a, b) for minus, a, b in apart(runs)]
+        best = apart(every)
+        for name in {run[2] for run in best}:
+            own = [run for run in best if run[2] == name]
+            want.add((i, name, -min(run[1] for run in own), len(own)))
+    docs, known = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(templates, "license string, text string")
+    assert {tuple(r) for r in licenses.scan_licenses(docs, known, dice=0.8).collect()} == want and len(want) > 60
+
+
 @pytest.mark.parametrize("job, label, least", [(jobs.quality_scores, "quality", 0.95), (jobs.toxicity_scores, "toxic", 0.95)])
 def test_held_out_accuracy(spark, data_root, job, label, least):
     tables = os.path.join(data_root, "sf0.1")

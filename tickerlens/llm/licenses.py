@@ -47,8 +47,6 @@ FULL_TEXTS = ["AGPL-3.0", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0
 
 #: Characters of templates looked for in one pass; more templates take several passes.
 PASS_CHARS = 5_000_000
-#: Of templates with up to this many bigrams, every run within the bound is compared in full, of longer ones the likeliest.
-SHORT = 500
 _WORD = r"[\p{L}\p{N}]+"
 #: A passage may begin or end at a line break, after a sentence and at the marks that divide the parts of a footer.
 _BREAK = r"\n|(?<=[.!?][\"')\]]?)\s|[|•·]"
@@ -65,11 +63,6 @@ def bigrams(text: Column) -> Column:
         F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)), lambda a, b: F.xxhash64(a, b)))
 
 
-def _numbered(pairs: Column) -> Column:
-    """The bigrams with repeated ones numbered, so that each counts."""
-    return _with(F.sort_array(pairs), lambda s: F.transform(s, lambda p, i: F.xxhash64(p, i - F.array_position(s, p))))
-
-
 def default_templates(like: DataFrame) -> DataFrame:
     """``license, text`` of the usual notices and licence texts, in the session of ``like``."""
     texts = [(name, files(__package__).joinpath("license_texts", f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS]
@@ -86,44 +79,64 @@ def _apart(runs: Column) -> Column:
     return _with(F.sort_array(runs), lambda ordered: F.aggregate(ordered, F.slice(ordered, 1, 0), take))
 
 
-def _passages(pairs: Column, ends: Column, t: Column, dice: float) -> Column:
-    """Runs that are like template ``t``, none overlapping: ``minus_shared, minus_dice, license, start, end`` (in words).
+def _passages(before: Column, ends: Column, t: Column, dice: float) -> Column:
+    """Every run that is like template ``t``: ``minus_dice, start, end, minus_shared, license`` (places in words).
 
-    ``ends`` has 0 and the number of words up to the end of each line or sentence.
+    ``ends`` has 0 and the number of words up to the end of each line or sentence. ``before`` says for each bigram where
+    it stood as often before as the template has it (-1: nowhere), and is null for bigrams that the template lacks. So a
+    bigram counts in just those runs that begin after that place.
     """
     def count(sums: Column, k: Column) -> Column:
         """Bigrams in common before the end of part ``k``: with the one that leads into the next part, and without."""
-        known = lambda pair: F.array_contains(t["distinct"], pair)
-        inner = F.element_at(sums, -1)["all"] + F.size(F.filter(F.slice(pairs, ends[k - 1] + 1, ends[k] - ends[k - 1] - 1), known))
-        leads_on = F.coalesce(known(F.get(pairs, ends[k] - 1)), F.lit(False)).cast("int")
+        inner = F.element_at(sums, -1)["all"] + F.size(F.filter(F.slice(before, ends[k - 1] + 1, ends[k] - ends[k - 1] - 1), F.isnotnull))
+        leads_on = F.get(before, ends[k] - 1).isNotNull().cast("int")
         return F.array_append(sums, _with(inner, lambda n: F.struct((n + leads_on).alias("all"), n.alias("inner"))))
 
-    def shared(start: Column, end: Column) -> Column:
-        return F.size(F.array_intersect(_numbered(F.slice(pairs, start + 1, end - start - 1)), t["numbered"]))
-
     def runs(sums: Column) -> Column:
         parts = F.size(ends) - 1
-
-        def likeness(i: Column, j: Column) -> Column:
-            total = ends[j] - ends[i] - 1 + t["size"]
-            bound = 2 * F.least(sums[j]["inner"] - sums[i]["all"], t["size"]) / total
-            return _with(bound, lambda b: F.when((b >= dice) & (t["size"] <= SHORT), 2 * shared(ends[i], ends[j]) / total).otherwise(b))
-
-        def best_from(i: Column) -> Column:
-            last = F.least(parts, i + 1 + F.floor(t["size"] * (2 - dice) / dice + 1e-9).cast("int"))
-            return F.array_min(F.transform(F.sequence(i + 1, last), lambda j: F.struct(
-                (-likeness(i, j)).alias("minus"), ends[i].alias("start"), ends[j].alias("end"))))
+        longest = F.floor(t["size"] * (2 - dice) / dice + 1e-9).cast("int")
+        lasts = lambda i: F.sequence(i + 1, F.least(parts, i + 1 + longest))
+        likeness = lambda n, i, j: 2 * n / (ends[j] - ends[i] - 1 + t["size"])
+
+        def all_from(i: Column) -> Column:
+            def extend(state: Column, j: Column) -> Column:
+                first = F.greatest(ends[i], ends[j - 1] - 1)
+                new = F.size(F.filter(F.slice(before, first + 1, ends[j] - 1 - first), lambda place: place < ends[i]))
+                run = lambda n: F.struct((-likeness(n, i, j)).alias("minus_dice"), ends[i].alias("start"), ends[j].alias("end"),
+                                         (-n).alias("minus_shared"), t["license"].alias("license"))
+                longer = _with(state["shared"] + new, lambda n: F.struct(n.alias("shared"), F.when(
+                    likeness(n, i, j) >= dice, F.array_append(state["runs"], run(n))).otherwise(state["runs"]).alias("runs")))
+                return F.when(ends[j] - ends[i] - 1 <= longest, longer).otherwise(state)
+
+            none = F.array().cast("array<struct<minus_dice: double, start: int, end: int, minus_shared: int, license: string>>")
+            return F.aggregate(lasts(i), F.struct(F.lit(0).alias("shared"), none.alias("runs")), extend)["runs"]
 
         # A run that begins with a part that has nothing in common is less like the template than without it.
-        starts = F.filter(F.sequence(F.lit(0), parts - 1), lambda i: sums[i + 1]["all"] > sums[i]["all"])
-        return F.filter(F.transform(starts, best_from), lambda r: r["minus"] <= -dice)
+        starts = F.filter(F.sequence(F.lit(0), parts - 1), lambda i: (sums[i + 1]["all"] > sums[i]["all"]) & F.exists(
+            lasts(i), lambda j: likeness(F.least(sums[j]["inner"] - sums[i]["all"], t["size"]), i, j) >= dice))
+        return F.flatten(F.transform(starts, all_from))
 
     none = F.array(F.struct(F.lit(0).alias("all"), F.lit(0).alias("inner")))
-    likely = _apart(_with(F.aggregate(F.sequence(F.lit(1), F.size(ends) - 1), none, count), runs))
-    compared = F.transform(likely, lambda r: _with(shared(r["start"], r["end"]), lambda n: F.struct(
-        (-n).alias("minus_shared"), (-2 * n / (r["end"] - r["start"] - 1 + t["size"])).alias("minus_dice"), t["license"].alias("license"),
-        r["start"].alias("start"), r["end"].alias("end"))))
-    return F.filter(compared, lambda r: r["minus_dice"] <= -dice)
+    return _with(F.aggregate(F.sequence(F.lit(1), F.size(ends) - 1), none, count), runs)
+
+
+def _declared(pairs: Column, ends: Column, templates: Column, dice: float) -> Column:
+    """The passages of a text that declare a licence, none overlapping: ``minus_shared, minus_dice, license, start, end``."""
+    def of_template(ordered: Column, ranks: Column, t: Column) -> Column:
+        def place(pair: Column, at: Column) -> Column:
+            earlier = lambda times: F.get(ordered, ranks[at]["rank"] - times)
+            return _with(F.array_position(t["distinct"], pair).cast("int"), lambda k: F.when(k > 0, _with(
+                earlier(t["times"][k - 1]), lambda e: F.when(e["pair"] == pair, e["at"]).otherwise(-1))))
+
+        found = _with(F.transform(pairs, place), lambda before: _apart(_passages(before, ends, t, dice)))
+        return F.transform(found, lambda r: F.struct(
+            r["minus_shared"].alias("minus_shared"), r["minus_dice"].alias("minus_dice"), r["license"].alias("license"),
+            r["start"].alias("start"), r["end"].alias("end")))
+
+    placed = F.sort_array(F.transform(pairs, lambda pair, at: F.struct(pair.alias("pair"), at.alias("at"))))
+    ranked = lambda ordered: F.sort_array(F.transform(ordered, lambda x, rank: F.struct(x["at"].alias("at"), rank.alias("rank"))))
+    return _with(placed, lambda ordered: _with(ranked(ordered), lambda ranks: _apart(F.flatten(
+        F.transform(templates, lambda t: of_template(ordered, ranks, t))))))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, dice: float = 0.9, id_col: str = "doc_id",
@@ -140,8 +153,9 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, dice: flo
     known = templates.select("license", "text", bigrams(F.col("text")).alias("pairs")).where("text is not null")
     # Of a template's bigrams a passage can lack this part at most.
     lacking = F.floor(F.size("pairs") * (1 - dice / (2 - dice)) + 1e-9).cast("int")
+    times = F.transform(F.array_distinct("pairs"), lambda pair: F.size(F.filter("pairs", lambda other: other == pair)))
     known = known.select("text", F.struct("license", F.size("pairs").alias("size"), F.array_distinct("pairs").alias("distinct"),
-                                          _numbered(F.col("pairs")).alias("numbered"), lacking.alias("lacking")).alias("t")).where("t.size > 0")
+                                          times.alias("times"), lacking.alias("lacking")).alias("t")).where("t.size > 0")
     passes = -(-max(1, templates.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     rows = rows.withColumn("pairs", bigrams(F.col("text"))).withColumn("fitting", F.array().cast(f"array<{known.schema['t'].dataType.simpleString()}>"))
@@ -156,7 +170,7 @@ def scan_licenses(docs: DataFrame, templates: DataFrame | None = None, dice: flo
     rows = rows.select("id", "text", "pairs", F.explode_outer(F.filter(F.array("fitting"), lambda f: F.size(f) > 0)).alias("fitting")).where("fitting is not null")
     sizes = F.filter(F.transform(F.split("text", _BREAK), lambda part: F.regexp_count(part, F.lit(_WORD))), lambda n: n > 0)
     ends = F.aggregate(sizes, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
-    passages = _with(ends, lambda e: _apart(F.flatten(F.transform("fitting", lambda t: _passages(F.col("pairs"), e, t, dice)))))
+    passages = _with(ends, lambda e: _declared(F.col("pairs"), e, F.col("fitting"), dice))
     found = rows.select("id", F.explode_outer(passages).alias("best")).where("best is not null")
     found = found.groupBy("id", F.col("best.license").alias("license")).agg((-F.min("best.minus_dice")).alias("dice"), F.count(F.lit(1)).alias("places"))
     return found.withColumnRenamed("id", id_col)
