@@ -1,12 +1,13 @@
 """Small hand-worked cases, including the surprising semantics of the original pipeline."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import clean_text
-from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, serving as V, speed as SP
+from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, regression, serving as V, speed as SP
 from tickerlens.schemas import LIVE_QUOTE, POST_MASTER, QUOTE_MASTER
 from tickerlens.sources.payloads import live_quote_bars
 
@@ -93,6 +94,27 @@ def test_regression_known_line_and_degenerate_cases(spark):
         assert rows[k].slope is None and rows[k].intercept is None and rows[k].r2 is None
 
 
+def test_regression_by_blocks_equals_the_fit_over_pairs(spark, monkeypatch):
+    """Steady, unknown and infinite returns, tied bars, days that only one side has, and many blocks."""
+    monkeypatch.setattr(regression, "AUTHORS_A_BLOCK", 4)
+    monkeypatch.setattr(regression, "TICKERS_A_BLOCK", 2)
+    draw, start = random.Random(3), dt.date(2025, 1, 1)
+    daily = [(f"u{u}", start + dt.timedelta(i), 0.3 if u == 0 else draw.choice([-1.0, -0.5, 1 / 3, 0.5]))
+             for u in range(12) for i in range(30) if draw.random() < u / 12 + 0.1]
+    returns = {0: [0.1], 1: [None], 2: [0.01, float("nan")], 3: [0.02, None, float("inf")]}
+    bars = [(f"t{t}", start + dt.timedelta(i), draw.choice(returns.get(t) or [None, draw.gauss(5, 1e-4)]))
+            for t in range(7) for i in range(10, 40) for _ in range(draw.choice([1, 1, 2]))]
+    daily = spark.createDataFrame([*daily, ("late", dt.date(2026, 1, 1), 0.5), (None, start, 0.5)],
+                                  "user_id string, tweet_date date, avg_sentiment double")
+    bars = spark.createDataFrame(bars, "ticker string, trading_day date, day_change double")
+    expected = {r[:2]: r[2:] for r in pairs.sentiment_regression(pairs.sentiment_returns(daily, bars)).collect()}
+    got = {r[:2]: r[2:] for r in regression.sentiment_regression(daily, bars, 12, 7).collect()}
+    assert got.keys() == expected.keys() and len(got) > 70
+    for pair, line in expected.items():
+        assert got[pair] == tuple(v if v is None else pytest.approx(v, rel=1e-6, abs=1e-9, nan_ok=True) for v in line), pair
+    assert regression.sentiment_regression(daily.limit(0), bars, 0, 7).collect() == []
+
+
 CLEANING = [
     ("What a great day", "What a great day"),
     ("@bob the meeting is at noon #work", " the meeting is at noon"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -43,16 +43,23 @@ def learn_word_weights(rated: DataFrame, words: int = 20_000, penalty: float = 0
 
 
 def learned_scorer(word_weights: DataFrame) -> Scorer:
-    """A scorer for ``score_posts`` and its like from the table of ``learn_word_weights``."""
-    weights = {r.word: np.array(r.weights) for r in word_weights.collect()}
-    find = re.compile(WORD).findall
+    """A scorer for ``score_posts`` and its like from the table of ``learn_word_weights``.
+
+    The table, which ``words`` bounds, reaches each Python worker once; whole batches of sentences are scored together.
+    """
+    rows = word_weights.collect()
+    model = word_weights.sparkSession.sparkContext.broadcast(
+        ({r.word: i for i, r in enumerate(rows)}, np.array([r.weights for r in rows])))
 
     @F.pandas_udf("int")
-    def score(sentences: pd.Series) -> pd.Series:
-        def one(sentence):
-            if sentence is None:
-                return None
-            return int(np.argmax(weights[ALWAYS] + sum(weights[w] for w in find(sentence.lower()) if w in weights)))
-        return sentences.map(one).astype("Int32")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        places, weights = model.value
+        for sentences in batches:
+            words = sentences.reset_index(drop=True).str.lower().str.findall(WORD).explode()
+            known = words.map(places).dropna().astype("int64")
+            totals = np.zeros((len(sentences), weights.shape[1]))
+            np.add.at(totals, known.index.to_numpy(), weights[known.to_numpy()])
+            classes = pd.Series((weights[places[ALWAYS]] + totals).argmax(axis=1), dtype="Int32")
+            yield classes.mask(sentences.isna().to_numpy())
 
     return score

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tickerlens.functions.learned import learn_word_weights, learned_scorer
 from tickerlens.functions.scoring import lexicon_class
 from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, sentiment as S, serving as V, speed as SP
+from tickerlens.operators.regression import sentiment_regression as blocked_regression
 from tickerlens.operators.retention import retired_snapshots
 from tickerlens.schemas import POST_WIRE, QUOTE_MEASURES, QUOTE_WIRE
 from tickerlens.session import new_run_folder
@@ -160,7 +161,9 @@ def sentiment_returns_selected(spark, tables_dir, user_ids: Sequence[str] = DEFA
 
 def sentiment_regression(spark, tables_dir):
     """Per author and ticker, the least-squares fit of daily return on daily sentiment."""
-    return pairs.sentiment_regression(sentiment_returns(spark, tables_dir))
+    posts, quotes = _t(spark, tables_dir, "posts"), _t(spark, tables_dir, "quotes")
+    authors, tickers = (df.agg(F.approx_count_distinct(key)).first()[0] for df, key in ((posts, "user_id"), (quotes, "ticker")))
+    return blocked_regression(S.daily_sentiment(S.scored_posts(posts)), Q.normalize_quotes(quotes), authors, tickers)
 
 
 def sentiment_accuracy(spark, tables_dir, scorer_path: str | None = None):
