@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import clean_text
-from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, regression, serving as V, speed as SP
+from tickerlens.operators import influence, pairs, posts as P, quotes as Q, registry as R, regression, serving as V, speed as SP
 from tickerlens.schemas import LIVE_QUOTE, POST_MASTER, QUOTE_MASTER
 from tickerlens.sources.payloads import live_quote_bars
 
@@ -115,6 +115,22 @@ def test_regression_by_blocks_equals_the_fit_over_pairs(spark, monkeypatch):
     assert regression.sentiment_regression(daily.limit(0), bars, 0, 7).collect() == []
 
 
+def test_influence_follows_mentions(spark, tmp_path):
+    """Made-up posts: ann and cid mention bob, who mentions nobody; names ignore case, repeats and oneself don't count."""
+    directory = spark.createDataFrame([("1", "Ann"), ("2", "bob"), ("3", "Cid"), ("4", "dee")], "user_id string, screen_name string")
+    posts = spark.createDataFrame([("1", "a", "hi @BOB and @bob"), ("1", "a", "hi @BOB and @bob"), ("1", "b", "@ann @cid, @nobody"),
+                                   ("3", "c", "mail@bob"), ("4", "d", "@bobby @"), (None, "e", "@dee"), ("9", "f", "@dee"), ("1", None, "@dee")],
+                                  "user_id string, tweet_id string, text string")
+    links = influence.mention_links(posts, directory)
+    assert {tuple(r) for r in links.collect()} == {("1", "2", 1), ("1", "3", 1), ("3", "2", 1)}
+    rows = {r.user_id: r for r in influence.author_influence(links, directory, directory.limit(1), f"{tmp_path}/a").collect()}
+    held = {"1": 1.0, "4": 1.0, "3": 1 + 0.85 / 2, "2": 1 + 0.85 / 2 + 0.85 * (1 + 0.85 / 2)}
+    assert {k: r.score for k, r in rows.items()} == pytest.approx({k: v / sum(held.values()) for k, v in held.items()})
+    assert [rows[k].mentioned_by for k in "1234"] == [0, 2, 1, 0] and [rows[k].tracked for k in "1234"] == [True, False, False, False]
+    alone = influence.author_influence(links.limit(0), directory, directory.limit(0), f"{tmp_path}/b").collect()
+    assert [r.score for r in alone] == [0.25] * 4
+
+
 CLEANING = [
     ("What a great day", "What a great day"),
     ("@bob the meeting is at noon #work", " the meeting is at noon"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerlens.functions.learned import learn_word_weights, learned_scorer
 from tickerlens.functions.scoring import lexicon_class
-from tickerlens.operators import pairs, posts as P, quotes as Q, registry as R, sentiment as S, serving as V, speed as SP
+from tickerlens.operators import influence, pairs, posts as P, quotes as Q, registry as R, sentiment as S, serving as V, speed as SP
 from tickerlens.operators.regression import sentiment_regression as blocked_regression
 from tickerlens.operators.retention import retired_snapshots
 from tickerlens.schemas import POST_WIRE, QUOTE_MEASURES, QUOTE_WIRE
@@ -188,6 +188,13 @@ def sentiment_leads_returns(spark, tables_dir):
     return pairs.sentiment_leads_returns(S.scored_posts(posts), Q.normalize_quotes(quotes))
 
 
+def author_influence(spark, tables_dir):
+    """All known authors with the influence that mentions by others give them, to see whom to track next."""
+    directory = _t(spark, tables_dir, "user_directory")
+    return influence.author_influence(influence.mention_links(_t(spark, tables_dir, "posts"), directory), directory,
+                                      _t(spark, tables_dir, "tracked_users"), new_run_folder(spark, "author_influence"))
+
+
 # ------------------------------------------------------------------ batch serving and reports
 
 def _batch_post_rows(spark, tables_dir, as_of, scores_path):
