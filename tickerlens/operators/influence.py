@@ -46,13 +46,13 @@ def _pass_on(links: DataFrame, held: DataFrame | None) -> DataFrame:
     return given.groupBy("target").agg(*[(1 + PASSED_ON * F.sum(F.col("share") * F.col(c))).alias(c) for c in ("holds", "before")])
 
 
-def author_influence(links: DataFrame, directory: DataFrame, tracked: DataFrame, folder: str, tolerance: float = 1e-10,
-                     steps_a_job: int = 6) -> DataFrame:
+def author_influence(links: DataFrame, directory: DataFrame, tracked: DataFrame, folder: str, tolerance: float = 1e-9,
+                     steps_a_job: int = 3) -> DataFrame:
     """``user_id, screen_name, tracked, mentioned_by, score`` for every author of the directory; scores add up to 1.
 
     Steps are repeated until none changes an author's score by more than the ``tolerance``, relative to the score.
     The links and every few steps are written under ``folder``, a fresh one that all executors reach, so that a
-    lost executor costs one job and plans stay short.
+    lost executor costs one job and plans stay short: long chains of steps take Spark more time to plan than to run.
     """
     spark = directory.sparkSession
 
