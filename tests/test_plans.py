@@ -32,6 +32,15 @@ def test_pairs_have_no_cartesian_product(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_only_bars_of_days_with_posts_are_paired(spark):
+    """Of 1000 days with bars, only the two with posts take part; tied bars and bars without a ticker stay."""
+    from tickerlens.operators.pairs import bars_of_post_days
+    bars = spark.range(1000).selectExpr("if(id % 2 = 0, 'abc', NULL) ticker", "date_add(DATE'2025-01-01', int(id)) trading_day")
+    posts = spark.sql("SELECT explode(array(DATE'2025-01-03', DATE'2025-01-03', DATE'2025-01-04', DATE'2020-01-01', NULL)) tweet_date")
+    left = bars_of_post_days(bars.union(bars), posts)
+    assert sorted((r.ticker or "", r.trading_day.day) for r in left.collect()) == [("", 4), ("", 4), ("abc", 3), ("abc", 3)]
+
+
 def test_rollups_aggregate_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.posts_alltime(spark, sf001))
     assert plan.count("HashAggregate") >= 4
