@@ -41,6 +41,24 @@ def test_only_bars_of_days_with_posts_are_paired(spark):
     assert sorted((r.ticker or "", r.trading_day.day) for r in left.collect()) == [("", 4), ("", 4), ("abc", 3), ("abc", 3)]
 
 
+def test_steps_of_influence_do_not_shuffle_the_mentions(spark, tmp_path):
+    """Of a step's two joins, only what authors hold is dealt by source; the mentions stay where they are."""
+    from tickerlens.operators import influence
+    links = spark.range(50).selectExpr("string(id) source", "string(id * 7 % 50) target", "1L posts").filter("source != target")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shares = influence.mention_shares(links)
+    try:
+        influence.pass_on(shares, None).write.parquet(f"{tmp_path}/held")
+        plan = _plan(influence.pass_on(shares, spark.read.parquet(f"{tmp_path}/held")))
+        outside = [line for line in plan.split("InMemoryRelation")[0].splitlines() if "Exchange hashpartitioning(source" in line]
+        assert len(outside) <= 1
+        assert plan.count("InMemoryTableScan") == 1
+    finally:
+        shares.unpersist()
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
 def test_rollups_aggregate_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.posts_alltime(spark, sf001))
     assert plan.count("HashAggregate") >= 4

@@ -33,26 +33,38 @@ def mention_links(posts: DataFrame, directory: DataFrame) -> DataFrame:
     return known.join(targets, "name").filter("source != target").select("source", "target", "posts")
 
 
-def _pass_on(links: DataFrame, held: DataFrame | None) -> DataFrame:
-    """What each mentioned author holds after one more step, and held ``before`` it.
+def mention_shares(links: DataFrame) -> DataFrame:
+    """``source, target, share``: the part of what a source passes on that each target gets.
 
-    Both follow from the links in the same way, so the change is known without a further join.
+    Kept in the executors, dealt and sorted by source, so that the steps which follow the mentions shuffle
+    and sort only what authors hold, never the mentions themselves. Unpersist them when done.
+    """
+    totals = links.groupBy("source").agg(F.sum("posts").alias("total"))
+    shares = links.join(totals, "source").select("source", "target", (F.col("posts") / F.col("total")).alias("share"))
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shares.repartition(parts, "source").sortWithinPartitions("source").persist()
+
+
+def pass_on(shares: DataFrame, held: DataFrame | None) -> DataFrame:
+    """``target, holds, gain``: what each mentioned author holds after one more step, and how much of it is new.
+
+    Only what is new has to be passed on, as the rest has been before: one number per mention is shuffled.
     """
     if held is None:
-        given = links.select("target", "share", F.lit(1.0).alias("holds"), F.lit(0.0).alias("before"))
-    else:
-        given = links.join(held.withColumnRenamed("target", "source"), "source", "left").select(
-            "target", "share", F.coalesce("holds", F.lit(1.0)).alias("holds"), F.coalesce("before", F.lit(1.0)).alias("before"))
-    return given.groupBy("target").agg(*[(1 + PASSED_ON * F.sum(F.col("share") * F.col(c))).alias(c) for c in ("holds", "before")])
+        gains = shares.groupBy("target").agg((PASSED_ON * F.sum("share")).alias("gain"))
+        return gains.select("target", (1 + F.col("gain")).alias("holds"), "gain")
+    news = held.filter("gain > 0").select(F.col("target").alias("source"), "gain")
+    gains = shares.join(news, "source").groupBy("target").agg((PASSED_ON * F.sum(F.col("share") * F.col("gain"))).alias("gain"))
+    gain = F.coalesce("gain", F.lit(0.0))
+    return held.select("target", "holds").join(gains, "target", "left").select("target", (F.col("holds") + gain).alias("holds"), gain.alias("gain"))
 
 
-def author_influence(links: DataFrame, directory: DataFrame, tracked: DataFrame, folder: str, tolerance: float = 1e-9,
-                     steps_a_job: int = 3) -> DataFrame:
+def author_influence(links: DataFrame, directory: DataFrame, tracked: DataFrame, folder: str, tolerance: float = 1e-9) -> DataFrame:
     """``user_id, screen_name, tracked, mentioned_by, score`` for every author of the directory; scores add up to 1.
 
     Steps are repeated until none changes an author's score by more than the ``tolerance``, relative to the score.
-    The links and every few steps are written under ``folder``, a fresh one that all executors reach, so that a
-    lost executor costs one job and plans stay short: long chains of steps take Spark more time to plan than to run.
+    The links and every step are written under ``folder``, a fresh one that all executors reach, so that a
+    lost executor costs one step and plans stay short: long chains of steps take Spark more time to plan than to run.
     """
     spark = directory.sparkSession
 
@@ -61,15 +73,13 @@ def author_influence(links: DataFrame, directory: DataFrame, tracked: DataFrame,
         return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
     links = stored(links, "links")
-    totals = links.groupBy("source").agg(F.sum("posts").alias("total"))
-    shares = stored(links.join(totals, "source").select("source", "target", (F.col("posts") / F.col("total")).alias("share")), "shares")
-    held, job, change = None, 0, 1.0
+    shares = mention_shares(links)
+    held, step, change = None, 0, 1.0
     while change > tolerance:
-        for _ in range(steps_a_job):
-            held = _pass_on(shares, held)
-        held = stored(held, f"held-{job}")
-        change = held.agg(F.max(1 - F.col("before") / F.col("holds"))).first()[0] or 0.0
-        job += 1
+        held = stored(pass_on(shares, held), f"held-{step}")
+        change = held.agg(F.max(F.col("gain") / F.col("holds"))).first()[0] or 0.0
+        step += 1
+    shares.unpersist()
 
     mentions = links.groupBy("target").agg(F.count(F.lit(1)).alias("mentioned_by"))
     watched = tracked.select("user_id").distinct().withColumn("tracked", F.lit(True))
