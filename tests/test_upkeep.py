@@ -1,6 +1,7 @@
 """Merging a master's small files. The rows are made up for the test."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -69,3 +70,16 @@ def test_large_days_get_several_files_and_settle(spark, tmp_path):
     assert all(1 <= after < before for _, before, after in first.values()) and max(x[2] for x in first.values()) > 1
     second = by_day(merge_small_files(spark, path, QUOTE_MASTER, "trading_day", target_bytes=4 * size))
     assert {day: (n, after, after) for day, (n, _, after) in first.items()} == second
+
+
+def test_no_task_merges_many_days_of_a_large_master(spark, tmp_path):
+    """Days of equal size, two of which make a file's target size: a task merges two of them at most."""
+    path, days = f"{tmp_path}/quotes", 60
+    rows = [("abc", dt.date(2025, 1, 1) + dt.timedelta(i % days), 1.0, 2.0, 0.5, None, 5, 1.0) for i in range(2 * days)]
+    for _ in range(2):
+        spark.createDataFrame(rows, QUOTE_MASTER).coalesce(1).write.mode("append").partitionBy("trading_day").parquet(path)
+    size = spark.read.parquet(path).select(F.col("_metadata.file_size").alias("n")).agg(F.max("n")).first()[0]
+    merged = by_day(merge_small_files(spark, path, QUOTE_MASTER, "trading_day", target_bytes=4 * size))
+    assert set(merged.values()) == {(4, 2, 1)} and len(merged) == days
+    tasks = Counter(f.name.split("-")[1] for f in tmp_path.glob("quotes_merged/run=*/trading_day=*/*.parquet"))
+    assert sum(tasks.values()) == days and max(tasks.values()) <= 2

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from tickerlens.schemas import POST_MASTER, QUOTE_MASTER
 from tickerlens.session import new_run_folder
@@ -63,7 +63,8 @@ def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, day_
     """Merge each day's files below ``target_bytes`` if that makes them fewer: ``day, records, files_before, files_after``.
 
     Days are left alone unless small files were appended since their last merge, so a second run rewrites
-    nothing. Rows without a day form a day of their own.
+    nothing. Rows without a day form a day of their own. However large the master is, a task merges files
+    of about one and a half times ``target_bytes`` at most.
     """
     rows = _rows_with_files(spark, path, schema)
     small = F.col("_bytes") < target_bytes
@@ -73,8 +74,12 @@ def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, day_
     files = spark.read.parquet(listing)
     days = files.groupBy("day").agg(
         F.count(F.lit(1)).alias("files_before"), F.count_if(small).alias("small"),
-        F.ceil(F.sum(F.when(small, F.col("_bytes"))) / target_bytes).alias("parts"), F.bool_or(small & ~F.col("_merged")).alias("appended"))
-    due = days.where("appended AND small > parts").select(F.col("day").alias("_day"), "parts")
+        F.sum(F.when(small, F.col("_bytes"))).alias("bytes"), F.bool_or(small & ~F.col("_merged")).alias("appended"))
+    days = days.withColumn("parts", F.ceil(F.col("bytes") / target_bytes))
+    # One row for each day of the calendar.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    due = days.where("appended AND small > parts").select(
+        F.col("day").alias("_day"), "parts", "bytes", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before"))
     chosen = files.where(small).join(due, F.col("day").eqNullSafe(F.col("_day"))).select("_file", "_bytes").collect()
     if chosen:
         run, names = uuid.uuid4().hex[:12], [r["_file"] for r in chosen]
@@ -82,8 +87,12 @@ def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, day_
         numbered = rows.where(F.col("_file").isin(names)).withColumn("_row", F.monotonically_increasing_id())
         # One row for each day of the calendar is broadcast at most.
         dealt = numbered.join(F.broadcast(due), F.col(day_col).eqNullSafe(F.col("_day"))).withColumn("_part", F.pmod("_row", "parts"))
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * sum(r["_bytes"] for r in chosen) // target_bytes)
-        merged = dealt.repartition(tasks, day_col, "_part").select(*schema.names)
+        # Laid end to end, the parts are dealt by where they start: each task takes those of one stretch. A day's
+        # parts are longer than half the target if there are several, so each gets a task and a file of its own.
+        total = sum(r["_bytes"] for r in chosen)
+        stretch = max(1, min(target_bytes // 2, total // int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        task = F.floor((F.col("before") + F.col("bytes") * F.col("_part") / F.col("parts")) / stretch).cast("int")
+        merged = dealt.repartitionById(total // stretch + 1, task).select(*schema.names)
         merged.write.partitionBy(day_col).parquet(f"{_merged_folder(path)}/run={run}")
         log = spark.createDataFrame([(run, name) for name in names], _LOG)
         log.coalesce(1).write.mode("append").parquet(f"{_merged_folder(path)}/_merges")
