@@ -81,6 +81,22 @@ def test_pairs_salted_path_equals_broadcast_path(spark, quotes):
     assert a == b and len(a) == 60
 
 
+def test_pairs_are_whole_however_many_blocks_a_day_has(spark, monkeypatch):
+    """Tied bars, bars without a ticker, a return or a day, and days that only one side has."""
+    days = [d("01-28"), d("01-29"), d("01-30")]
+    moods = [(f"u{i}", day, i / 10) for i in range(6) for day in days[:2]] + [("u0", None, 0.5), (None, days[0], 0.5)]
+    bars = [(f"t{i}", day, None if i == 3 else i / 100) for i in range(9) for day in days[1:]]
+    bars += [("t1", days[1], 0.01), (None, days[1], 0.2), ("t1", None, 0.3)]
+    expected = sorted((u, t or "", day, mood, change or 0.0) for u, day, mood in moods for t, on, change in bars if u and day and day == on)
+    moods = spark.createDataFrame(moods, "user_id string, tweet_date date, avg_sentiment double")
+    bars = spark.createDataFrame(bars, "ticker string, trading_day date, day_change double")
+    for bars_per_split in (1000, 4):
+        monkeypatch.setattr(pairs, "BARS_PER_SPLIT", bars_per_split)
+        for most in (1000, 0):
+            got = pairs.sentiment_returns(moods, bars, broadcast_rows=most, salt=3).collect()
+            assert sorted((r[0], r[1] or "", r[2], r[3], r[4] or 0.0) for r in got) == expected and len(got) == 66
+
+
 def test_regression_known_line_and_degenerate_cases(spark):
     df = spark.createDataFrame([("u", "t", -1.0, -0.25), ("u", "t", 0.0, 0.25), ("u", "t", 1.0, 0.75),
                                 ("v", "t", 0.5, 0.1), ("w", "t", 0.5, 0.1), ("w", "t", 0.5, 0.3),

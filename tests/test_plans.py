@@ -32,6 +32,19 @@ def test_pairs_have_no_cartesian_product(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_a_day_of_bars_is_joined_as_a_block(spark):
+    """Pairs are made after the join, whether the bars are broadcast or copied to every salt."""
+    from tickerlens.operators.pairs import sentiment_returns
+    daily = spark.sql("SELECT string(id) user_id, date_add(DATE'2025-01-03', int(id % 2)) tweet_date, 0.5D avg_sentiment FROM range(20)")
+    bars = spark.sql("SELECT string(id) ticker, date_add(DATE'2025-01-03', int(id % 2)) trading_day, 0.1D day_change FROM range(30)")
+    for most in (100, 0):
+        pairs = sentiment_returns(daily, bars, broadcast_rows=most, salt=4)
+        plan = _plan(pairs)
+        assert -1 < plan.find("Generate inline(bars") < plan.find("Join [join_date")
+        assert ("BroadcastHashJoin [join_date" in plan) == (most > 0)
+        assert pairs.count() == 300
+
+
 def test_only_bars_of_days_with_posts_are_paired(spark):
     """Of 1000 days with bars, only the two with posts take part; tied bars and bars without a ticker stay."""
     from tickerlens.operators.pairs import bars_of_post_days
