@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tickerlens.schemas import TOPIC
+from tickerlens.sources.line_folders import write_lines
 from tickerlens.sources.messages import encode_posts, encode_quotes
 from tickerlens.sources.tables import read_if_present
 
@@ -43,18 +44,6 @@ def read_topic(spark: SparkSession, topic: str) -> DataFrame:
     return spark.read.parquet(topic).select("value")
 
 
-def _write_lines(lines: DataFrame, folder_col: str, path: str) -> None:
-    """Write ``value`` as text lines, one folder per ``folder_col``.
-
-    Only the folders present in ``lines`` are replaced (dynamic partition overwrite); rows with a NULL
-    or empty key share the default-partition folder. The ``rebalance`` hint lets adaptive execution
-    split a frequent key's rows over several files and pack rare keys together, so the job is neither
-    one task nor a flood of files.
-    """
-    (lines.hint("rebalance", folder_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(folder_col).text(path))
-
-
 def export_json(posts: DataFrame, path: str) -> DataFrame:
     """Write posts as JSON Lines, one folder per author, and return ``(user_id, records)`` per folder.
 
@@ -63,7 +52,7 @@ def export_json(posts: DataFrame, path: str) -> DataFrame:
     pruned column) instead of listing and re-reading everything that was written.
     """
     known = F.when(F.col("user_id") != "", F.col("user_id"))
-    _write_lines(encode_posts(posts, keep=[known.alias("author")]), "author", path)
+    write_lines(encode_posts(posts, keep=[known.alias("author")]), "author", path)
     return posts.groupBy(known.alias("user_id")).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -73,5 +62,5 @@ def export_quotes_json(quotes: DataFrame, path: str) -> DataFrame:
     Tickers are compared as they are, case included; those that are NULL or empty share a folder.
     """
     known = F.when(F.col("ticker") != "", F.col("ticker"))
-    _write_lines(encode_quotes(quotes, keep=[known.alias("symbol")]), "symbol", path)
+    write_lines(encode_quotes(quotes, keep=[known.alias("symbol")]), "symbol", path)
     return quotes.groupBy(known.alias("ticker")).agg(F.count(F.lit(1)).alias("records"))
