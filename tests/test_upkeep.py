@@ -40,6 +40,25 @@ def test_merging_keeps_every_row_and_repeats_change_nothing(spark, tmp_path):
     assert replaced_files(spark, path).count() == replaced == 9
 
 
+def test_results_of_a_merge_read_no_rows_again(spark, tmp_path):
+    path = f"{tmp_path}/quotes"
+    append(spark, path, 0, 60)
+    for files_before in (3, 1):
+        result = merge_small_files(spark, path, QUOTE_MASTER, "trading_day")
+        assert {x[1:] for x in by_day(result).values()} == {(files_before, 1)}
+        assert "day_close" not in result._jdf.queryExecution().toString()
+
+
+def test_a_day_keeps_its_large_files_and_undated_rows_can_be_all(spark, tmp_path):
+    path = f"{tmp_path}/quotes"
+    rows = [("abc", None, 1.0, 2.0, 0.5, None, i, float(i * i % 997)) for i in range(3000)]
+    for part in (rows, rows[:2], rows[:2]):
+        spark.createDataFrame(part, QUOTE_MASTER).coalesce(1).write.mode("append").partitionBy("trading_day").parquet(path)
+    sizes = sorted(r.n for r in spark.read.parquet(path).select(F.col("_metadata.file_size").alias("n")).distinct().collect())
+    merged = merge_small_files(spark, path, QUOTE_MASTER, "trading_day", target_bytes=sizes[-1])
+    assert by_day(merged) == {None: (3004, 3, 2)}
+
+
 def test_rows_appended_later_join_the_merged_ones(spark, tmp_path):
     path = f"{tmp_path}/quotes"
     append(spark, path, 0, 60)

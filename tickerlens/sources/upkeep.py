@@ -64,7 +64,7 @@ def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, day_
 
     Days are left alone unless small files were appended since their last merge, so a second run rewrites
     nothing. Rows without a day form a day of their own. However large the master is, a task merges files
-    of about one and a half times ``target_bytes`` at most.
+    of about one and a half times ``target_bytes`` at most. Files that are appended meanwhile are not counted.
     """
     rows = _rows_with_files(spark, path, schema)
     small = F.col("_bytes") < target_bytes
@@ -73,7 +73,7 @@ def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, day_
     rows.groupBy(F.col(day_col).alias("day"), "_file", "_bytes", "_merged").count().write.parquet(listing)
     files = spark.read.parquet(listing)
     days = files.groupBy("day").agg(
-        F.count(F.lit(1)).alias("files_before"), F.count_if(small).alias("small"),
+        F.sum("count").alias("records"), F.count(F.lit(1)).alias("files_before"), F.count_if(small).alias("small"),
         F.sum(F.when(small, F.col("_bytes"))).alias("bytes"), F.bool_or(small & ~F.col("_merged")).alias("appended"))
     days = days.withColumn("parts", F.ceil(F.col("bytes") / target_bytes))
     # One row for each day of the calendar.
@@ -81,6 +81,7 @@ def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, day_
     due = days.where("appended AND small > parts").select(
         F.col("day").alias("_day"), "parts", "bytes", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("before"))
     chosen = files.where(small).join(due, F.col("day").eqNullSafe(F.col("_day"))).select("_file", "_bytes").collect()
+    files_after = F.col("files_before")
     if chosen:
         run, names = uuid.uuid4().hex[:12], [r["_file"] for r in chosen]
         # Numbered as they are read, so that a day of several parts is cut evenly whatever its rows hold.
@@ -93,12 +94,16 @@ def merge_small_files(spark: SparkSession, path: str, schema: T.StructType, day_
         stretch = max(1, min(target_bytes // 2, total // int(spark.conf.get("spark.sql.shuffle.partitions"))))
         task = F.floor((F.col("before") + F.col("bytes") * F.col("_part") / F.col("parts")) / stretch).cast("int")
         merged = dealt.repartitionById(total // stretch + 1, task).select(*schema.names)
-        merged.write.partitionBy(day_col).parquet(f"{_merged_folder(path)}/run={run}")
+        folder = f"{_merged_folder(path)}/run={run}"
+        merged.write.partitionBy(day_col).parquet(folder)
         log = spark.createDataFrame([(run, name) for name in names], _LOG)
         log.coalesce(1).write.mode("append").parquet(f"{_merged_folder(path)}/_merges")
-    after = _rows_with_files(spark, path, schema).groupBy(F.col(day_col).alias("_day"), "_file").count()
-    after = after.groupBy("_day").agg(F.sum("count").alias("records"), F.count(F.lit(1)).alias("files_after"))
-    return days.join(after, F.col("day").eqNullSafe(F.col("_day"))).select("day", "records", "files_before", "files_after")
+        # As binary files, each is one row and none is opened. All small files of a merged day are replaced.
+        written = spark.read.format("binaryFile").load(folder).groupBy(F.col(day_col).cast(schema[day_col].dataType).alias("_day")).agg(
+            F.count(F.lit(1)).alias("written"))
+        days = days.join(written, F.col("day").eqNullSafe(F.col("_day")), "left")
+        files_after = F.when(F.col("written").isNull(), files_after).otherwise(files_after - F.col("small") + F.col("written"))
+    return days.select("day", "records", "files_before", files_after.alias("files_after"))
 
 
 def compact_masters(spark: SparkSession, posts_path: str, quotes_path: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
