@@ -60,3 +60,24 @@ def test_odd_rows(spark):
     assert found == [(1, 0, None, 3, 1, 2, 2), (1, 1, 1, 3, 2, 2, 2), (1, 2, 1, 2, 0, 1, 0), (3, 2, 1, 1, 0, 1, 0)]
     empty = conversation_tree(turns.limit(0))
     assert empty.nodes.collect() == [] and end_digests(empty.ends).collect() == []
+
+
+def test_inputs_are_computed_once(spark):
+    """Turns and ids may come from costly steps, such as joins and sorts of whole texts."""
+    rows = [(conv, i, "user", f"turn {i}") for conv in range(20) for i in range(conv % 4)]
+
+    def counted(df):
+        seen = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                seen.add(len(batch))
+                yield batch
+
+        return df.mapInPandas(count, df.schema), seen
+
+    turns, seen_turns = counted(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    conversations, seen_conversations = counted(spark.range(20).withColumnRenamed("id", "conv_id"))
+    tree = conversation_tree(turns, conversations)
+    assert tree.nodes.count() == 4 and tree.ends.count() == 20
+    assert (seen_turns.value, seen_conversations.value) == (len(rows), 20)

op12_conversation_tree: compute turns and conversation ids once

Symptom: The conversation tree computed its input turns twice and read the list of conversation ids twice, which doubles any joins and sorts behind them.
Evidence: Putting turns in order sampled them first, which ran all their steps an extra time. Conversations without turns were searched for once for the counts and once for the tree.
Fix: Store ids, hashes and lengths of the turns before they are put in order, and take conversations without turns from the stored counts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 561 -> 529 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 878 -> 603 s, shuffle 1.78 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.80 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 401 -> 344 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -51,9 +51,10 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None,
     conversation there is no node. Other columns are ignored. Turns are told apart by 128 bits of hashes.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in (role_col, text_col))
-    light = turns.where(F.col(id_col).isNotNull()).select(
+    # Stored, since numbering goes through its rows twice: to sample their order, and to sort them.
+    light = stored(turns.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("conv"), F.col(turn_col).alias("turn"), F.xxhash64(role, text).alias("u"),
-        F.xxhash64(F.lit(1), text, role).alias("v"), F.octet_length(text).cast("long").alias("bytes"))
+        F.xxhash64(F.lit(1), text, role).alias("v"), F.octet_length(text).cast("long").alias("bytes")), "conversation-texts")
     spark = turns.sparkSession
     numbered = number_in_order(light, ["conv", "turn", "u", "v"], 0, "n", slices=int(spark.conf.get("spark.sql.shuffle.partitions")))
     first = numbered.groupBy("conv").agg(F.min("n").alias("first"))
@@ -61,13 +62,12 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None,
     placed = stored(placed.select("*", *_prints(F.col("p"), F.col("u"), F.col("v"))), "conversation-turns")
 
     convs = placed.groupBy("conv").agg(F.count("*").alias("depth"), F.bit_xor("f1").alias("k1"), F.bit_xor("f2").alias("k2"), F.sum("bytes").alias("bytes"))
-    blocks = _blocks(placed)
     if conversations is not None:
         silent = conversations.select(F.col(id_col).alias("conv")).where("conv is not null").distinct().join(convs.select("conv"), "conv", "left_anti")
-        none = [F.lit(0).cast("long").alias(c) for c in ("depth", "k1", "k2", "bytes")]
-        convs = convs.unionByName(silent.select("conv", *none))
-        blocks = blocks.unionByName(silent.select("conv", F.lit(0).cast("long").alias("block"), *none[1:3]), allowMissingColumns=True)
-    convs, blocks = stored(convs, "conversations"), stored(blocks, "conversation-blocks")
+        convs = convs.unionByName(silent.select("conv", *[F.lit(0).cast("long").alias(c) for c in ("depth", "k1", "k2", "bytes")]))
+    convs = stored(convs, "conversations")
+    silent = convs.where("depth = 0").select("conv", F.col("depth").alias("block"), "k1", "k2")
+    blocks = stored(_blocks(placed).unionByName(silent, allowMissingColumns=True), "conversation-blocks")
 
     named = stored(_nodes(blocks), "conversation-nodes")
     # The nodes named after one conversation are a path; its first node hangs on another path.
