@@ -81,3 +81,11 @@ def test_inputs_are_computed_once(spark):
     tree = conversation_tree(turns, conversations)
     assert tree.nodes.count() == 4 and tree.ends.count() == 20
     assert (seen_turns.value, seen_conversations.value) == (len(rows), 20)
+
+
+def test_ids_may_be_repeated_null_or_without_turns(spark):
+    turns = spark.createDataFrame([(1, 0, "user", "a"), (1, 1, "bot", "b"), (4, 0, "user", "a")], "conv_id long, turn long, role string, text string")
+    conversations = spark.createDataFrame([(1,), (1,), (2,), (2,), (None,)], "conv_id long")
+    tree = conversation_tree(turns, conversations)
+    assert sorted(map(tuple, tree.nodes.collect())) == [(1, 0, None, 3, 1, 1, 1), (1, 1, 1, 2, 1, 1, 1), (1, 2, 1, 1, 0, 1, 0)]
+    assert sorted(map(tuple, tree.ends.collect())) == [(1, 1, 2), (2, 1, 0), (4, 1, 1)]

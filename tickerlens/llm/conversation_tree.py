op12_conversation_tree: count conversations in one aggregate

Symptom: Finding the conversations without turns took a join of all conversation ids with all turns, which were aggregated twice for it.
Evidence: Over 0.05 GB the query's plans had 38 exchanges, 22 hash aggregates and 7 sort-merge joins, and 2,105,880 rows were read.
Fix: The ids now go into the aggregate that counts the turns, as rows that add nothing to the sums.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 561 -> 529 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 878 -> 603 s, shuffle 1.78 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.80 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 145 -> 145 MB; with hot keys, at 0.6 GB of input CPU 401 -> 344 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -61,11 +61,13 @@ def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None,
     placed = numbered.join(hot_joinable(first), "conv").select("conv", (F.col("n") - F.col("first")).alias("p"), "u", "v", "bytes")
     placed = stored(placed.select("*", *_prints(F.col("p"), F.col("u"), F.col("v"))), "conversation-turns")
 
-    convs = placed.groupBy("conv").agg(F.count("*").alias("depth"), F.bit_xor("f1").alias("k1"), F.bit_xor("f2").alias("k2"), F.sum("bytes").alias("bytes"))
+    counted = placed.select("conv", F.lit(1).cast("long").alias("turns"), "f1", "f2", "bytes")
     if conversations is not None:
-        silent = conversations.select(F.col(id_col).alias("conv")).where("conv is not null").distinct().join(convs.select("conv"), "conv", "left_anti")
-        convs = convs.unionByName(silent.select("conv", *[F.lit(0).cast("long").alias(c) for c in ("depth", "k1", "k2", "bytes")]))
-    convs = stored(convs, "conversations")
+        # Ids alone change no sum, and bring in the conversations without turns.
+        none = [F.lit(0).cast("long").alias(c) for c in ("turns", "f1", "f2", "bytes")]
+        counted = counted.unionByName(conversations.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("conv"), *none))
+    convs = stored(counted.groupBy("conv").agg(
+        F.sum("turns").alias("depth"), F.bit_xor("f1").alias("k1"), F.bit_xor("f2").alias("k2"), F.sum("bytes").alias("bytes")), "conversations")
     silent = convs.where("depth = 0").select("conv", F.col("depth").alias("block"), "k1", "k2")
     blocks = stored(_blocks(placed).unionByName(silent, allowMissingColumns=True), "conversation-blocks")
 
